@@ -166,3 +166,62 @@ duplicate_months = _monthly_check("duplicate_months")
 reconcile_active_customers = _cross_check("reconcile_active_customers")
 reconcile_churned_customers = _cross_check("reconcile_churned_customers")
 quality_summary = _cross_check("quality_summary")
+
+
+# Change feed -----------------------------------------------------------------
+
+def _feed(spark, data_dir):
+    return tables.subscription_changes(spark, data_dir)
+
+
+def dedupe_change_feed(spark, data_dir, output_dir=None):
+    """Reduce the feed to its first delivery per change and store it, appending only changes not yet stored."""
+    from churnlens.operators import changes
+    root = output_root(spark, output_dir)
+    deduped = changes.dedupe_change_feed(_feed(spark, data_dir))
+    return store.append_new(deduped, root, "deduped_changes", key="change_id")
+
+
+def apply_subscription_changes(spark, data_dir, output_dir=None):
+    """Merge the feed into the customer extract and store the current state (see `plans.merge`)."""
+    from churnlens.plans import merge
+    return merge.apply_feed(spark, _subs(spark, data_dir), _feed(spark, data_dir), output_root(spark, output_dir))
+
+
+def subscription_state_as_of(spark, data_dir):
+    from churnlens.operators import changes
+    return changes.subscription_state_as_of(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def change_feed_quality(spark, data_dir):
+    from churnlens.operators import changes
+    return changes.change_feed_quality(_feed(spark, data_dir))
+
+
+def mrr_bridge_from_changes(spark, data_dir, output_dir=None):
+    """Monthly MRR bridge from the feed, stored as a table."""
+    from churnlens.operators import changes
+    df = changes.mrr_bridge_from_changes(_subs(spark, data_dir), _feed(spark, data_dir))
+    return store.publish(df, output_root(spark, output_dir), "mrr_bridge")
+
+
+def plan_migration_matrix(spark, data_dir):
+    from churnlens.operators import changes
+    return changes.plan_migration_matrix(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def customer_history(spark, data_dir, output_dir=None):
+    """Full version history of every customer, stored as a table."""
+    from churnlens.operators import changes
+    df = changes.customer_history(_subs(spark, data_dir), _feed(spark, data_dir))
+    return store.publish(df, output_root(spark, output_dir), "customer_history")
+
+
+def change_sessions(spark, data_dir):
+    from churnlens.operators import changes
+    return changes.change_sessions(_feed(spark, data_dir))
+
+
+def daily_mrr_snapshot(spark, data_dir):
+    from churnlens.operators import changes
+    return changes.daily_mrr_snapshot(_subs(spark, data_dir), _feed(spark, data_dir))

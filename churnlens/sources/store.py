@@ -59,3 +59,36 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The latest committed version of table `name`, or None if it has none."""
     v = latest_version(spark, root, name)
     return None if v is None else spark.read.parquet(version_path(root, name, v))
+
+
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    try:
+        rows = spark.read.parquet(_commits(root, name)).select("version").distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(r["version"] for r in rows)
+
+
+def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Union of every committed version of an append-only table, or None if it has none."""
+    versions = committed_versions(spark, root, name)
+    if not versions:
+        return None
+    return spark.read.parquet(*[version_path(root, name, v) for v in versions])
+
+
+def append_new(df: DataFrame, root: str, name: str, key: str) -> DataFrame:
+    """Append the rows of `df` whose `key` the table does not hold yet; return the whole table.
+
+    The anti-join against stored keys is a shuffle join on `key`; a rerun with
+    nothing new appends nothing.
+    """
+    spark = df.sparkSession
+    existing = read_all(spark, root, name)
+    fresh = df if existing is None else df.join(existing.select(key), key, "left_anti")
+    version = new_version()
+    path = version_path(root, name, version)
+    fresh.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(version, name)], "version string, name string") \
+        .write.mode("append").parquet(_commits(root, name))
+    return read_all(spark, root, name)
