@@ -225,3 +225,19 @@ def change_sessions(spark, data_dir):
 def daily_mrr_snapshot(spark, data_dir):
     from churnlens.operators import changes
     return changes.daily_mrr_snapshot(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+# Export files ----------------------------------------------------------------
+
+def load_subscription_exports(spark, data_dir, output_dir=None):
+    """Parse the customer CSV export lines into typed rows, quarantining malformed lines."""
+    from churnlens.plans import ingest
+    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir),
+                               "subscriptions")
+
+
+def load_monthly_revenue_export(spark, data_dir, output_dir=None):
+    """Parse the monthly revenue CSV export lines into the typed monthly table."""
+    from churnlens.plans import ingest
+    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir),
+                               "monthly_revenue")

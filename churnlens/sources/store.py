@@ -32,21 +32,40 @@ def version_path(root: str, name: str, version: str) -> str:
     return os.path.join(root, name, f"v={version}")
 
 
-def publish(df: DataFrame, root: str, name: str, version: str | None = None,
-            partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as a new version of table `name`, commit it, and return the written table."""
-    spark = df.sparkSession
-    version = version or new_version()
+def write_version(df: DataFrame, root: str, name: str, version: str,
+                  partition_by: list[str] | None = None) -> str:
+    """Write `df` as version `version` of `name` without committing it; returns its path."""
     path = version_path(root, name, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return path
+
+
+def commit(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Make `version` of `name` visible to readers (one small appended file)."""
     spark.createDataFrame([(version, name)], "version string, name string") \
         .write.mode("append").parquet(_commits(root, name))
+
+
+def publish(df: DataFrame, root: str, name: str, version: str | None = None,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write `df` as a new version of table `name`, commit it, and return the written table."""
+    spark = df.sparkSession
+    version = version or new_version()
+    path = write_version(df, root, name, version, partition_by)
+    commit(spark, root, name, version)
     return spark.read.parquet(path)
 
 
+def read_versions(spark: SparkSession, root: str, name: str, versions: list[str]) -> DataFrame | None:
+    """Union of the given versions of `name`, or None when there are none."""
+    if not versions:
+        return None
+    return spark.read.parquet(*[version_path(root, name, v) for v in versions])
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     try:
         row = spark.read.parquet(_commits(root, name)).agg(F.max("version").alias("v")).first()
@@ -71,10 +90,7 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
 
 def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """Union of every committed version of an append-only table, or None if it has none."""
-    versions = committed_versions(spark, root, name)
-    if not versions:
-        return None
-    return spark.read.parquet(*[version_path(root, name, v) for v in versions])
+    return read_versions(spark, root, name, committed_versions(spark, root, name))
 
 
 def append_new(df: DataFrame, root: str, name: str, key: str) -> DataFrame:
@@ -87,8 +103,6 @@ def append_new(df: DataFrame, root: str, name: str, key: str) -> DataFrame:
     existing = read_all(spark, root, name)
     fresh = df if existing is None else df.join(existing.select(key), key, "left_anti")
     version = new_version()
-    path = version_path(root, name, version)
-    fresh.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(version, name)], "version string, name string") \
-        .write.mode("append").parquet(_commits(root, name))
+    write_version(fresh, root, name, version)
+    commit(spark, root, name, version)
     return read_all(spark, root, name)
