@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.exact import WHOLE, percent, rounded_ratio, scaled
-from churnlens.functions.months import month_index, month_label, month_of, month_start
+from churnlens.functions.months import month_index, month_label, month_of
 
 
 def valid_months(monthly: DataFrame) -> DataFrame:
@@ -157,5 +157,34 @@ def monthly_rollup(subs: DataFrame, cac: DataFrame, last_month: str = "2026-06")
             .orderBy("month"))
 
 
-__all__ = ["valid_months", "monthly_churn_trend", "mrr_growth", "mrr_yoy_growth", "monthly_rollup",
-           "month_start"]
+
+
+def reconcile_rollup_with_monthly(subs: DataFrame, monthly: DataFrame, last_month: str = "2026-06") -> DataFrame:
+    """Stored monthly metrics beside those rebuilt from customer rows, month by month, with differences.
+
+    Stored months are keyed zero-padded; where several stored rows read as
+    one month, the one with the largest total MRR (then active count) wins.
+    """
+    rebuilt = monthly_rollup(subs, monthly, last_month).select(
+        "month", F.col("total_active_customers").alias("active_rebuilt"),
+        F.col("churned_customers").alias("churned_rebuilt"), F.col("total_mrr").alias("mrr_rebuilt"))
+    stored = (valid_months(monthly).groupBy("_m")
+              .agg(F.max(F.struct("total_mrr", "total_active_customers", "churned_customers")).alias("_s"))
+              .select(month_label(F.col("_m")).alias("month"),
+                      F.col("_s.total_active_customers").alias("active_stored"),
+                      F.col("_s.churned_customers").alias("churned_stored"),
+                      F.col("_s.total_mrr").alias("mrr_stored")))
+    ad = F.col("active_rebuilt") - F.col("active_stored")
+    cd = F.col("churned_rebuilt") - F.col("churned_stored")
+    md = (F.col("mrr_rebuilt") - F.col("mrr_stored")).cast("decimal(19,2)")
+    j = (stored.withColumn("_in_stored", F.lit(1))
+         .join(rebuilt.withColumn("_in_rebuilt", F.lit(1)), "month", "full_outer"))
+    return (j.select("month", "active_stored", "active_rebuilt", ad.alias("active_diff"),
+                     "churned_stored", "churned_rebuilt", cd.alias("churned_diff"),
+                     F.col("mrr_stored").cast("decimal(18,2)").alias("mrr_stored"),
+                     F.col("mrr_rebuilt").cast("decimal(18,2)").alias("mrr_rebuilt"), md.alias("mrr_diff"),
+                     F.when(F.col("_in_stored").isNull(), F.lit("missing_stored"))
+                     .when(F.col("_in_rebuilt").isNull(), F.lit("missing_rebuilt"))
+                     .when((ad == 0) & (cd == 0) & (md == 0), F.lit("match"))
+                     .otherwise(F.lit("mismatch")).alias("status"))
+            .orderBy("month"))

@@ -241,3 +241,72 @@ def load_monthly_revenue_export(spark, data_dir, output_dir=None):
     from churnlens.plans import ingest
     return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir),
                                "monthly_revenue")
+
+
+# Exports and multi-result jobs ----------------------------------------------
+
+def _export_path(spark, output_dir, name):
+    import os
+    return os.path.join(output_root(spark, output_dir), "exports", name, store.new_version())
+
+
+def export_clean_subscriptions(spark, data_dir, output_dir=None):
+    """Write the customer table as clean CSV files; returns the written text."""
+    from churnlens.sources import csv_export
+    return csv_export.write_clean_csv(_subs(spark, data_dir), _export_path(spark, output_dir, "subscriptions"))
+
+
+def export_clean_monthly_revenue(spark, data_dir, output_dir=None):
+    """Write the monthly table as clean CSV files; returns the written text."""
+    from churnlens.sources import csv_export
+    return csv_export.write_clean_csv(_monthly(spark, data_dir), _export_path(spark, output_dir, "monthly_revenue"))
+
+
+def validate_subscriptions(spark, data_dir, output_dir=None):
+    from churnlens.plans import reports
+    return reports.validate_subscriptions(spark, _subs(spark, data_dir), output_root(spark, output_dir))
+
+
+def validate_monthly_revenue(spark, data_dir, output_dir=None):
+    from churnlens.plans import reports
+    return reports.validate_monthly_revenue(spark, _monthly(spark, data_dir), output_root(spark, output_dir))
+
+
+def data_quality_run(spark, data_dir, output_dir=None):
+    from churnlens.plans import reports
+    return reports.data_quality_run(spark, _subs(spark, data_dir), _monthly(spark, data_dir),
+                                    output_root(spark, output_dir))
+
+
+def export_reports(spark, data_dir, output_dir=None):
+    from churnlens.plans import reports
+    return reports.export_reports(spark, _subs(spark, data_dir), _monthly(spark, data_dir),
+                                  output_root(spark, output_dir))
+
+
+# Cohorts, survival, variants ----------------------------------------------------
+
+def cohort_retention(spark, data_dir, output_dir=None):
+    """Retention matrix by signup-month cohort, stored as a table."""
+    from churnlens.operators import cohorts
+    return store.publish(cohorts.cohort_retention(_subs(spark, data_dir)), output_root(spark, output_dir),
+                         "cohort_retention")
+
+
+def churn_survival_by_plan(spark, data_dir):
+    from churnlens.operators import cohorts
+    return cohorts.churn_survival_by_plan(_subs(spark, data_dir))
+
+
+def normalized_churn_reasons(spark, data_dir):
+    from churnlens.operators import text
+    return text.normalized_churn_reasons(_subs(spark, data_dir))
+
+
+def category_variants(spark, data_dir):
+    from churnlens.operators import text
+    return text.category_variants(_subs(spark, data_dir))
+
+
+def reconcile_rollup_with_monthly(spark, data_dir):
+    return trends.reconcile_rollup_with_monthly(_subs(spark, data_dir), _monthly(spark, data_dir))
