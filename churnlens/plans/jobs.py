@@ -310,3 +310,54 @@ def category_variants(spark, data_dir):
 
 def reconcile_rollup_with_monthly(spark, data_dir):
     return trends.reconcile_rollup_with_monthly(_subs(spark, data_dir), _monthly(spark, data_dir))
+
+
+# Sketches --------------------------------------------------------------------
+
+def approx_daily_changed_customers(spark, data_dir):
+    from churnlens.operators import sketches
+    return sketches.approx_daily_changed_customers(_feed(spark, data_dir))
+
+
+def approx_revenue_quantiles_by_plan(spark, data_dir):
+    from churnlens.operators import sketches
+    return sketches.approx_revenue_quantiles_by_plan(_subs(spark, data_dir))
+
+
+def approx_busiest_customers(spark, data_dir):
+    from churnlens.operators import sketches
+    return sketches.approx_busiest_customers(_feed(spark, data_dir))
+
+
+# Streams ---------------------------------------------------------------------
+
+def stream_subscription_state(spark, data_dir, output_dir=None):
+    """Apply the change feed as a stream, keeping a current-state table; returns the final state."""
+    from churnlens.streaming import feed
+    return feed.stream_subscription_state(spark, _subs(spark, data_dir),
+                                          tables.table_path(data_dir, "subscription_changes"),
+                                          output_root(spark, output_dir))
+
+
+def live_mrr_by_plan(spark, data_dir, output_dir=None):
+    from churnlens.streaming import feed
+    return feed.live_mrr_by_plan(spark, _subs(spark, data_dir), tables.table_path(data_dir, "subscription_changes"),
+                                 output_root(spark, output_dir))
+
+
+def hourly_change_counts(spark, data_dir, output_dir=None):
+    from churnlens.streaming import feed
+    return feed.hourly_change_counts(spark, tables.table_path(data_dir, "subscription_changes"),
+                                     output_root(spark, output_dir))
+
+
+def daily_cancellations(spark, data_dir, output_dir=None):
+    from churnlens.streaming import feed
+    return feed.daily_cancellations(spark, tables.table_path(data_dir, "subscription_changes"),
+                                    output_root(spark, output_dir))
+
+
+def stream_export_ingest(spark, data_dir, output_dir=None):
+    from churnlens.streaming import exports
+    return exports.stream_export_ingest(spark, tables.table_path(data_dir, "subscription_export_lines"),
+                                        output_root(spark, output_dir))
