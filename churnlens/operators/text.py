@@ -7,7 +7,7 @@ so the Python key function sees each distinct spelling once, not each row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.exact import percent
@@ -48,3 +48,51 @@ def category_variants(subs: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     return (keyed.join(groups, ["column_name", "value_key"])
             .select("column_name", "value_key", "raw_value", F.col("rows").cast("bigint").alias("rows"))
             .orderBy("column_name", "value_key", "raw_value"))
+
+
+# Topic rules for churn reasons, applied in order to the folded reason key
+# (first match wins).  Keywords cover the spellings seen in English, French,
+# German, Spanish, Portuguese and Japanese reasons.
+REASON_TOPICS = [
+    ("Price", r"pric|cost|expens|cher|prix|preis|teuer|precio|caro|preço|価格|高い"),
+    ("Budget", r"budget|presupuesto|orçamento|予算"),
+    ("Competitor", r"compet|concurren|wettbewerb|konkurren|競合"),
+    ("Missing features", r"feature|fonctionnalit|funktion|funcional|機能"),
+    ("Support", r"support|soporte|suporte|サポート"),
+    ("Business closed", r"closed|clos|bankrupt|fermeture|faillite|geschlossen|insolvenz|cierre|quiebra|閉鎖|倒産"),
+    ("Low adoption", r"adoption|usage|low use|utilisation|nutzung|uso|利用"),
+    ("Cancelled, no reason", r"résiliation|resiliation|cancel|kündigung|cancelación|解約"),
+]
+OTHER_TOPIC = "Other or unknown"
+
+
+def topic_of(key: Column) -> Column:
+    """The first topic whose keywords occur in `key`, else the catch-all topic."""
+    t = F.lit(OTHER_TOPIC)
+    for topic, pattern in reversed(REASON_TOPICS):
+        t = F.when(key.rlike(pattern), F.lit(topic)).otherwise(t)
+    return t
+
+
+def churn_reason_topics(subs: DataFrame) -> DataFrame:
+    """Churned rows and their MRR per reason topic, from keyword rules on the folded reason text.
+
+    Free text that opens with "other" stays in the catch-all topic, so a long
+    note that happens to mention a keyword is not mistaken for that reason.
+    Distinct reasons are folded once; the topic is a Spark expression.
+    """
+    churned = subs.where(is_churned() & F.col("churn_reason").isNotNull())
+    per_reason = churned.groupBy("churn_reason").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("monthly_revenue"), F.lit(0))).alias("mrr"))
+    key = variant_key(F.col("churn_reason"))
+    keyed = per_reason.withColumn("_key", key)
+    topic = F.when(F.col("_key").startswith("other"), F.lit(OTHER_TOPIC)).otherwise(topic_of(F.col("_key")))
+    topics = keyed.withColumn("topic", topic).groupBy("topic").agg(
+        F.sum("n").alias("churned_customers"), F.sum("mrr").cast("decimal(38,2)").alias("churned_mrr"),
+        F.count(F.lit(1)).alias("distinct_reasons"))
+    total = topics.agg(F.sum("churned_customers").alias("_t"))
+    return (topics.crossJoin(F.broadcast(total))
+            .select("topic", F.col("churned_customers").cast("bigint").alias("churned_customers"), "churned_mrr",
+                    F.col("distinct_reasons").cast("bigint").alias("distinct_reasons"),
+                    percent(F.col("churned_customers"), F.col("_t")).cast("decimal(9,2)").alias("share_pct"))
+            .orderBy(F.col("churned_customers").desc(), "topic"))

@@ -361,3 +361,43 @@ def stream_export_ingest(spark, data_dir, output_dir=None):
     from churnlens.streaming import exports
     return exports.stream_export_ingest(spark, tables.table_path(data_dir, "subscription_export_lines"),
                                         output_root(spark, output_dir))
+
+
+# Models and forecasts -----------------------------------------------------------
+
+def churn_propensity_model(spark, data_dir, output_dir=None):
+    """Train the churn model, store its hold-out metrics and the model, and score active customers."""
+    import os
+    from churnlens.operators import models
+    root = output_root(spark, output_dir)
+    subs = _subs(spark, data_dir)
+    model, metrics = models.train_churn_model(subs)
+    version = store.new_version()
+    model.write().save(os.path.join(root, "models", "churn_propensity", f"v={version}"))
+    store.publish(metrics, root, "churn_model_metrics", version)
+    return store.publish(models.score_churn_probability(model, subs), root, "churn_probability", version)
+
+
+def customer_segments(spark, data_dir, output_dir=None):
+    """Six behaviour segments of active customers; assignments and centroids stored together."""
+    from churnlens.operators import models
+    root = output_root(spark, output_dir)
+    assigned, centroids = models.customer_segments(_subs(spark, data_dir))
+    version = store.new_version()
+    store.publish(centroids, root, "segment_centroids", version)
+    return store.publish(assigned, root, "customer_segments", version)
+
+
+def mrr_forecast(spark, data_dir):
+    from churnlens.operators import forecast
+    return forecast.mrr_forecast(_monthly(spark, data_dir))
+
+
+def churn_reason_topics(spark, data_dir):
+    from churnlens.operators import text
+    return text.churn_reason_topics(_subs(spark, data_dir))
+
+
+def churn_driver_importance(spark, data_dir):
+    from churnlens.operators import drivers
+    return drivers.churn_driver_importance(_subs(spark, data_dir))
