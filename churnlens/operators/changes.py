@@ -85,10 +85,11 @@ def conflicting_base_ids(subs: DataFrame) -> DataFrame:
 def latest_changes(changes: DataFrame, before=None) -> DataFrame:
     """Per customer, the winning valid change (latest changed_at, then highest change_id).
 
-    `changes` is the raw feed or already-valid changes; `before` keeps only
-    changes with changed_at strictly before it.
+    `changes` is the raw feed; each change is taken as its earliest valid
+    delivery (redeliveries may differ), and `before` keeps only changes with
+    changed_at strictly before it.
     """
-    rows = changes.where(F.col("op").isin(*VALID_OPS))
+    rows = valid_changes(changes)
     if before is not None:
         rows = rows.where(F.col("changed_at") < _ts(before))
     win = (rows.groupBy("customer_id")
@@ -265,7 +266,7 @@ def daily_mrr_snapshot(subs: DataFrame, feed: DataFrame, first_day: str = "2026-
     """
     start = F.to_date(F.lit(first_day))
     day = F.greatest(F.to_date("changed_at"), start)
-    per_day = (feed.where(F.col("op").isin(*VALID_OPS))
+    per_day = (valid_changes(feed)
                .groupBy("customer_id", day.alias("day"))
                .agg(F.max(F.struct("changed_at", "change_id", "op", "churned", "monthly_revenue")).alias("_s")))
 
@@ -321,3 +322,149 @@ def daily_cancellations(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cancellations"), F.countDistinct("customer_id").alias("cancelled_customers"),
                  F.sum(F.coalesce(F.col("monthly_revenue"), F.lit(0))).cast("decimal(38,2)").alias("cancelled_mrr"))
             .orderBy("day"))
+
+
+# Reference SQL (DuckDB) for tests.  Plain per-customer windows state the
+# same results the bucketed Spark plans compute.
+_ATTRS = ", ".join(ATTRIBUTE_COLUMNS)
+_BASE_SQL = f"""
+    SELECT customer_id, {_ATTRS} FROM (SELECT DISTINCT * FROM subscriptions WHERE customer_id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY customer_id) = 1"""
+_VALID_SQL = f"""
+    SELECT * FROM subscription_changes WHERE op IN ('upsert', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY loaded_at) = 1"""
+
+
+def _state_sql(before: str | None) -> str:
+    cut = f"WHERE changed_at < TIMESTAMPTZ '{before}+00'" if before else ""
+    return f"""
+WITH base AS ({_BASE_SQL}),
+     ch AS (SELECT * FROM ({_VALID_SQL}) v {cut}
+            QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT coalesce(ch.customer_id, base.customer_id) AS customer_id,
+       {", ".join(f"CASE WHEN ch.customer_id IS NOT NULL THEN ch.{c} ELSE base.{c} END AS {c}" for c in ATTRIBUTE_COLUMNS)}
+FROM base FULL OUTER JOIN ch ON base.customer_id = ch.customer_id
+WHERE ch.op IS NULL OR ch.op = 'upsert'
+"""
+
+
+APPLY_SUBSCRIPTION_CHANGES_SQL = _state_sql(None)
+SUBSCRIPTION_STATE_AS_OF_SQL = _state_sql("2026-10-01 00:00:00")
+
+DEDUPE_CHANGE_FEED_SQL = """
+SELECT * FROM subscription_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY loaded_at) = 1
+"""
+
+CHANGE_FEED_QUALITY_SQL = """
+WITH d AS (SELECT *, epoch_us(loaded_at) - epoch_us(changed_at) AS delay FROM subscription_changes)
+SELECT source, count(*) AS total_rows, count(DISTINCT change_id) AS distinct_changes,
+       count(*) - count(DISTINCT change_id) AS redelivered_rows,
+       count(*) FILTER (WHERE op IS NULL OR op NOT IN ('upsert', 'delete')) AS invalid_op_rows,
+       count(*) FILTER (WHERE delay > 3600000000) AS late_rows, count(*) FILTER (WHERE delay < 0) AS early_rows,
+       max(delay) AS max_delay_us
+FROM d GROUP BY source
+"""
+
+_SEQUENCE_SQL = f"""
+    SELECT customer_id, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS changed_at, NULL::BIGINT AS change_id,
+           'base' AS kind, NULL AS op, {_ATTRS} FROM ({_BASE_SQL}) b
+    UNION ALL
+    SELECT customer_id, changed_at, change_id, 'change', op, {_ATTRS} FROM ({_VALID_SQL}) v"""
+_ORDERED = "PARTITION BY customer_id ORDER BY changed_at, change_id NULLS FIRST"
+
+PLAN_MIGRATION_MATRIX_SQL = f"""
+WITH s AS ({_SEQUENCE_SQL}),
+     l AS (SELECT *, lag(plan) OVER ({_ORDERED}) AS prev_plan, lag(kind) OVER ({_ORDERED}) AS prev_kind,
+                  lag(op) OVER ({_ORDERED}) AS prev_op FROM s)
+SELECT prev_plan AS from_plan, plan AS to_plan, count(*) AS moves FROM l
+WHERE kind = 'change' AND op = 'upsert' AND (prev_kind = 'base' OR prev_op = 'upsert')
+  AND prev_plan IS DISTINCT FROM plan
+GROUP BY ALL
+"""
+
+_VALUE_SQL = ("CASE WHEN {k} IS NOT NULL AND ({k} = 'base' OR {o} = 'upsert') AND {c} = 'No' "
+              "THEN greatest(coalesce({r}, 0), 0) ELSE 0 END")
+
+MRR_BRIDGE_FROM_CHANGES_SQL = f"""
+WITH s AS ({_SEQUENCE_SQL}),
+     l AS (SELECT *, lag(kind) OVER ({_ORDERED}) AS pk, lag(op) OVER ({_ORDERED}) AS po,
+                  lag(churned) OVER ({_ORDERED}) AS pc, lag(monthly_revenue) OVER ({_ORDERED}) AS pr FROM s),
+     v AS (SELECT strftime(changed_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+                  {_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
+                  {_VALUE_SQL.format(k="kind", o="op", c="churned", r="monthly_revenue")} AS v
+           FROM l WHERE kind = 'change')
+SELECT month, sum(CASE WHEN v > 0 AND p = 0 THEN v ELSE 0 END) AS new_mrr,
+       sum(CASE WHEN v > p AND p > 0 THEN v - p ELSE 0 END) AS expansion_mrr,
+       sum(CASE WHEN p > v AND v > 0 THEN p - v ELSE 0 END) AS contraction_mrr,
+       sum(CASE WHEN p > 0 AND v = 0 THEN p ELSE 0 END) AS churned_mrr,
+       sum(CASE WHEN v > 0 AND p = 0 THEN v ELSE 0 END) + sum(CASE WHEN v > p AND p > 0 THEN v - p ELSE 0 END)
+       - sum(CASE WHEN p > v AND v > 0 THEN p - v ELSE 0 END) - sum(CASE WHEN p > 0 AND v = 0 THEN p ELSE 0 END)
+       AS net_new_mrr
+FROM v GROUP BY month
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH s AS ({_SEQUENCE_SQL}),
+     l AS (SELECT *, lead(changed_at) OVER ({_ORDERED}) AS nxt FROM s)
+SELECT customer_id, {_ATTRS},
+       CASE WHEN kind = 'base' THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE changed_at END AS valid_from,
+       nxt AS valid_to, change_id
+FROM l WHERE (kind = 'base' OR op = 'upsert')
+  AND (nxt IS NULL OR nxt <> CASE WHEN kind = 'base' THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE changed_at END)
+"""
+
+CHANGE_SESSIONS_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+     l AS (SELECT *, lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS prev FROM v),
+     f AS (SELECT *, CASE WHEN prev IS NULL OR changed_at - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st FROM l),
+     g AS (SELECT *, sum(st) OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS sid FROM f)
+SELECT customer_id, min(changed_at) AS session_start, max(changed_at) AS session_end, count(*) AS changes,
+       count(DISTINCT source) AS sources
+FROM g GROUP BY customer_id, sid
+"""
+
+DAILY_CANCELLATIONS_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+     c AS (SELECT *, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM v)
+SELECT day, count(*) AS cancellations, count(DISTINCT customer_id) AS cancelled_customers,
+       sum(coalesce(monthly_revenue, 0)) AS cancelled_mrr
+FROM c WHERE op = 'upsert' AND churned = 'Yes' AND churn_date = day GROUP BY day
+"""
+
+LIVE_MRR_BY_PLAN_SQL = f"""
+WITH s AS ({_state_sql(None)})
+SELECT plan, count(*) AS active_customers, sum(coalesce(monthly_revenue, 0)) AS total_mrr
+FROM s WHERE churned = 'No' GROUP BY plan
+"""
+
+HOURLY_CHANGE_COUNTS_SQL = """
+WITH v AS (SELECT change_id, min(source) AS source,
+                  min(date_trunc('hour', changed_at AT TIME ZONE 'UTC')) AS window_start,
+                  bool_or(loaded_at AT TIME ZONE 'UTC'
+                          < date_trunc('hour', changed_at AT TIME ZONE 'UTC') + INTERVAL 25 HOUR) AS on_time
+           FROM subscription_changes WHERE op IN ('upsert', 'delete') GROUP BY change_id)
+SELECT window_start, source, count(*) FILTER (WHERE on_time) AS changes,
+       count(*) FILTER (WHERE NOT on_time) AS late_changes
+FROM v GROUP BY window_start, source
+"""
+
+DAILY_MRR_SNAPSHOT_SQL = f"""
+WITH base AS ({_BASE_SQL}),
+     days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-07-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)),
+     ch AS ({_VALID_SQL}),
+     keys AS (SELECT customer_id FROM base UNION SELECT customer_id FROM ch),
+     st AS (SELECT d.day, k.customer_id,
+                   (SELECT struct_pack(op := c.op, churned := c.churned, rev := c.monthly_revenue) FROM ch c
+                    WHERE c.customer_id = k.customer_id
+                      AND c.changed_at < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+                    ORDER BY c.changed_at DESC, c.change_id DESC LIMIT 1) AS w
+            FROM days d, keys k),
+     cur AS (SELECT st.day, CASE WHEN w IS NULL THEN b.customer_id IS NOT NULL ELSE w.op = 'upsert' END AS present,
+                    CASE WHEN w IS NULL THEN b.churned ELSE w.churned END AS churned,
+                    CASE WHEN w IS NULL THEN b.monthly_revenue ELSE w.rev END AS rev
+             FROM st LEFT JOIN base b ON b.customer_id = st.customer_id)
+SELECT day, count(*) FILTER (WHERE present) AS customers,
+       count(*) FILTER (WHERE present AND churned = 'No') AS active_customers,
+       coalesce(sum(coalesce(rev, 0)) FILTER (WHERE present AND churned = 'No'), 0) AS total_mrr
+FROM cur GROUP BY day
+"""

@@ -249,3 +249,69 @@ def monthly_checks(monthly: DataFrame) -> dict[str, DataFrame]:
 def cross_checks(subs: DataFrame, monthly: DataFrame) -> dict[str, DataFrame]:
     g = globals()
     return {name: g[name](subs, monthly) for name in CROSS_CHECKS}
+
+
+# Reference SQL (DuckDB) for tests: each check as one statement.
+_S = "subscriptions"
+_AS_OF_SQL = f"DATE '{DEFAULT_AS_OF}'"
+_ALL = ", ".join(SUBSCRIPTION_COLUMNS)
+_NULLS = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {_null_name(c)}" for c in SUBSCRIPTION_COLUMNS)
+
+QUALITY_SQL = {
+    "duplicate_customers": f"SELECT customer_id, count(*) AS dup_count FROM {_S} GROUP BY customer_id HAVING count(*) > 1",
+    "duplicate_rows": f"SELECT {_ALL}, count(*) AS row_count FROM {_S} GROUP BY ALL HAVING count(*) > 1",
+    "subscription_null_profile": f"SELECT count(*) AS total_rows, {_NULLS} FROM {_S}",
+    "missing_critical_fields": f"SELECT {', '.join(CRITICAL_FIELDS)} FROM {_S} WHERE "
+                               + " OR ".join(f"{c} IS NULL" for c in CRITICAL_FIELDS),
+    "churned_value_counts": f"SELECT churned, count(*) AS cnt FROM {_S} GROUP BY churned",
+    "billing_cycle_value_counts": f"SELECT billing_cycle, count(*) AS cnt FROM {_S} GROUP BY billing_cycle",
+    "plan_value_counts": f"SELECT plan, count(*) AS cnt FROM {_S} GROUP BY plan",
+    "nps_range_profile": f"SELECT min(nps_score) AS min_nps, max(nps_score) AS max_nps, avg(nps_score) AS avg_nps, "
+                         f"count(*) AS total FROM {_S} WHERE nps_score IS NOT NULL",
+    "invalid_nps": f"SELECT customer_id, nps_score FROM {_S} WHERE nps_score < 0 OR nps_score > 10",
+    "feature_usage_range_profile": f"SELECT min(feature_usage_pct) AS min_usage, max(feature_usage_pct) AS max_usage FROM {_S}",
+    "invalid_feature_usage": f"SELECT customer_id, feature_usage_pct FROM {_S} "
+                             f"WHERE feature_usage_pct < 0 OR feature_usage_pct > 100",
+    "negative_revenue": f"SELECT customer_id, monthly_revenue FROM {_S} WHERE monthly_revenue < 0",
+    "negative_seats": f"SELECT customer_id, seats FROM {_S} WHERE seats < 0",
+    "future_signups": f"SELECT customer_id, signup_date FROM {_S} WHERE signup_date > {_AS_OF_SQL}",
+    "future_churns": f"SELECT customer_id, churn_date FROM {_S} WHERE churn_date > {_AS_OF_SQL}",
+    "churned_without_date": f"SELECT customer_id, churned, churn_date FROM {_S} WHERE churned = 'Yes' AND churn_date IS NULL",
+    "active_with_churn_date": f"SELECT customer_id, churned, churn_date FROM {_S} "
+                              f"WHERE churned = 'No' AND churn_date IS NOT NULL",
+    "churn_before_signup": f"SELECT customer_id, signup_date, churn_date FROM {_S} "
+                           f"WHERE churned = 'Yes' AND churn_date < signup_date",
+    "revenue_outliers": f"""
+        WITH st AS (SELECT avg(monthly_revenue) AS mu, stddev_pop(monthly_revenue) AS sigma FROM {_S})
+        SELECT customer_id, plan, monthly_revenue, (monthly_revenue - mu) / sigma AS z_score
+        FROM {_S}, st WHERE monthly_revenue IS NOT NULL AND sigma > 0 AND abs(monthly_revenue - mu) / sigma > 3""",
+    "zero_usage_active": f"SELECT customer_id, plan, feature_usage_pct, churned FROM {_S} "
+                         f"WHERE churned = 'No' AND feature_usage_pct = 0",
+    "monthly_null_profile": "SELECT count(*) AS total_rows, "
+                            + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {n}" for n, c in MONTHLY_NULL_PROFILE)
+                            + " FROM monthly_revenue",
+    "monthly_negative_values": f"SELECT {', '.join(MONTHLY_COLUMNS)} FROM monthly_revenue WHERE "
+                               + " OR ".join(f"{c} < 0" for c in NEGATIVE_CHECKED),
+    "duplicate_months": "SELECT month, count(*) AS cnt FROM monthly_revenue GROUP BY month HAVING count(*) > 1",
+    "reconcile_active_customers": """
+        SELECT (SELECT count(*) FROM subscriptions WHERE churned = 'No') AS active_from_subscriptions,
+               (SELECT total_active_customers FROM monthly_revenue
+                WHERE regexp_full_match(month, '([0-9]{4})-(0?[1-9]|1[0-2])')
+                ORDER BY CAST(split_part(month, '-', 1) AS INT) * 12 + CAST(split_part(month, '-', 2) AS INT) DESC,
+                         total_active_customers DESC NULLS LAST LIMIT 1) AS active_from_monthly""",
+    "reconcile_churned_customers": """
+        SELECT (SELECT count(*) FROM subscriptions WHERE churned = 'Yes') AS churned_from_subscriptions,
+               (SELECT churned_customers FROM monthly_revenue
+                WHERE regexp_full_match(month, '([0-9]{4})-(0?[1-9]|1[0-2])')
+                ORDER BY CAST(split_part(month, '-', 1) AS INT) * 12 + CAST(split_part(month, '-', 2) AS INT) DESC,
+                         churned_customers DESC NULLS LAST LIMIT 1) AS churned_from_monthly""",
+    "quality_summary": f"""
+        SELECT 'subscriptions' AS table_name, count(*) AS total_rows,
+               count(*) FILTER (WHERE customer_id IS NULL) AS nulls_customer_id,
+               count(*) FILTER (WHERE churned IS NULL) AS nulls_churned,
+               count(*) FILTER (WHERE monthly_revenue IS NULL) AS nulls_revenue FROM {_S}
+        UNION ALL
+        SELECT 'monthly_revenue', count(*), count(*) FILTER (WHERE month IS NULL),
+               count(*) FILTER (WHERE monthly_churn_rate_pct IS NULL), count(*) FILTER (WHERE total_mrr IS NULL)
+        FROM monthly_revenue""",
+}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions import sqltext as _q
 from churnlens.functions.exact import count_where, percent
 from churnlens.functions.flags import is_active
 from churnlens.functions.risk import risk_score, risk_status
@@ -64,3 +65,34 @@ def score_active_customers(subs: DataFrame) -> DataFrame:
                              (F.coalesce(F.sum("_k").over(higher), F.lit(0)) + 1).cast("bigint").alias("risk_rank"))
     return rows.join(ranks, "risk_score", "left").select(
         *SCORED_COLUMNS, "risk_score", "risk_status", "risk_rank")
+
+
+# Reference SQL (DuckDB) for tests.
+
+AT_RISK_SUMMARY_SQL = f"""
+SELECT count(*) AS active_customers,
+       sum(CASE WHEN feature_usage_pct < 50 THEN 1 ELSE 0 END) AS at_risk_customers,
+       {_q.pct("sum(CASE WHEN feature_usage_pct < 50 THEN 1 ELSE 0 END)", "count(*)")} AS at_risk_pct,
+       sum(CASE WHEN feature_usage_pct < 50 THEN coalesce(monthly_revenue, 0) ELSE 0 END) AS mrr_at_risk
+FROM subscriptions WHERE {_q.NO}
+"""
+
+_RISK_SCORE_SQL = ("round(0.45 * (100 - feature_usage_pct) + 3 * (10 - coalesce(nps_score, 5))"
+                   " + 1.5 * least(coalesce(support_tickets_12mo, 0), 15), 2)")
+_RISK_STATUS_SQL = ("CASE WHEN feature_usage_pct < 40 AND nps_score <= 5 THEN 'Critical' "
+                    "WHEN feature_usage_pct < 60 THEN 'At Risk' ELSE 'Monitor' END")
+
+HIGH_RISK_CUSTOMERS_SQL = f"""
+SELECT customer_id, plan, billing_cycle, company_size, monthly_revenue, feature_usage_pct, nps_score,
+       support_tickets_12mo, {_RISK_SCORE_SQL} AS risk_score, {_RISK_STATUS_SQL} AS risk_status
+FROM subscriptions WHERE {_q.NO}
+ORDER BY risk_score DESC NULLS LAST, customer_id COLLATE C ASC NULLS LAST LIMIT 50
+"""
+
+SCORE_ACTIVE_CUSTOMERS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM subscriptions WHERE {_q.NO} AND customer_id IS NOT NULL),
+     s AS (SELECT customer_id, plan, monthly_revenue, feature_usage_pct, nps_score, support_tickets_12mo,
+                  {_RISK_SCORE_SQL} AS risk_score, {_RISK_STATUS_SQL} AS risk_status FROM r)
+SELECT *, CASE WHEN risk_score IS NULL THEN NULL
+          ELSE rank() OVER (ORDER BY risk_score DESC NULLS LAST) END AS risk_rank FROM s
+"""

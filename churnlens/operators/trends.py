@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions import sqltext as _q
 from churnlens.functions.exact import WHOLE, percent, rounded_ratio, scaled
 from churnlens.functions.months import month_index, month_label, month_of
 
@@ -188,3 +189,41 @@ def reconcile_rollup_with_monthly(subs: DataFrame, monthly: DataFrame, last_mont
                      .when((ad == 0) & (cd == 0) & (md == 0), F.lit("match"))
                      .otherwise(F.lit("mismatch")).alias("status"))
             .orderBy("month"))
+
+
+# Reference SQL (DuckDB) for tests.
+
+_SERIES = f"SELECT *, {_q.MONTH_KEY} AS _m FROM monthly_revenue WHERE {_q.VALID_MONTH}"
+_ORDER = "ORDER BY _m, month, total_mrr, monthly_churn_rate_pct"
+
+MONTHLY_CHURN_TREND_SQL = f"""
+WITH s AS ({_SERIES}),
+     l AS (SELECT month, monthly_churn_rate_pct AS churn_rate_pct,
+                  lag(monthly_churn_rate_pct, 1) OVER ({_ORDER}) AS prev_month_churn,
+                  lag(monthly_churn_rate_pct, 12) OVER ({_ORDER}) AS prev_year_churn FROM s)
+SELECT month, churn_rate_pct, prev_month_churn, churn_rate_pct - prev_month_churn AS mom_change_pct,
+       prev_year_churn, churn_rate_pct - prev_year_churn AS yoy_change_pct,
+       CASE WHEN prev_year_churn IS NULL THEN 'No prior year data'
+            WHEN churn_rate_pct < prev_year_churn THEN 'Improving'
+            WHEN churn_rate_pct > prev_year_churn THEN 'Worsening' ELSE 'Stable' END AS churn_trend
+FROM l
+"""
+
+MRR_GROWTH_SQL = f"""
+WITH s AS ({_SERIES}),
+     l AS (SELECT *, lag(total_mrr, 1) OVER ({_ORDER}) AS prev FROM s)
+SELECT month, total_mrr, new_customers * avg_revenue_per_customer AS new_mrr,
+       churned_customers * avg_revenue_per_customer AS churned_mrr,
+       (new_customers - churned_customers) * avg_revenue_per_customer AS net_new_mrr,
+       total_mrr - prev AS mrr_growth,
+       {_q.pct("(total_mrr - prev) * 100", "prev * 100")} AS mrr_growth_pct
+FROM l
+"""
+
+MRR_YOY_GROWTH_SQL = f"""
+WITH s AS ({_SERIES}),
+     l AS (SELECT *, lag(total_mrr, 12) OVER ({_ORDER}) AS prev FROM s)
+SELECT month, total_mrr, prev AS prev_year_mrr, total_mrr - prev AS yoy_growth,
+       {_q.pct("(total_mrr - prev) * 100", "prev * 100")} AS yoy_growth_pct
+FROM l
+"""

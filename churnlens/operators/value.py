@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.functions import sqltext as _q
 from churnlens.functions.exact import WHOLE, count_where, percent, ratio_at_least, rounded_ratio, scaled, whole
 from churnlens.functions.flags import is_churned
 
@@ -70,3 +71,31 @@ def clv_vs_cac(subs: DataFrame, monthly: DataFrame, high=3, moderate=1.5) -> Dat
          .when(ratio_at_least(ratio_num, ratio_den, moderate), F.lit("Moderately Profitable"))
          .otherwise(F.lit("Low Profitability")).alias("profitability_status"))
         .orderBy(F.col("clv_cac_ratio").desc()))
+
+
+# Reference SQL (DuckDB) for tests.
+
+_PLAN_TOTALS = f"""SELECT plan, count(*) AS n, sum(CASE WHEN {_q.YES} THEN 1 ELSE 0 END) AS y,
+       CAST(sum(monthly_revenue) * 100 AS HUGEINT) AS s100, count(monthly_revenue) AS c FROM subscriptions GROUP BY plan"""
+
+CLV_BY_PLAN_SQL = f"""
+WITH p AS ({_PLAN_TOTALS})
+SELECT plan, {_q.ratio("s100", "c * 100")} AS avg_monthly_revenue, {_q.pct("y", "n")} AS churn_rate_pct,
+       {_q.ratio("n", "y")} AS estimated_customer_lifespan_months,
+       {_q.ratio("s100 * n", "c * 100 * y")} AS estimated_clv
+FROM p
+"""
+
+CLV_VS_CAC_SQL = f"""
+WITH p AS ({_PLAN_TOTALS}),
+     k AS (SELECT CAST(sum(customer_acquisition_cost) * 100 AS HUGEINT) AS cs100,
+                  count(customer_acquisition_cost) AS cc FROM monthly_revenue),
+     r AS (SELECT p.*, k.*, s100 * n * cc * 100 AS rn, c * 100 * y * cs100 AS rd FROM p, k)
+SELECT plan, {_q.ratio("s100", "c * 100")} AS avg_mrr, {_q.ratio("n", "y")} AS est_lifespan_months,
+       {_q.ratio("s100 * n", "c * 100 * y")} AS estimated_clv, {_q.ratio("cs100", "cc * 100")} AS avg_cac,
+       {_q.ratio("rn", "rd")} AS clv_cac_ratio,
+       CASE WHEN rd > 0 AND rn >= 3 * rd OR rd < 0 AND rn <= 3 * rd THEN 'Highly Profitable'
+            WHEN rd > 0 AND rn * 2 >= 3 * rd OR rd < 0 AND rn * 2 <= 3 * rd THEN 'Moderately Profitable'
+            ELSE 'Low Profitability' END AS profitability_status
+FROM r
+"""

@@ -103,13 +103,13 @@ def mrr_yoy_growth(spark, data_dir):
 def monthly_rollup(spark, data_dir, output_dir=None):
     """Rebuild the monthly table from customer rows and store it."""
     df = trends.monthly_rollup(_subs(spark, data_dir), _monthly(spark, data_dir))
-    return store.publish(df, output_root(spark, output_dir), "monthly_rollup")
+    return store.publish(df, output_root(spark, output_dir, data_dir), "monthly_rollup")
 
 
 def score_active_customers(spark, data_dir, output_dir=None):
     """Score every active customer and store the scored list for the risk dashboard."""
     df = risk.score_active_customers(_subs(spark, data_dir))
-    return store.publish(df, output_root(spark, output_dir), "scored_active_customers")
+    return store.publish(df, output_root(spark, output_dir, data_dir), "scored_active_customers")
 
 
 # Quality checks -------------------------------------------------------------
@@ -177,7 +177,7 @@ def _feed(spark, data_dir):
 def dedupe_change_feed(spark, data_dir, output_dir=None):
     """Reduce the feed to its first delivery per change and store it, appending only changes not yet stored."""
     from churnlens.operators import changes
-    root = output_root(spark, output_dir)
+    root = output_root(spark, output_dir, data_dir)
     deduped = changes.dedupe_change_feed(_feed(spark, data_dir))
     return store.append_new(deduped, root, "deduped_changes", key="change_id")
 
@@ -185,7 +185,7 @@ def dedupe_change_feed(spark, data_dir, output_dir=None):
 def apply_subscription_changes(spark, data_dir, output_dir=None):
     """Merge the feed into the customer extract and store the current state (see `plans.merge`)."""
     from churnlens.plans import merge
-    return merge.apply_feed(spark, _subs(spark, data_dir), _feed(spark, data_dir), output_root(spark, output_dir))
+    return merge.apply_feed(spark, _subs(spark, data_dir), _feed(spark, data_dir), output_root(spark, output_dir, data_dir))
 
 
 def subscription_state_as_of(spark, data_dir):
@@ -202,7 +202,7 @@ def mrr_bridge_from_changes(spark, data_dir, output_dir=None):
     """Monthly MRR bridge from the feed, stored as a table."""
     from churnlens.operators import changes
     df = changes.mrr_bridge_from_changes(_subs(spark, data_dir), _feed(spark, data_dir))
-    return store.publish(df, output_root(spark, output_dir), "mrr_bridge")
+    return store.publish(df, output_root(spark, output_dir, data_dir), "mrr_bridge")
 
 
 def plan_migration_matrix(spark, data_dir):
@@ -214,7 +214,7 @@ def customer_history(spark, data_dir, output_dir=None):
     """Full version history of every customer, stored as a table."""
     from churnlens.operators import changes
     df = changes.customer_history(_subs(spark, data_dir), _feed(spark, data_dir))
-    return store.publish(df, output_root(spark, output_dir), "customer_history")
+    return store.publish(df, output_root(spark, output_dir, data_dir), "customer_history")
 
 
 def change_sessions(spark, data_dir):
@@ -232,56 +232,56 @@ def daily_mrr_snapshot(spark, data_dir):
 def load_subscription_exports(spark, data_dir, output_dir=None):
     """Parse the customer CSV export lines into typed rows, quarantining malformed lines."""
     from churnlens.plans import ingest
-    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir),
+    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir, data_dir),
                                "subscriptions")
 
 
 def load_monthly_revenue_export(spark, data_dir, output_dir=None):
     """Parse the monthly revenue CSV export lines into the typed monthly table."""
     from churnlens.plans import ingest
-    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir),
+    return ingest.load_exports(spark, tables.export_lines(spark, data_dir), output_root(spark, output_dir, data_dir),
                                "monthly_revenue")
 
 
 # Exports and multi-result jobs ----------------------------------------------
 
-def _export_path(spark, output_dir, name):
+def _export_path(spark, output_dir, data_dir, name):
     import os
-    return os.path.join(output_root(spark, output_dir), "exports", name, store.new_version())
+    return os.path.join(output_root(spark, output_dir, data_dir), "exports", name, store.new_version())
 
 
 def export_clean_subscriptions(spark, data_dir, output_dir=None):
     """Write the customer table as clean CSV files; returns the written text."""
     from churnlens.sources import csv_export
-    return csv_export.write_clean_csv(_subs(spark, data_dir), _export_path(spark, output_dir, "subscriptions"))
+    return csv_export.write_clean_csv(_subs(spark, data_dir), _export_path(spark, output_dir, data_dir, "subscriptions"))
 
 
 def export_clean_monthly_revenue(spark, data_dir, output_dir=None):
     """Write the monthly table as clean CSV files; returns the written text."""
     from churnlens.sources import csv_export
-    return csv_export.write_clean_csv(_monthly(spark, data_dir), _export_path(spark, output_dir, "monthly_revenue"))
+    return csv_export.write_clean_csv(_monthly(spark, data_dir), _export_path(spark, output_dir, data_dir, "monthly_revenue"))
 
 
 def validate_subscriptions(spark, data_dir, output_dir=None):
     from churnlens.plans import reports
-    return reports.validate_subscriptions(spark, _subs(spark, data_dir), output_root(spark, output_dir))
+    return reports.validate_subscriptions(spark, _subs(spark, data_dir), output_root(spark, output_dir, data_dir))
 
 
 def validate_monthly_revenue(spark, data_dir, output_dir=None):
     from churnlens.plans import reports
-    return reports.validate_monthly_revenue(spark, _monthly(spark, data_dir), output_root(spark, output_dir))
+    return reports.validate_monthly_revenue(spark, _monthly(spark, data_dir), output_root(spark, output_dir, data_dir))
 
 
 def data_quality_run(spark, data_dir, output_dir=None):
     from churnlens.plans import reports
     return reports.data_quality_run(spark, _subs(spark, data_dir), _monthly(spark, data_dir),
-                                    output_root(spark, output_dir))
+                                    output_root(spark, output_dir, data_dir))
 
 
 def export_reports(spark, data_dir, output_dir=None):
     from churnlens.plans import reports
     return reports.export_reports(spark, _subs(spark, data_dir), _monthly(spark, data_dir),
-                                  output_root(spark, output_dir))
+                                  output_root(spark, output_dir, data_dir))
 
 
 # Cohorts, survival, variants ----------------------------------------------------
@@ -289,7 +289,7 @@ def export_reports(spark, data_dir, output_dir=None):
 def cohort_retention(spark, data_dir, output_dir=None):
     """Retention matrix by signup-month cohort, stored as a table."""
     from churnlens.operators import cohorts
-    return store.publish(cohorts.cohort_retention(_subs(spark, data_dir)), output_root(spark, output_dir),
+    return store.publish(cohorts.cohort_retention(_subs(spark, data_dir)), output_root(spark, output_dir, data_dir),
                          "cohort_retention")
 
 
@@ -336,31 +336,31 @@ def stream_subscription_state(spark, data_dir, output_dir=None):
     from churnlens.streaming import feed
     return feed.stream_subscription_state(spark, _subs(spark, data_dir),
                                           tables.table_path(data_dir, "subscription_changes"),
-                                          output_root(spark, output_dir))
+                                          output_root(spark, output_dir, data_dir))
 
 
 def live_mrr_by_plan(spark, data_dir, output_dir=None):
     from churnlens.streaming import feed
     return feed.live_mrr_by_plan(spark, _subs(spark, data_dir), tables.table_path(data_dir, "subscription_changes"),
-                                 output_root(spark, output_dir))
+                                 output_root(spark, output_dir, data_dir))
 
 
 def hourly_change_counts(spark, data_dir, output_dir=None):
     from churnlens.streaming import feed
     return feed.hourly_change_counts(spark, tables.table_path(data_dir, "subscription_changes"),
-                                     output_root(spark, output_dir))
+                                     output_root(spark, output_dir, data_dir))
 
 
 def daily_cancellations(spark, data_dir, output_dir=None):
     from churnlens.streaming import feed
     return feed.daily_cancellations(spark, tables.table_path(data_dir, "subscription_changes"),
-                                    output_root(spark, output_dir))
+                                    output_root(spark, output_dir, data_dir))
 
 
 def stream_export_ingest(spark, data_dir, output_dir=None):
     from churnlens.streaming import exports
     return exports.stream_export_ingest(spark, tables.table_path(data_dir, "subscription_export_lines"),
-                                        output_root(spark, output_dir))
+                                        output_root(spark, output_dir, data_dir))
 
 
 # Models and forecasts -----------------------------------------------------------
@@ -369,7 +369,7 @@ def churn_propensity_model(spark, data_dir, output_dir=None):
     """Train the churn model, store its hold-out metrics and the model, and score active customers."""
     import os
     from churnlens.operators import models
-    root = output_root(spark, output_dir)
+    root = output_root(spark, output_dir, data_dir)
     subs = _subs(spark, data_dir)
     model, metrics = models.train_churn_model(subs)
     version = store.new_version()
@@ -381,7 +381,7 @@ def churn_propensity_model(spark, data_dir, output_dir=None):
 def customer_segments(spark, data_dir, output_dir=None):
     """Six behaviour segments of active customers; assignments and centroids stored together."""
     from churnlens.operators import models
-    root = output_root(spark, output_dir)
+    root = output_root(spark, output_dir, data_dir)
     assigned, centroids = models.customer_segments(_subs(spark, data_dir))
     version = store.new_version()
     store.publish(centroids, root, "segment_centroids", version)

@@ -8,6 +8,7 @@ temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -51,11 +52,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
-def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Where jobs write their tables: `output_dir` if given, else `tables/` in the shared folder."""
+def dataset_tag(data_dir: str) -> str:
+    """A folder name for the outputs of one input folder: its name and a short hash of its path."""
+    full = os.path.abspath(data_dir.rstrip("/"))
+    return f"{os.path.basename(full)}-{hashlib.sha1(full.encode()).hexdigest()[:8]}"
+
+
+def output_root(spark: SparkSession, output_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Where jobs write their tables.
+
+    `output_dir` if given; else the `churnlens.output.dir` setting or `tables/`
+    in the shared folder, with one sub-folder per input folder so state kept
+    for one dataset (merged customer state, stream checkpoints) never mixes
+    with another's.
+    """
     if output_dir:
         return output_dir
-    configured = spark.conf.get("churnlens.output.dir", None)
-    if configured:
-        return configured
-    return os.path.join(shared_dir(spark), "tables")
+    base = spark.conf.get("churnlens.output.dir", None) or os.path.join(shared_dir(spark), "tables")
+    return os.path.join(base, dataset_tag(data_dir)) if data_dir else base
