@@ -102,13 +102,17 @@ def merge_state(state: DataFrame, winners: DataFrame, keep_meta: bool = False) -
     """Apply winning changes to a state table keyed by customer_id.
 
     `state` may carry `_changed_at` and `_change_id` of the change that set
-    each row (NULL for rows from the extract); a winner replaces a row only
-    if it is newer.  An upsert winner gives its values, a delete removes the
-    customer.
+    each row (NULL for rows from the extract) and `_deleted`; a winner
+    replaces a row only if it is newer.  An upsert winner gives its values, a
+    delete removes the customer.  With `keep_meta`, deleted customers stay as
+    tombstones (`_deleted` true) so that an older change arriving later
+    cannot bring them back; without it they are left out.
     """
     if "_changed_at" not in state.columns:
         state = state.withColumn("_changed_at", F.lit(None).cast("timestamp")) \
                      .withColumn("_change_id", F.lit(None).cast("bigint"))
+    if "_deleted" not in state.columns:
+        state = state.withColumn("_deleted", F.lit(False))
     s, w = state.alias("s"), winners.alias("w")
     joined = s.join(w, F.col("s.customer_id") == F.col("w.customer_id"), "full_outer")
     newer = F.col("w.customer_id").isNotNull() & (
@@ -120,11 +124,17 @@ def merge_state(state: DataFrame, winners: DataFrame, keep_meta: bool = False) -
     cols = [F.coalesce(F.col("w.customer_id"), F.col("s.customer_id")).alias("customer_id")]
     cols += [F.when(take, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ATTRIBUTE_COLUMNS]
     meta = [F.when(take, F.col("w.changed_at")).otherwise(F.col("s._changed_at")).alias("_changed_at"),
-            F.when(take, F.col("w.change_id")).otherwise(F.col("s._change_id")).alias("_change_id")]
-    merged = (joined.withColumn("_newer", newer)
-              .where(~(take & (F.col("w.op") == "delete")))
-              .select(*cols, *meta))
-    return merged if keep_meta else merged.select(*SUBSCRIPTION_COLUMNS)
+            F.when(take, F.col("w.change_id")).otherwise(F.col("s._change_id")).alias("_change_id"),
+            F.when(take, F.col("w.op") == "delete").otherwise(F.col("s._deleted")).alias("_deleted")]
+    merged = joined.withColumn("_newer", newer).select(*cols, *meta)
+    return merged if keep_meta else current_rows(merged)
+
+
+def current_rows(state: DataFrame) -> DataFrame:
+    """The customers present in a state table (tombstones left out), 17 columns."""
+    if "_deleted" in state.columns:
+        state = state.where(~F.col("_deleted"))
+    return state.select(*SUBSCRIPTION_COLUMNS)
 
 
 def apply_subscription_changes(subs: DataFrame, feed: DataFrame, before=None) -> DataFrame:

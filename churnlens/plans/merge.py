@@ -9,7 +9,9 @@ Each run:
    quarantines rows with an invalid op;
 3. picks each customer's winning change among the rest and applies it only
    if it is newer than the change that set the stored row, so late rows
-   still win by changed_at and re-applying a change is harmless;
+   still win by changed_at and re-applying a change is harmless; deleted
+   customers stay in the stored table as tombstones, so an older change
+   that arrives after a delete cannot bring the customer back;
 4. writes the new state as a new committed version, then records the
    applied change_ids.
 
@@ -24,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import changes
-from churnlens.schemas import SUBSCRIPTION_COLUMNS
 from churnlens.sources import store
 
 STATE = "subscription_state"
@@ -36,8 +37,8 @@ BAD_BASE = "quarantine_conflicting_customers"
 def apply_feed(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     state = store.read_latest(spark, root, STATE)
     if state is None:
-        state = changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp")) \
-                                       .withColumn("_change_id", F.lit(None).cast("bigint"))
+        state = (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
+                 .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
         store.publish(changes.conflicting_base_ids(subs), root, BAD_BASE)
     applied = store.read_all(spark, root, APPLIED)
     pending = feed if applied is None else feed.join(applied, "change_id", "left_anti")
@@ -46,10 +47,10 @@ def apply_feed(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: str)
         store.append_new(changes.invalid_op_rows(pending), root, BAD_OPS, key="change_id")
         fresh_ids = pending.where(F.col("op").isin(*changes.VALID_OPS)).select("change_id").distinct()
         if fresh_ids.isEmpty() and store.latest_version(spark, root, STATE) is not None:
-            return store.read_latest(spark, root, STATE).select(*SUBSCRIPTION_COLUMNS)
+            return changes.current_rows(store.read_latest(spark, root, STATE))
         merged = changes.merge_state(state, changes.latest_changes(pending), keep_meta=True)
         written = store.publish(merged, root, STATE)
         store.append_new(fresh_ids, root, APPLIED, key="change_id")
     finally:
         pending.unpersist()
-    return written.select(*SUBSCRIPTION_COLUMNS)
+    return changes.current_rows(written)

@@ -25,8 +25,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def plain_decimal(c: Column) -> Column:
@@ -51,8 +49,11 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def write_clean_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as clean CSV files into folder `path`; return the files read back as text."""
+    """Write `df` as clean CSV files into folder `path`; return the text of each field as written.
+
+    NULL is written as an empty field and an empty string as `""`, so the
+    two stay apart in the file.
+    """
     text = as_text(df)
     text.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in text.columns])
-    return df.sparkSession.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return text

@@ -7,7 +7,8 @@ stream gives the same final rows as an uninterrupted run.
 
 * `stream_subscription_state` upserts each batch's winning changes into
   the current-state table; a late change still wins if its changed_at is
-  newer than the change that set the stored row.
+  newer than the change that set the stored row, and deletes leave
+  tombstones so an older change arriving later cannot revive a customer.
 * `live_mrr_by_plan` does the same and updates per-plan totals by
   retracting each touched customer's old contribution and adding its new
   one, without rescanning the state.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import changes
-from churnlens.schemas import SUBSCRIPTION_CHANGES, SUBSCRIPTION_COLUMNS
+from churnlens.schemas import SUBSCRIPTION_CHANGES
 from churnlens.sources import store
 from churnlens.streaming.runner import BatchLog, read_stream, run_until_done
 
@@ -48,7 +49,7 @@ def _merge_batch(spark, batch: DataFrame, state: DataFrame) -> tuple[DataFrame,
 
 def _initial_state(subs: DataFrame) -> DataFrame:
     return (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
-            .withColumn("_change_id", F.lit(None).cast("bigint")))
+            .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
 
 
 def stream_subscription_state(spark: SparkSession, subs: DataFrame, feed_path: str, root: str,
@@ -70,11 +71,11 @@ def stream_subscription_state(spark: SparkSession, subs: DataFrame, feed_path: s
 
     run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
     final = store.read_latest(spark, root, name)
-    return (final if final is not None else _initial_state(subs)).select(*SUBSCRIPTION_COLUMNS)
+    return changes.current_rows(final if final is not None else _initial_state(subs))
 
 
 def _contribution(state: DataFrame, sign: int) -> DataFrame:
-    active = state.where(F.col("churned") == "No")
+    active = changes.current_rows(state).where(F.col("churned") == "No")
     return active.select("plan", F.lit(sign).alias("n"),
                          (F.coalesce(F.col("monthly_revenue"), F.lit(0)) * F.lit(sign)).alias("mrr"))
 
