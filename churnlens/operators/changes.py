@@ -183,7 +183,7 @@ def _sequence(subs: DataFrame, feed: DataFrame) -> DataFrame:
     return ch.unionByName(base)
 
 
-def _state_value(s: str) -> Column:
+def state_value(s: str) -> Column:
     """MRR a state contributes: its revenue (NULL or negative as 0) if active and present, else 0."""
     present = (F.col(f"{s}.kind") == "base") | (F.col(f"{s}.op") == "upsert")
     rev = F.col(f"{s}.monthly_revenue")
@@ -192,7 +192,8 @@ def _state_value(s: str) -> Column:
         .otherwise(F.lit(0).cast("decimal(18,2)"))
 
 
-def _with_previous(subs: DataFrame, feed: DataFrame) -> DataFrame:
+def with_previous_state(subs: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every valid change with `prev`, the customer's state just before it (base row or earlier change)."""
     seq = _sequence(subs, feed)
     linked = with_neighbours(seq, "customer_id", ["changed_at", "change_id"], STATE_FIELDS,
                              hour_bucket("changed_at"), next_name="_unused")
@@ -201,8 +202,8 @@ def _with_previous(subs: DataFrame, feed: DataFrame) -> DataFrame:
 
 def mrr_bridge_from_changes(subs: DataFrame, feed: DataFrame) -> DataFrame:
     """Monthly new, expansion, contraction and churned MRR from each customer's successive states."""
-    rows = _with_previous(subs, feed).withColumn("_cur", F.struct(*[F.col(c) for c in STATE_FIELDS]))
-    p, v = _state_value("prev"), _state_value("_cur")
+    rows = with_previous_state(subs, feed).withColumn("_cur", F.struct(*[F.col(c) for c in STATE_FIELDS]))
+    p, v = state_value("prev"), state_value("_cur")
     zero = F.lit(0).cast("decimal(18,2)")
     moves = rows.select(
         F.date_format("changed_at", "yyyy-MM").alias("month"),
@@ -219,7 +220,7 @@ def mrr_bridge_from_changes(subs: DataFrame, feed: DataFrame) -> DataFrame:
 
 def plan_migration_matrix(subs: DataFrame, feed: DataFrame) -> DataFrame:
     """Count moves from a customer's previous plan to the plan an upsert sets, where the two differ."""
-    rows = _with_previous(subs, feed)
+    rows = with_previous_state(subs, feed)
     prev_present = F.col("prev").isNotNull() & ((F.col("prev.kind") == "base") | (F.col("prev.op") == "upsert"))
     moves = rows.where((F.col("op") == "upsert") & prev_present
                        & ~F.col("prev.plan").eqNullSafe(F.col("plan")))
@@ -337,10 +338,10 @@ def daily_cancellations(feed: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for tests.  Plain per-customer windows state the
 # same results the bucketed Spark plans compute.
 _ATTRS = ", ".join(ATTRIBUTE_COLUMNS)
-_BASE_SQL = f"""
+BASE_SQL = f"""
     SELECT customer_id, {_ATTRS} FROM (SELECT DISTINCT * FROM subscriptions WHERE customer_id IS NOT NULL)
     QUALIFY count(*) OVER (PARTITION BY customer_id) = 1"""
-_VALID_SQL = f"""
+VALID_SQL = f"""
     SELECT * FROM subscription_changes WHERE op IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY loaded_at) = 1"""
 
@@ -348,8 +349,8 @@ _VALID_SQL = f"""
 def _state_sql(before: str | None) -> str:
     cut = f"WHERE changed_at < TIMESTAMPTZ '{before}+00'" if before else ""
     return f"""
-WITH base AS ({_BASE_SQL}),
-     ch AS (SELECT * FROM ({_VALID_SQL}) v {cut}
+WITH base AS ({BASE_SQL}),
+     ch AS (SELECT * FROM ({VALID_SQL}) v {cut}
             QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1)
 SELECT coalesce(ch.customer_id, base.customer_id) AS customer_id,
        {", ".join(f"CASE WHEN ch.customer_id IS NOT NULL THEN ch.{c} ELSE base.{c} END AS {c}" for c in ATTRIBUTE_COLUMNS)}
@@ -375,33 +376,33 @@ SELECT source, count(*) AS total_rows, count(DISTINCT change_id) AS distinct_cha
 FROM d GROUP BY source
 """
 
-_SEQUENCE_SQL = f"""
+SEQUENCE_SQL = f"""
     SELECT customer_id, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS changed_at, NULL::BIGINT AS change_id,
-           'base' AS kind, NULL AS op, {_ATTRS} FROM ({_BASE_SQL}) b
+           'base' AS kind, NULL AS op, {_ATTRS} FROM ({BASE_SQL}) b
     UNION ALL
-    SELECT customer_id, changed_at, change_id, 'change', op, {_ATTRS} FROM ({_VALID_SQL}) v"""
-_ORDERED = "PARTITION BY customer_id ORDER BY changed_at, change_id NULLS FIRST"
+    SELECT customer_id, changed_at, change_id, 'change', op, {_ATTRS} FROM ({VALID_SQL}) v"""
+ORDERED_SQL = "PARTITION BY customer_id ORDER BY changed_at, change_id NULLS FIRST"
 
 PLAN_MIGRATION_MATRIX_SQL = f"""
-WITH s AS ({_SEQUENCE_SQL}),
-     l AS (SELECT *, lag(plan) OVER ({_ORDERED}) AS prev_plan, lag(kind) OVER ({_ORDERED}) AS prev_kind,
-                  lag(op) OVER ({_ORDERED}) AS prev_op FROM s)
+WITH s AS ({SEQUENCE_SQL}),
+     l AS (SELECT *, lag(plan) OVER ({ORDERED_SQL}) AS prev_plan, lag(kind) OVER ({ORDERED_SQL}) AS prev_kind,
+                  lag(op) OVER ({ORDERED_SQL}) AS prev_op FROM s)
 SELECT prev_plan AS from_plan, plan AS to_plan, count(*) AS moves FROM l
 WHERE kind = 'change' AND op = 'upsert' AND (prev_kind = 'base' OR prev_op = 'upsert')
   AND prev_plan IS DISTINCT FROM plan
 GROUP BY ALL
 """
 
-_VALUE_SQL = ("CASE WHEN {k} IS NOT NULL AND ({k} = 'base' OR {o} = 'upsert') AND {c} = 'No' "
+STATE_VALUE_SQL = ("CASE WHEN {k} IS NOT NULL AND ({k} = 'base' OR {o} = 'upsert') AND {c} = 'No' "
               "THEN greatest(coalesce({r}, 0), 0) ELSE 0 END")
 
 MRR_BRIDGE_FROM_CHANGES_SQL = f"""
-WITH s AS ({_SEQUENCE_SQL}),
-     l AS (SELECT *, lag(kind) OVER ({_ORDERED}) AS pk, lag(op) OVER ({_ORDERED}) AS po,
-                  lag(churned) OVER ({_ORDERED}) AS pc, lag(monthly_revenue) OVER ({_ORDERED}) AS pr FROM s),
+WITH s AS ({SEQUENCE_SQL}),
+     l AS (SELECT *, lag(kind) OVER ({ORDERED_SQL}) AS pk, lag(op) OVER ({ORDERED_SQL}) AS po,
+                  lag(churned) OVER ({ORDERED_SQL}) AS pc, lag(monthly_revenue) OVER ({ORDERED_SQL}) AS pr FROM s),
      v AS (SELECT strftime(changed_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
-                  {_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
-                  {_VALUE_SQL.format(k="kind", o="op", c="churned", r="monthly_revenue")} AS v
+                  {STATE_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
+                  {STATE_VALUE_SQL.format(k="kind", o="op", c="churned", r="monthly_revenue")} AS v
            FROM l WHERE kind = 'change')
 SELECT month, sum(CASE WHEN v > 0 AND p = 0 THEN v ELSE 0 END) AS new_mrr,
        sum(CASE WHEN v > p AND p > 0 THEN v - p ELSE 0 END) AS expansion_mrr,
@@ -414,8 +415,8 @@ FROM v GROUP BY month
 """
 
 CUSTOMER_HISTORY_SQL = f"""
-WITH s AS ({_SEQUENCE_SQL}),
-     l AS (SELECT *, lead(changed_at) OVER ({_ORDERED}) AS nxt FROM s)
+WITH s AS ({SEQUENCE_SQL}),
+     l AS (SELECT *, lead(changed_at) OVER ({ORDERED_SQL}) AS nxt FROM s)
 SELECT customer_id, {_ATTRS},
        CASE WHEN kind = 'base' THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE changed_at END AS valid_from,
        nxt AS valid_to, change_id
@@ -424,7 +425,7 @@ FROM l WHERE (kind = 'base' OR op = 'upsert')
 """
 
 CHANGE_SESSIONS_SQL = f"""
-WITH v AS ({_VALID_SQL}),
+WITH v AS ({VALID_SQL}),
      l AS (SELECT *, lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS prev FROM v),
      f AS (SELECT *, CASE WHEN prev IS NULL OR changed_at - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st FROM l),
      g AS (SELECT *, sum(st) OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS sid FROM f)
@@ -434,7 +435,7 @@ FROM g GROUP BY customer_id, sid
 """
 
 DAILY_CANCELLATIONS_SQL = f"""
-WITH v AS ({_VALID_SQL}),
+WITH v AS ({VALID_SQL}),
      c AS (SELECT *, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM v)
 SELECT day, count(*) AS cancellations, count(DISTINCT customer_id) AS cancelled_customers,
        sum(coalesce(monthly_revenue, 0)) AS cancelled_mrr
@@ -459,9 +460,9 @@ FROM v GROUP BY window_start, source
 """
 
 DAILY_MRR_SNAPSHOT_SQL = f"""
-WITH base AS ({_BASE_SQL}),
+WITH base AS ({BASE_SQL}),
      days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-07-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)),
-     ch AS ({_VALID_SQL}),
+     ch AS ({VALID_SQL}),
      keys AS (SELECT customer_id FROM base UNION SELECT customer_id FROM ch),
      st AS (SELECT d.day, k.customer_id,
                    (SELECT struct_pack(op := c.op, churned := c.churned, rev := c.monthly_revenue) FROM ch c

@@ -401,3 +401,25 @@ def churn_reason_topics(spark, data_dir):
 def churn_driver_importance(spark, data_dir):
     from churnlens.operators import drivers
     return drivers.churn_driver_importance(_subs(spark, data_dir))
+
+
+# Retention economics -----------------------------------------------------------
+
+def churn_reason_by_tenure(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.churn_reason_by_tenure(_subs(spark, data_dir))
+
+
+def cac_payback_months(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.cac_payback_months(_subs(spark, data_dir), _monthly(spark, data_dir))
+
+
+def net_revenue_retention_by_cohort(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.net_revenue_retention_by_cohort(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def plan_change_churn_lift(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.plan_change_churn_lift(_subs(spark, data_dir), _feed(spark, data_dir))

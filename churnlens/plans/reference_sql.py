@@ -7,7 +7,7 @@ same name returns; tests run both and compare.  Jobs with no exact result
 
 from __future__ import annotations
 
-from churnlens.operators import changes, churn, quality, risk, trends, value
+from churnlens.operators import changes, churn, quality, retention, risk, trends, value
 
 ALL: dict[str, str] = {
     "overall_churn": churn.OVERALL_CHURN_SQL,
@@ -43,4 +43,8 @@ ALL: dict[str, str] = {
     "live_mrr_by_plan": changes.LIVE_MRR_BY_PLAN_SQL,
     "hourly_change_counts": changes.HOURLY_CHANGE_COUNTS_SQL,
     "daily_mrr_snapshot": changes.DAILY_MRR_SNAPSHOT_SQL,
+    "churn_reason_by_tenure": retention.CHURN_REASON_BY_TENURE_SQL,
+    "cac_payback_months": retention.CAC_PAYBACK_MONTHS_SQL,
+    "net_revenue_retention_by_cohort": retention.NET_REVENUE_RETENTION_BY_COHORT_SQL,
+    "plan_change_churn_lift": retention.PLAN_CHANGE_CHURN_LIFT_SQL,
 }

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from churnlens.schemas import MONTHLY_COLUMNS, MONTHLY_REVENUE, SUBSCRIPTION_COLUMNS, SUBSCRIPTIONS
+from churnlens.schemas import (CHANGE_COLUMNS, MONTHLY_COLUMNS, MONTHLY_REVENUE, SUBSCRIPTION_CHANGES,
+                               SUBSCRIPTION_COLUMNS, SUBSCRIPTIONS)
 
 DEFAULTS = dict(customer_id=None, plan="Starter", billing_cycle="Monthly", industry="Software", company_size="SMB",
                 seats=1, monthly_revenue=Decimal("10.00"), acquisition_channel="Referral", region="EMEA",
@@ -47,3 +48,18 @@ def months(start_year: int, start_month: int, n: int) -> list[str]:
         if m == 13:
             y, m = y + 1, 1
     return out
+
+
+def changes(spark, rows: list[dict]):
+    """Change-feed rows; each dict names customer_id and changed_at, the rest defaults to an upsert."""
+    data = []
+    for i, r in enumerate(rows):
+        row = {**DEFAULTS, "change_id": i + 1, "op": "upsert", "source": "billing", **r}
+        row.setdefault("loaded_at", row["changed_at"])
+        if row["op"] == "delete":
+            row.update({c: None for c in SUBSCRIPTION_COLUMNS[1:]})
+        for k in ("monthly_revenue", "feature_usage_pct"):
+            if row[k] is not None and not isinstance(row[k], Decimal):
+                row[k] = Decimal(str(row[k]))
+        data.append(tuple(row[c] for c in CHANGE_COLUMNS))
+    return spark.createDataFrame(data, SUBSCRIPTION_CHANGES)
