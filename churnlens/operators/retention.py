@@ -170,6 +170,43 @@ def plan_change_churn_lift(subs: DataFrame, feed: DataFrame) -> DataFrame:
             .orderBy("starting_plan", F.col("downgraded").desc()))
 
 
+def expansion_by_channel(subs: DataFrame, feed: DataFrame) -> DataFrame:
+    """MRR movement during the feed of the extract's paying customers, per acquisition channel.
+
+    Each valid change is compared with the customer's state just before it:
+    a rise of positive MRR is expansion, a fall that leaves MRR positive is
+    contraction, a fall to 0 is churn and a rise from 0 is reactivation.
+    Movements are summed per customer first (the hot account becomes one
+    row in every scan task), then joined to the customer's channel.
+    """
+    moves = with_previous_state(subs, feed).withColumn(
+        "_cur", F.struct(*[F.col(c) for c in ("kind", "op", "churned", "monthly_revenue")]))
+    p, v = state_value("prev"), state_value("_cur")
+    per_customer = moves.groupBy("customer_id").agg(
+        F.sum(F.when((v > p) & (p > 0), v - p).otherwise(_zero())).alias("_exp"),
+        F.sum(F.when((p > v) & (v > 0), p - v).otherwise(_zero())).alias("_con"),
+        F.sum(F.when((p > 0) & (v == 0), p).otherwise(_zero())).alias("_lost"),
+        F.sum(F.when((v > 0) & (p == 0), v).otherwise(_zero())).alias("_react"))
+    start = _starting_customers(subs).select("customer_id", "acquisition_channel",
+                                             F.col("monthly_revenue").alias("_sv"))
+    rows = start.join(per_customer, "customer_id", "left")
+    g = rows.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_sv").cast("decimal(38,2)").alias("starting_mrr"),
+        *[F.coalesce(F.sum(c), _zero()).cast("decimal(38,2)").alias(name) for c, name in
+          (("_exp", "expansion_mrr"), ("_con", "contraction_mrr"), ("_lost", "churned_mrr"),
+           ("_react", "reactivated_mrr"))])
+    net = (F.col("expansion_mrr") + F.col("reactivated_mrr") - F.col("contraction_mrr")
+           - F.col("churned_mrr")).cast("decimal(38,2)")
+    start100 = scaled(F.col("starting_mrr"), 2)
+    return g.select(
+        "acquisition_channel", "customers", "starting_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
+        "reactivated_mrr", net.alias("net_movement_mrr"),
+        percent(scaled(F.col("expansion_mrr"), 2), start100).alias("expansion_rate_pct"),
+        percent(scaled(F.col("contraction_mrr") + F.col("churned_mrr"), 2), start100).alias("loss_rate_pct"))\
+        .orderBy(F.col("net_movement_mrr").desc(), "acquisition_channel")
+
+
 # Reference SQL (DuckDB) for tests.
 
 _FULL_MONTHS_SQL = ("((year(churn_date) - year(signup_date)) * 12 + month(churn_date) - month(signup_date)"
@@ -247,3 +284,27 @@ SELECT starting_plan, downgraded, customers, churned_customers, {_q.pct("churned
          AS churn_rate_pct, {_q.ratio("cy * nn", "ny * cn")} AS churn_lift
 FROM x
 """
+
+EXPANSION_BY_CHANNEL_SQL = f"""
+WITH s AS ({SEQUENCE_SQL}),
+     l AS (SELECT *, lag(kind) OVER ({ORDERED_SQL}) AS pk, lag(op) OVER ({ORDERED_SQL}) AS po,
+                  lag(churned) OVER ({ORDERED_SQL}) AS pc, lag(monthly_revenue) OVER ({ORDERED_SQL}) AS pr FROM s),
+     v AS (SELECT customer_id, {STATE_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
+                  {STATE_VALUE_SQL.format(k="kind", o="op", c="churned", r="monthly_revenue")} AS v
+           FROM l WHERE kind = 'change'),
+     m AS (SELECT b.acquisition_channel, b.customer_id, b.monthly_revenue AS sv,
+                  CASE WHEN v.v > v.p AND v.p > 0 THEN v.v - v.p ELSE 0 END AS e,
+                  CASE WHEN v.p > v.v AND v.v > 0 THEN v.p - v.v ELSE 0 END AS c,
+                  CASE WHEN v.p > 0 AND v.v = 0 THEN v.p ELSE 0 END AS x,
+                  CASE WHEN v.v > 0 AND v.p = 0 THEN v.v ELSE 0 END AS r
+           FROM ({_START_SQL}) b LEFT JOIN v ON b.customer_id = v.customer_id),
+     g AS (SELECT acquisition_channel, count(DISTINCT customer_id) AS customers,
+                  (SELECT sum(monthly_revenue) FROM ({_START_SQL}) t
+                   WHERE t.acquisition_channel IS NOT DISTINCT FROM m.acquisition_channel) AS starting_mrr,
+                  sum(e) AS expansion_mrr, sum(c) AS contraction_mrr, sum(x) AS churned_mrr, sum(r) AS reactivated_mrr
+           FROM m GROUP BY acquisition_channel)
+SELECT *, expansion_mrr + reactivated_mrr - contraction_mrr - churned_mrr AS net_movement_mrr,
+       {_q.pct("expansion_mrr * 100", "starting_mrr * 100")} AS expansion_rate_pct,
+       {_q.pct("(contraction_mrr + churned_mrr) * 100", "starting_mrr * 100")} AS loss_rate_pct
+FROM g
+"""

@@ -423,3 +423,8 @@ def net_revenue_retention_by_cohort(spark, data_dir):
 def plan_change_churn_lift(spark, data_dir):
     from churnlens.operators import retention
     return retention.plan_change_churn_lift(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def expansion_by_channel(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.expansion_by_channel(_subs(spark, data_dir), _feed(spark, data_dir))

@@ -47,4 +47,5 @@ ALL: dict[str, str] = {
     "cac_payback_months": retention.CAC_PAYBACK_MONTHS_SQL,
     "net_revenue_retention_by_cohort": retention.NET_REVENUE_RETENTION_BY_COHORT_SQL,
     "plan_change_churn_lift": retention.PLAN_CHANGE_CHURN_LIFT_SQL,
+    "expansion_by_channel": retention.EXPANSION_BY_CHANNEL_SQL,
 }

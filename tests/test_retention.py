@@ -88,3 +88,22 @@ def test_plan_change_churn_lift(spark):
     got = [tuple(r) for r in retention.plan_change_churn_lift(subs, feed).collect()]
     assert got == [("Pro", "Yes", 2, 1, D("50.00"), D("2.00")), ("Pro", "No", 4, 1, D("25.00"), D("2.00")),
                    ("Solo", "No", 1, 0, D("0.00"), None)]
+
+
+def test_expansion_by_channel(spark):
+    rows = _paying(5) + _paying(1, acquisition_channel="Ads")
+    rows[1]["monthly_revenue"] = "200"
+    subs = B.subs(spark, rows)
+    ids = [f"CUS{i:012d}" for i in range(5)]
+    feed = B.changes(spark, [
+        {"customer_id": ids[0], "changed_at": at(2), "monthly_revenue": "150"},
+        {"customer_id": ids[1], "changed_at": at(2), "monthly_revenue": "200", "churned": "Yes"},
+        {"customer_id": ids[1], "changed_at": at(9), "monthly_revenue": "120"},
+        {"customer_id": ids[3], "changed_at": at(2), "monthly_revenue": "40"},
+        {"customer_id": ids[3], "changed_at": at(5), "op": "delete"},
+        {"customer_id": ids[4], "changed_at": at(2), "monthly_revenue": "60"}])
+    got = [tuple(r) for r in retention.expansion_by_channel(subs, feed).collect()]
+    zero = D("0.00")
+    assert got == [("Ads", 1, D("100.00"), zero, zero, zero, zero, zero, zero, zero),
+                   ("Referral", 5, D("600.00"), D("50.00"), D("100.00"), D("240.00"), D("120.00"), D("-170.00"),
+                    D("8.33"), D("56.67"))]
