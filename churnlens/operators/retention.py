@@ -1,9 +1,10 @@
 """Retention economics: how long churned customers stayed, how fast acquisition pays back,
-how much revenue each signup cohort keeps, and whether downgrades foretell churn.
+how much revenue each signup cohort keeps, whether downgrades foretell churn, and
+which acquisition channels grow or shrink after signup.
 
-All four are aggregations keyed by a small domain (tenure band, signup month,
-plan), so Spark pre-aggregates them in every scan task and shuffles only the
-partial rows.  The two change-feed metrics start from the per-customer
+All five are aggregations keyed by a small domain (tenure band, signup month,
+plan, channel), so Spark pre-aggregates them in every scan task and shuffles
+only the partial rows.  The three change-feed metrics start from the per-customer
 aggregates of `churnlens.operators.changes` (one row per customer, already
 hash-partitioned on `customer_id`), so the large account that holds a tenth
 of the feed reaches every join as a single row.
