@@ -1,10 +1,11 @@
 """Retention economics: how long churned customers stayed, how fast acquisition pays back,
 how much revenue each signup cohort keeps, whether downgrades foretell churn, and
-which acquisition channels grow or shrink after signup.
+which acquisition channels grow or shrink after signup, and how soon customers
+show activity in the feed.
 
-All five are aggregations keyed by a small domain (tenure band, signup month,
+All six are aggregations keyed by a small domain (tenure band, signup month,
 plan, channel), so Spark pre-aggregates them in every scan task and shuffles
-only the partial rows.  The three change-feed metrics start from the per-customer
+only the partial rows.  The four change-feed metrics start from the per-customer
 aggregates of `churnlens.operators.changes` (one row per customer, already
 hash-partitioned on `customer_id`), so the large account that holds a tenth
 of the feed reaches every join as a single row.
@@ -12,6 +13,8 @@ of the feed reaches every join as a single row.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ from churnlens.functions import sqltext as _q
 from churnlens.functions.exact import WHOLE, mean, percent, rounded_ratio, scaled, whole
 from churnlens.functions.flags import is_active
 from churnlens.functions.months import month_index, month_label, month_of
-from churnlens.operators.changes import (BASE_SQL, ORDERED_SQL, SEQUENCE_SQL, STATE_VALUE_SQL, VALID_SQL,
-                                         base_rows, latest_changes, state_value, with_previous_state)
+from churnlens.operators.changes import (BASE_SQL, FEED_START, ORDERED_SQL, SEQUENCE_SQL, STATE_VALUE_SQL,
+                                         VALID_SQL, base_rows, latest_changes, state_value, valid_changes,
+                                         with_previous_state)
 from churnlens.operators.churn import reason_share
 
 
@@ -208,6 +212,37 @@ def expansion_by_channel(subs: DataFrame, feed: DataFrame) -> DataFrame:
         .orderBy(F.col("net_movement_mrr").desc(), "acquisition_channel")
 
 
+def _utc_micros(text: str) -> int:
+    t = _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
+    return int(t.timestamp()) * 1_000_000
+
+
+def time_to_first_change(subs: DataFrame, feed: DataFrame, feed_start: str = FEED_START,
+                         within_days: int = 7) -> DataFrame:
+    """How soon the extract's paying customers show activity in the feed, per plan.
+
+    A customer's first change is its earliest valid change by `changed_at`;
+    hours are counted from `feed_start` (UTC).  Reports the paying customers
+    of the plan, how many changed at all and their share, the exact mean hours
+    to the first change, and how many changed within `within_days` days.
+    """
+    first = valid_changes(feed).groupBy("customer_id").agg(F.min("changed_at").alias("_first"))
+    start = _starting_customers(subs).select("customer_id", F.col("plan").alias("starting_plan"))
+    micros = F.unix_micros(F.col("_first")) - F.lit(_utc_micros(feed_start))
+    rows = start.join(first, "customer_id", "left").select("starting_plan", micros.alias("_us"))
+    g = rows.groupBy("starting_plan").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_us").alias("changed_customers"),
+        F.sum("_us").alias("_sum_us"),
+        F.count(F.when(F.col("_us") < within_days * 86_400_000_000, 1)).alias("changed_within_days"))
+    hour_us = F.lit(3_600_000_000).cast(WHOLE)
+    return g.select(
+        "starting_plan", "customers", "changed_customers",
+        percent(F.col("changed_customers"), F.col("customers")).alias("changed_pct"),
+        rounded_ratio(whole(F.col("_sum_us")), whole(F.col("changed_customers")) * hour_us)
+        .alias("avg_hours_to_first_change"),
+        "changed_within_days").orderBy(F.col("customers").desc(), "starting_plan")
+
+
 # Reference SQL (DuckDB) for tests.
 
 _FULL_MONTHS_SQL = ("((year(churn_date) - year(signup_date)) * 12 + month(churn_date) - month(signup_date)"
@@ -309,3 +344,16 @@ SELECT *, expansion_mrr + reactivated_mrr - contraction_mrr - churned_mrr AS net
        {_q.pct("(contraction_mrr + churned_mrr) * 100", "starting_mrr * 100")} AS loss_rate_pct
 FROM g
 """
+
+TIME_TO_FIRST_CHANGE_SQL = f"""
+WITH f AS (SELECT customer_id, min(changed_at) AS first_at FROM ({VALID_SQL}) v GROUP BY customer_id),
+     j AS (SELECT b.plan AS starting_plan,
+                  epoch_us(f.first_at) - epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') AS us
+           FROM ({_START_SQL}) b LEFT JOIN f ON b.customer_id = f.customer_id),
+     g AS (SELECT starting_plan, count(*) AS customers, count(us) AS changed_customers, sum(us) AS sum_us,
+                  count(*) FILTER (WHERE us < 7 * 86400000000) AS changed_within_days
+           FROM j GROUP BY starting_plan)
+SELECT starting_plan, customers, changed_customers, {_q.pct("changed_customers", "customers")} AS changed_pct,
+       {_q.ratio("sum_us", "changed_customers * 3600000000")} AS avg_hours_to_first_change, changed_within_days
+FROM g
+"""

@@ -428,3 +428,8 @@ def plan_change_churn_lift(spark, data_dir):
 def expansion_by_channel(spark, data_dir):
     from churnlens.operators import retention
     return retention.expansion_by_channel(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def time_to_first_change(spark, data_dir):
+    from churnlens.operators import retention
+    return retention.time_to_first_change(_subs(spark, data_dir), _feed(spark, data_dir))

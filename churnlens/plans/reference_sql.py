@@ -48,4 +48,5 @@ ALL: dict[str, str] = {
     "net_revenue_retention_by_cohort": retention.NET_REVENUE_RETENTION_BY_COHORT_SQL,
     "plan_change_churn_lift": retention.PLAN_CHANGE_CHURN_LIFT_SQL,
     "expansion_by_channel": retention.EXPANSION_BY_CHANNEL_SQL,
+    "time_to_first_change": retention.TIME_TO_FIRST_CHANGE_SQL,
 }

@@ -107,3 +107,16 @@ def test_expansion_by_channel(spark):
     assert got == [("Ads", 1, D("100.00"), zero, zero, zero, zero, zero, zero, zero),
                    ("Referral", 5, D("600.00"), D("50.00"), D("100.00"), D("240.00"), D("120.00"), D("-170.00"),
                     D("8.33"), D("56.67"))]
+
+
+def test_time_to_first_change(spark):
+    subs = B.subs(spark, _paying(3, plan="Pro") + [{"plan": "Pro", "churned": "Yes"}])
+    ids = [f"CUS{i:012d}" for i in range(4)]
+    feed = B.changes(spark, [
+        {"customer_id": ids[0], "changed_at": at(20)},
+        {"customer_id": ids[0], "changed_at": at(1, 6)},
+        {"customer_id": ids[1], "changed_at": at(1, 1), "op": "merge"},     # invalid op: not activity
+        {"customer_id": ids[1], "changed_at": at(10)},
+        {"customer_id": ids[3], "changed_at": at(1, 2)}])                   # not paying at the start
+    got = [tuple(r) for r in retention.time_to_first_change(subs, feed).collect()]
+    assert got == [("Pro", 3, 2, D("66.67"), D("111.00"), 1)]
