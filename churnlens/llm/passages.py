@@ -29,7 +29,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored
+from churnlens.llm.storage import stored, with_spots
 from churnlens.llm.words import mix, slices, span_hashes, split_words
 from churnlens.sources.tables import table_path
 
@@ -218,19 +218,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     shares = contested.groupBy("anchor").agg(F.ceil(F.count("*") / F.lit(SHARE)).cast("int").alias("shares"))
     spots = contested.join(shares, "anchor").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("anchor", "start", "n", "shares")).alias("spots"))
-    later = (_with_spots(docs, spots)
+    later = (with_spots(docs, spots)
              .mapInArrow(_contested_texts(window), "anchor long, share int, doc_id long, version int, start int, words binary, offsets long")
              .repartition("anchor", "share").sortWithinPartitions("anchor", "share", *place)
              .mapInArrow(_later_windows(window), "doc_id long, version int, start int, n int").where("start is not null"))
 
     spots = (marked.where("repeated").select(*place, "n").unionByName(later).groupBy("doc_id", "version")
              .agg(F.collect_list(F.col("start").cast("long") * 64 + F.col("n")).alias("spots")))
-    return _with_spots(docs, spots).mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
-
-
-def _with_spots(docs: DataFrame, spots: DataFrame) -> DataFrame:
-    spots = spots.select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "spots")
-    return docs.join(spots, (docs.version == spots.of_version) & docs.doc_id.eqNullSafe(spots.of_doc), "left").select(*docs.columns, "spots")
+    return with_spots(docs, spots).mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Intermediate results in the cluster's shared checkpoint folder."""
+"""Intermediate results in the cluster's shared checkpoint folder, and their way back to the documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnlens.session import shared_dir
 
@@ -15,3 +16,9 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def with_spots(docs: DataFrame, spots: DataFrame) -> DataFrame:
+    """`docs` with the column `spots` that belongs to each doc_id and version, null where there is none."""
+    spots = spots.select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "spots")
+    return docs.join(spots, (docs.version == spots.of_version) & docs.doc_id.eqNullSafe(spots.of_doc), "left").select(*docs.columns, "spots")
