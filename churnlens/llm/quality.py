@@ -23,6 +23,10 @@ WIDTH, FILTERS, UNITS = 5, 16, 12
 #: Bounds of the sample the network is fitted on: documents per label, and characters of one document.
 MOST_EXAMPLES, MOST_CHARS = 2000, 20_000
 THRESHOLD = 0.7
+#: Weight of good examples in training, whatever their number: a text that nothing speaks against scores above the threshold.
+GOOD_SHARE = 0.75
+#: Few examples are gone through more often, until the network has taken this many steps.
+LEAST_STEPS = 600
 #: Halves that go through the filters at once.
 _AT_ONCE = 256
 
@@ -99,12 +103,13 @@ class ByteNetwork:
         return {"filters": change, "units": chunks.T @ to_units, "unit_bias": to_units.sum(axis=0), "unit_length": length @ to_units,
                 "out": best.T @ error, "out_bias": error.sum(keepdims=True)}
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 16, batch: int = 32, rate: float = 0.01, seed: int = 0) -> ByteNetwork:
-        """Minimise the log loss, both labels weighing the same, by stochastic gradient steps of adapted size (Adam)."""
+    def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 14, batch: int = 32, rate: float = 0.01, seed: int = 0) -> ByteNetwork:
+        """Minimise the log loss, good texts weighing GOOD_SHARE of it, by stochastic gradient steps of adapted size (Adam)."""
         rng, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+        weight = np.where(labels == 1, GOOD_SHARE / max(labels.mean(), 1e-9), (1 - GOOD_SHARE) / max(1 - labels.mean(), 1e-9))
+        epochs = max(epochs, LEAST_STEPS * batch // len(labels))
         steps = epochs * -(-len(labels) // batch)
         for _ in range(epochs):
             order = rng.permutation(len(labels))
