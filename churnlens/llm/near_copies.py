@@ -4,9 +4,10 @@ Each set is folded into a parity sketch: its shingles are dealt to cells by
 hash, and a cell keeps the XOR of their hashes.  A shingle that only one of two
 sets has changes one cell, so the number of cells in which two sketches differ
 never exceeds the sets' symmetric difference.  That difference is bounded by
-the threshold and the sizes, so with more cells than the bound (per band of
-sizes), two similar sets agree in at least one cell.  An equi-join on cells
-therefore misses no pair, and the real sets decide on each candidate.
+the threshold and the sizes.  If each set sends one more of its first filled
+cells than the bound (per band of sizes), two similar sets agree in at least one
+of them.  An equi-join on cells therefore misses no pair, and the real sets
+decide on each candidate.
 
 Large groups need no list of all pairs.  First each document is compared with
 one hub per cell, which joins most of a group.  Only documents of a cell that
@@ -30,24 +31,29 @@ from churnlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
+#: Ids of eight bytes that may be sent to every executor.
+BROADCAST_ROWS = 500_000
 
 
 @cache
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bands of set sizes: smallest, largest, number of cells, and cells that may be empty.
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands of set sizes: smallest, largest, and number of cells.
 
     Any two sizes that the threshold allows lie in a common band.
     """
     low, rows = 1, []
     while low < 2**40:
-        high = max(low * 3 // 2, (100 + percent) // (2 * (100 - percent)) if low == 1 else low + 1)
-        differ = (100 - percent) * 2 * high // (100 + percent)
-        spare = differ // 10 + 2 if differ else 0
-        rows.append((low, high, differ + 1 + spare, spare))
+        high = max(low * 2, (100 + percent) // (2 * (100 - percent)) if low == 1 else low + 1)
+        rows.append((low, high, _difference(high, high, percent) * 6 // 5 + 2))
         low = max(low + 1, -(-(high + 1) * percent // 100))
     return tuple(np.array(x) for x in zip(*rows, strict=True))
 
 
+def _difference(a, b, percent: int):
+    """Most elements that only one of two similar sets of these sizes can have."""
+    return (100 - percent) * (a + b) // (100 + percent)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts, and the place where each text's begin.
 
@@ -66,15 +72,17 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Non-empty sketch cells of each text in each of its size bands: text number and cell value."""
-    low, high, cells, spare = _bands(percent)
+    """The first filled sketch cells of each text in each of its size bands: text number and cell value."""
+    low, high, cells = _bands(percent)
     sizes = np.diff(first)
     texts, values = [], []
     upper = np.searchsorted(low, sizes, "right") - 1
     for step in range(3):
         band = upper - step
         salt, left = 0, np.flatnonzero((band >= 0) & (sizes > 0) & (high[band] >= sizes))
-        # A text whose sketch has too many empty cells is sketched once more with another salt; two such texts meet there.
+        # One cell more than a similar set can change.
+        wanted = _difference(sizes, np.minimum(sizes * 100 // percent, high[band]), percent) + 1
+        # A text that fills fewer cells sends them all and is sketched once more with another salt; two such texts meet there.
         while len(left):
             n = sizes[left]
             of = np.repeat(np.arange(len(left)), n)
@@ -88,10 +96,11 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
             parity = np.bitwise_xor.reduceat(mix(token, 2 * salt + 2)[order], cut)
             of, cell = (place[cut] >> np.uint64(32)).astype(np.int64), place[cut] & np.uint64(2**32 - 1)
             name = mix(cell + (band[left][of].astype(np.uint64) << np.uint64(40)) + np.uint64(salt << 56))
-            texts.append(left[of])
-            values.append(mix(parity + name))
-            empty = cells[band[left]] - np.bincount(of, minlength=len(left))
-            left, salt = left[empty > spare[band[left]]], salt + 1
+            filled = np.bincount(of, minlength=len(left))
+            early = np.arange(len(of)) - (np.cumsum(filled) - filled)[of] < wanted[left][of]
+            texts.append(left[of][early])
+            values.append(mix(parity + name)[early])
+            left, salt = left[filled < wanted[left]], salt + 1
     return (np.concatenate(texts), np.concatenate(values)) if texts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
@@ -157,15 +166,21 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     def links(pairs: DataFrame) -> DataFrame:
         return stored(_similar(pairs, docs, shingle_words, percent))
 
-    hubs = _node_pairs(shared.select("row", "hub").distinct(), node_of, percent)
+    met = stored(shared.select("row", "hub").distinct())
+    hubs = _node_pairs(met, node_of, percent)
     found = links(hubs)
     groups = components(found)
 
     # What is still apart within a cell: every pair of its documents from different groups.
-    member = shared.select("cell", "row").union(shared.select("cell", "hub")).join(node_of, "row").select("cell", "node", "n_shingles").distinct()
-    member = member.join(groups, "node", "left").select("cell", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
-    apart = member.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")).where("least <> most and n > 2")
-    member = stored(member.join(apart, "cell", "left_semi"))
+    node_of = stored(node_of.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    apart = (met.join(node_of.select("row", "root"), "row").join(node_of.select(F.col("row").alias("hub"), F.col("root").alias("hub_root")), "hub")
+             .where("root <> hub_root").select("row", "hub"))
+    cells = shared.join(apart, ["row", "hub"], "left_semi").select("cell").distinct()
+    member = shared.join(cells, "cell", "left_semi")
+    crowded = member.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")  # with the hub, three documents or more
+    member = member.join(crowded, "cell", "left_semi")
+    member = stored(member.select("cell", "row").union(member.select("cell", "hub").distinct())
+                    .join(node_of, "row").select("cell", "node", "n_shingles", "root").distinct())
     other = member.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root")))
     pairs = (member.join(other, "cell").where("node < node_b and root <> root_b").where(_sizes_fit("n_shingles", "n_shingles_b", percent))
              .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"))
@@ -189,7 +204,9 @@ def _node_pairs(pairs: DataFrame, node_of: DataFrame, percent: int) -> DataFrame
 
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs whose shingle sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    wanted = stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct())
+    if wanted.count() <= BROADCAST_ROWS:  # else both sides are shuffled, texts included
+        wanted = F.broadcast(wanted)
     sets = docs.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(_set_rows(size, True), "row long, shingles array<long>").dropDuplicates(["row"])
     overlap = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("a_set")), "a")
