@@ -6,8 +6,9 @@ sets has changes one cell, so the number of cells in which two sketches differ
 never exceeds the sets' symmetric difference.  That difference is bounded by
 the threshold and the sizes.  If each set sends one more of its first filled
 cells than the bound (per band of sizes), two similar sets agree in at least one
-of them.  An equi-join on cells therefore misses no pair, and the real sets
-decide on each candidate.
+of them.  An equi-join on cells therefore misses no pair.
+A second sketch keeps only the parity of each of its 1024 cells.  Its Hamming
+distance rules out most wrong candidates, and the real sets decide on the rest.
 
 Large groups need no list of all pairs.  First each document is compared with
 one hub per cell, which joins most of a group.  Only documents of a cell that
@@ -31,6 +32,8 @@ from churnlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
+#: Bits of the sketch that candidates are compared by.
+SKETCH_BITS = 1024
 #: Ids of eight bytes that may be sent to every executor.
 BROADCAST_ROWS = 500_000
 
@@ -115,14 +118,21 @@ def _cell_rows(size: int, percent: int):
 def _set_rows(size: int, whole: bool):
     """Per document its number of shingles and a digest of the set, or the set itself."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for b in slices(batches):
+            if whole:  # an exactly repeated row is sent once
+                new = [not (r in seen or seen.add(r)) for r in b.column("row").to_pylist()]
+                b = b.filter(pa.array(new, pa.bool_()))
             shingles, first = shingle_sets(b.column("text"), size)
             if whole:
                 yield pa.RecordBatch.from_arrays([b.column("row"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))], ["row", "shingles"])
                 continue
+            place = np.repeat(np.arange(b.num_rows), np.diff(first)) * SKETCH_BITS + (mix(shingles, 7) % np.uint64(SKETCH_BITS)).astype(np.int64)
+            odd = (np.bincount(place, minlength=b.num_rows * SKETCH_BITS) & 1).astype(bool)
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
             sums = [np.r_[np.uint64(0), np.cumsum(mix(shingles, salt))] for salt in (1, 2)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("row"), pa.array(np.diff(first)), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums)],
-                                             ["doc_id", "row", "n_shingles", "set_a", "set_b"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("row"), pa.array(np.diff(first)), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums), sketch],
+                                             ["doc_id", "row", "n_shingles", "set_a", "set_b", "sketch"])
     return rows
 
 
@@ -154,9 +164,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     if not 50 <= percent < 100:
         raise ValueError("percent must be from 50 to 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    sets = stored(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long"))
+    sets = stored(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
     # Documents with the same set act as one from here on; `node` is one of their rows.
-    same = sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"))
+    same = stored(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"), F.any_value("sketch").alias("sketch")))
     nodes = stored(sets.join(same, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "node"))
     node_of = nodes.where("node is not null").select("row", "node", "n_shingles").distinct()
 
@@ -164,7 +174,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
                     .repartition("cell").sortWithinPartitions("cell", "row").mapInArrow(_with_hub, "cell long, row long, hub long"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return stored(_similar(pairs, docs, shingle_words, percent))
+        return stored(_similar(_near_sketches(pairs, same, percent), docs, shingle_words, percent))
 
     met = stored(shared.select("row", "hub").distinct())
     hubs = _node_pairs(met, node_of, percent)
@@ -202,16 +212,24 @@ def _node_pairs(pairs: DataFrame, node_of: DataFrame, percent: int) -> DataFrame
                   .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
 
 
+def _near_sketches(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose sketches differ in no more bits than similar sets may differ in shingles."""
+    of = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"{x}_sketch"), F.col("n_shingles").alias(f"{x}_size"))
+    bits = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return stored(pairs.join(of("a"), "a").join(of("b"), "b")
+                  .where(bits * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b"))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs whose shingle sets reach the threshold."""
     wanted = stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct())
     if wanted.count() <= BROADCAST_ROWS:  # else both sides are shuffled, texts included
         wanted = F.broadcast(wanted)
-    sets = docs.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(_set_rows(size, True), "row long, shingles array<long>").dropDuplicates(["row"])
+    sets = docs.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(_set_rows(size, True), "row long, shingles array<long>")
     overlap = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("a_set")), "a")
             .join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("b_set")), "b")
-            .where(overlap * 100 >= (F.size("a_set") + F.size("b_set") - overlap) * percent).select("a", "b"))
+            .where(overlap * 100 >= (F.size("a_set") + F.size("b_set") - overlap) * percent).select("a", "b").distinct())
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
