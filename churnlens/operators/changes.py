@@ -7,7 +7,7 @@ several times, late, or out of order.  Only ops spelled exactly `upsert` or
 arrived in, so every operator here is independent of arrival order.
 
 Scale notes.  Per-customer "latest" and per-change "first delivery" are
-computed with `max`/`min` of a struct inside a hash aggregation, which Spark
+computed with `max`/`min` of a struct inside an aggregation, which Spark
 pre-aggregates in each scan task: one account holding a tenth of the feed
 reaches the shuffle as one row per task.  Ordered per-customer sequences use
 the bucketed neighbour helpers in `churnlens.operators.sequence` instead of
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.flags import is_active
+from churnlens.functions.utc import utc_day
 from churnlens.operators.sequence import carry_forward_last, hour_bucket, with_neighbours
 from churnlens.schemas import ATTRIBUTE_COLUMNS, CHANGE_COLUMNS, SUBSCRIPTION_COLUMNS
 
@@ -34,7 +35,7 @@ FEED_START = "2026-07-01 00:00:00"
 def _ts(value) -> Column:
     if isinstance(value, _dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(value))
+    return F.to_timestamp(F.lit(f"{value} UTC"))
 
 
 def dedupe_change_feed(feed: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def mrr_bridge_from_changes(subs: DataFrame, feed: DataFrame) -> DataFrame:
     p, v = state_value("prev"), state_value("_cur")
     zero = F.lit(0).cast("decimal(18,2)")
     moves = rows.select(
-        F.date_format("changed_at", "yyyy-MM").alias("month"),
+        F.date_format(utc_day("changed_at"), "yyyy-MM").alias("month"),
         F.when((v > 0) & (p == 0), v).otherwise(zero).alias("new"),
         F.when((v > p) & (p > 0), v - p).otherwise(zero).alias("exp"),
         F.when((p > v) & (v > 0), p - v).otherwise(zero).alias("con"),
@@ -276,7 +277,7 @@ def daily_mrr_snapshot(subs: DataFrame, feed: DataFrame, first_day: str = "2026-
     deltas are summed and rolled forward from the extract's totals.
     """
     start = F.to_date(F.lit(first_day))
-    day = F.greatest(F.to_date("changed_at"), start)
+    day = F.greatest(utc_day("changed_at"), start)
     per_day = (valid_changes(feed)
                .groupBy("customer_id", day.alias("day"))
                .agg(F.max(F.struct("changed_at", "change_id", "op", "churned", "monthly_revenue")).alias("_s")))
@@ -327,7 +328,7 @@ def live_mrr_by_plan(state: DataFrame) -> DataFrame:
 def daily_cancellations(feed: DataFrame) -> DataFrame:
     """Cancellations per UTC day of the change: upserts flagged Yes with the churn date on that day."""
     ch = valid_changes(feed)
-    day = F.to_date("changed_at")
+    day = utc_day("changed_at")
     canc = ch.where((F.col("op") == "upsert") & (F.col("churned") == "Yes") & (F.col("churn_date") == day))
     return (canc.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("cancellations"), F.countDistinct("customer_id").alias("cancelled_customers"),

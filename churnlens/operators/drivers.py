@@ -65,7 +65,7 @@ def churn_driver_importance(subs: DataFrame, min_rows: int = 30) -> DataFrame:
     scored = c.select(
         "attribute", "level", "rows", "churned",
         percent(y, n).alias("churn_rate_pct"),
-        F.round((y / n) / (Y / N), 3).alias("lift"),
+        F.round(F.try_divide(y / n, Y / N), 3).alias("lift"),
         F.sum(mi_part).over(per_attr).alias("mutual_info_bits"))
     ranks = (scored.select("attribute", "mutual_info_bits").distinct()
              .select("attribute", F.dense_rank().over(Window.orderBy(F.col("mutual_info_bits").desc()))

@@ -1,11 +1,11 @@
 """Short-term forecast of total MRR and churned customers from the monthly history.
 
-A linear trend is fitted to the most recent `window` calendar months with
-Spark's regression aggregates (`regr_slope`, `regr_intercept`), then
-projected `horizon` months past the last stored month.  The band is the fit
-plus or minus 1.96 residual standard deviations.  Repeated months are
-reduced to one row (largest total MRR) and malformed months are left out.
-The monthly table is small and fixed in size, so the fit is one aggregate.
+A linear trend is fitted to all stored months by weighted least squares; a
+month's weight halves with every `half_life` months before the last one, so the
+trend follows recent months and older ones still steady it.  It is projected
+`horizon` months past the last stored month.  The band is the fit plus or minus
+1.96 weighted residual standard deviations.  Repeated months are reduced to one
+row (largest total MRR) and malformed months are left out.
 """
 
 from __future__ import annotations
@@ -17,26 +17,33 @@ from churnlens.functions.months import month_label
 from churnlens.operators.trends import valid_months
 
 
-def mrr_forecast(monthly: DataFrame, horizon: int = 6, window: int = 24) -> DataFrame:
+def _trend(y: str) -> list:
+    """Level at the last month and slope of the weighted trend of `y` over `x`, months from the last one."""
+    w, v, x = F.when(F.col(y).isNotNull(), F.col("w")), F.col(y), F.col("x")
+    n, sx, sy, sxx, sxy = (F.sum(w * c) for c in (F.lit(1.0), x, v, x * x, x * v))
+    slope = F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
+    return [F.try_divide(sy - slope * sx, n).alias(f"b_{y}"), slope.alias(f"a_{y}")]
+
+
+def mrr_forecast(monthly: DataFrame, horizon: int = 6, half_life: float = 12.0) -> DataFrame:
     months = (valid_months(monthly).groupBy("_m")
               .agg(F.max(F.struct("total_mrr", "churned_customers")).alias("_r"))
               .select(F.col("_m").alias("m"), F.col("_r.total_mrr").cast("double").alias("mrr"),
                       F.col("_r.churned_customers").cast("double").alias("lost")))
     last = months.agg(F.max("m").alias("last"))
-    recent = months.crossJoin(F.broadcast(last)).where(F.col("m") > F.col("last") - window)
-    fit = recent.groupBy("last").agg(
-        F.regr_slope("mrr", "m").alias("a_mrr"), F.regr_intercept("mrr", "m").alias("b_mrr"),
-        F.regr_slope("lost", "m").alias("a_lost"), F.regr_intercept("lost", "m").alias("b_lost"),
-        F.count("mrr").alias("points"))
-    resid = (recent.join(fit, "last")
-             .groupBy("last").agg(
-                 F.stddev_pop(F.col("mrr") - (F.col("a_mrr") * F.col("m") + F.col("b_mrr"))).alias("s_mrr"),
-                 F.stddev_pop(F.col("lost") - (F.col("a_lost") * F.col("m") + F.col("b_lost"))).alias("s_lost")))
-    model = fit.join(resid, "last")
+    known = months.crossJoin(F.broadcast(last)).withColumn("x", (F.col("m") - F.col("last")).cast("double")) \
+                  .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
+    fit = known.groupBy("last").agg(*_trend("mrr"), *_trend("lost"), F.count("mrr").alias("points"))
+
+    def deviation(y: str):
+        error = F.col(y) - F.col(f"b_{y}") - F.col(f"a_{y}") * F.col("x")
+        return F.sqrt(F.sum(F.col("w") * error * error) / F.sum(F.when(F.col(y).isNotNull(), F.col("w")))).alias(f"s_{y}")
+
+    model = fit.join(known.join(fit, "last").groupBy("last").agg(deviation("mrr"), deviation("lost")), "last")
     future = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     m = F.col("last") + F.col("step")
-    mrr = F.col("a_mrr") * m + F.col("b_mrr")
-    lost = F.col("a_lost") * m + F.col("b_lost")
+    mrr = F.col("a_mrr") * F.col("step") + F.col("b_mrr")
+    lost = F.col("a_lost") * F.col("step") + F.col("b_lost")
     return future.select(
         month_label(m).alias("month"), F.col("step").cast("int").alias("months_ahead"),
         F.round(mrr, 2).cast("decimal(18,2)").alias("total_mrr_forecast"),

@@ -50,13 +50,11 @@ def tenure_band(months: Column) -> Column:
     return band
 
 
-def churn_reason_by_tenure(subs: DataFrame, min_count: int = 5) -> DataFrame:
+def churn_reason_by_tenure(subs: DataFrame) -> DataFrame:
     """Churned rows per (tenure band, reason), with shares within the band.
 
     Tenure is whole months from signup to churn; rows missing either date or
-    churning before signup have no tenure and are left out.  As in the
-    per-plan reason shares, pairs with fewer than `min_count` rows are dropped
-    before the shares are taken.
+    churning before signup have no tenure and are left out.
     """
     months = full_months(F.col("signup_date"), F.col("churn_date"))
     banded = subs.where(F.col("signup_date").isNotNull() & F.col("churn_date").isNotNull()
@@ -65,7 +63,7 @@ def churn_reason_by_tenure(subs: DataFrame, min_count: int = 5) -> DataFrame:
     order = F.lit(None).cast("int")
     for i, (label, _) in enumerate(TENURE_BANDS):
         order = F.when(F.col("tenure_band") == label, F.lit(i)).otherwise(order)
-    shares = reason_share(banded, "tenure_band", "pct_within_band", min_count)
+    shares = reason_share(banded, "tenure_band", "pct_within_band", min_count=1)
     return (shares.withColumn("_o", order)
             .orderBy("_o", F.col("churned_customers").desc(), "churn_reason").drop("_o"))
 
@@ -78,7 +76,7 @@ def cac_payback_months(subs: DataFrame, monthly: DataFrame) -> DataFrame:
     month's rows in the monthly table after exact repeats are dropped
     (`2019-7` and `2019-07` are the same month; unreadable months are left
     out).  Payback is CAC / mean MRR, NULL when the mean MRR is not positive
-    or the CAC is negative.  Only months present in both tables are reported.
+    or the CAC is negative or missing from the monthly table.
     """
     cohorts = (subs.where(F.col("signup_date").isNotNull())
                .groupBy(month_of(F.col("signup_date")).alias("_m"))
@@ -89,7 +87,7 @@ def cac_payback_months(subs: DataFrame, monthly: DataFrame) -> DataFrame:
                               F.count("customer_acquisition_cost").alias("_cc")))
     s100, c, cs100, cc = scaled(F.col("_s"), 2), whole(F.col("_c")), scaled(F.col("_cs"), 2), whole(F.col("_cc"))
     payback = F.when((F.col("_s") > 0) & (F.col("_cs") >= 0), rounded_ratio(cs100 * c, cc * s100))
-    return (cohorts.join(cac, "_m").select(
+    return (cohorts.join(cac, "_m", "left").select(
         month_label(F.col("_m")).alias("signup_month"), "new_customers",
         mean(F.col("_s"), F.col("_c"), 2).alias("avg_new_customer_mrr"),
         rounded_ratio(cs100, cc * F.lit(100).cast(WHOLE)).alias("avg_cac"),
@@ -145,6 +143,7 @@ def plan_change_churn_lift(subs: DataFrame, feed: DataFrame) -> DataFrame:
     A downgrade is a change that lowers a customer's MRR without ending it; a
     churn is a change that takes MRR from positive to 0 (cancellation or
     delete), both judged against the customer's state just before the change.
+    For customers who downgraded, only a churn after their first downgrade counts.
     `churn_lift` is the downgraded group's churn rate over the other group's,
     on both rows of the plan; NULL when either group is missing or the other
     group never churns.
@@ -152,8 +151,11 @@ def plan_change_churn_lift(subs: DataFrame, feed: DataFrame) -> DataFrame:
     moves = with_previous_state(subs, feed).withColumn(
         "_cur", F.struct(*[F.col(c) for c in ("kind", "op", "churned", "monthly_revenue")]))
     p, v = state_value("prev"), state_value("_cur")
+    place = F.struct("changed_at", "change_id")
     flags = moves.groupBy("customer_id").agg(
-        F.max((p > v) & (v > 0)).alias("_dg"), F.max((p > 0) & (v == 0)).alias("_ch"))
+        F.min(F.when((p > v) & (v > 0), place)).alias("_first"), F.max(F.when((p > 0) & (v == 0), place)).alias("_last")
+    ).select("customer_id", F.col("_first").isNotNull().alias("_dg"),
+             (F.col("_last").isNotNull() & F.coalesce(F.col("_last") > F.col("_first"), F.lit(True))).alias("_ch"))
     start = _starting_customers(subs).select("customer_id", F.col("plan").alias("starting_plan"))
     rows = start.join(flags, "customer_id", "left").select(
         "starting_plan",
@@ -254,7 +256,7 @@ CHURN_REASON_BY_TENURE_SQL = f"""
 WITH p AS (SELECT {_BAND_SQL} AS tenure_band, churn_reason, count(*) AS n FROM subscriptions
            WHERE {_q.YES} AND churn_reason IS NOT NULL AND signup_date IS NOT NULL AND churn_date IS NOT NULL
              AND churn_date >= signup_date
-           GROUP BY ALL HAVING count(*) >= 5)
+           GROUP BY ALL)
 SELECT tenure_band, churn_reason, n AS churned_customers,
        {_q.pct("n", "sum(n) OVER (PARTITION BY tenure_band)")} AS pct_within_band
 FROM p
@@ -270,7 +272,7 @@ WITH c AS (SELECT year(signup_date) * 12 + month(signup_date) - 1 AS m, count(*)
 SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS signup_month, n AS new_customers,
        {_q.ratio("s100", "c * 100")} AS avg_new_customer_mrr, {_q.ratio("cs100", "cc * 100")} AS avg_cac,
        CASE WHEN s100 > 0 AND cs100 >= 0 THEN {_q.ratio("cs100 * c", "cc * s100")} END AS payback_months
-FROM c JOIN k USING (m)
+FROM c LEFT JOIN k USING (m)
 """
 
 _START_SQL = f"SELECT * FROM ({BASE_SQL}) b WHERE {_q.NO} AND monthly_revenue > 0"
@@ -300,11 +302,15 @@ PLAN_CHANGE_CHURN_LIFT_SQL = f"""
 WITH s AS ({SEQUENCE_SQL}),
      l AS (SELECT *, lag(kind) OVER ({ORDERED_SQL}) AS pk, lag(op) OVER ({ORDERED_SQL}) AS po,
                   lag(churned) OVER ({ORDERED_SQL}) AS pc, lag(monthly_revenue) OVER ({ORDERED_SQL}) AS pr FROM s),
-     v AS (SELECT customer_id, {STATE_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
+     v AS (SELECT customer_id, changed_at, change_id, {STATE_VALUE_SQL.format(k="pk", o="po", c="pc", r="pr")} AS p,
                   {STATE_VALUE_SQL.format(k="kind", o="op", c="churned", r="monthly_revenue")} AS v
            FROM l WHERE kind = 'change'),
-     f AS (SELECT customer_id, bool_or(p > v AND v > 0) AS dg, bool_or(p > 0 AND v = 0) AS ch
-           FROM v GROUP BY customer_id),
+     d AS (SELECT *, max(CASE WHEN p > v AND v > 0 THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id
+                         ORDER BY changed_at, change_id) AS after_downgrade FROM v),
+     f AS (SELECT customer_id, max(after_downgrade) = 1 AS dg,
+                  coalesce(bool_or(p > 0 AND v = 0) FILTER (WHERE after_downgrade = 1 OR NOT down), false) AS ch
+           FROM (SELECT *, max(after_downgrade) OVER (PARTITION BY customer_id) = 1 AS down FROM d)
+           GROUP BY customer_id),
      j AS (SELECT b.plan AS starting_plan, CASE WHEN coalesce(f.dg, false) THEN 'Yes' ELSE 'No' END AS downgraded,
                   coalesce(f.ch, false) AS ch
            FROM ({_START_SQL}) b LEFT JOIN f ON b.customer_id = f.customer_id),

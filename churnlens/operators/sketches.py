@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.flags import is_active
+from churnlens.functions.utc import utc_day
 
 # lgConfigK of the HyperLogLog sketches: 2^16 buckets, a relative standard
 # error near 0.4%, so a 3% bound sits about seven standard errors out.
@@ -36,7 +37,7 @@ HEAVY_HITTER_COUNTERS = 9_999
 
 def daily_changed_customer_sketches(feed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """One HyperLogLog sketch of customer ids and an exact row count per UTC day and source."""
-    return (feed.groupBy(F.to_date("changed_at").alias("change_day"), "source")
+    return (feed.groupBy(utc_day("changed_at").alias("change_day"), "source")
             .agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"), F.count(F.lit(1)).alias("changes")))
 
 
@@ -47,8 +48,12 @@ def merge_daily_sketches(parts: DataFrame) -> DataFrame:
 
 
 def approx_daily_changed_customers(feed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct customers and exact row count per UTC day of change and source."""
-    sk = daily_changed_customer_sketches(feed, lg_k)
+    """Estimated distinct customers and exact row count per UTC day of change and source.
+
+    A sketch built in one go estimates a little differently from one merged of
+    parts, so every estimate is taken after the merging step.
+    """
+    sk = merge_daily_sketches(daily_changed_customer_sketches(feed, lg_k))
     return sk.select("change_day", "source", F.hll_sketch_estimate("sketch").cast("double").alias("approx_customers"),
                      F.col("changes").cast("bigint").alias("changes")).orderBy("change_day", "source")
 

@@ -52,16 +52,17 @@ def category_variants(subs: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
 
 # Topic rules for churn reasons, applied in order to the folded reason key
 # (first match wins).  Keywords cover the spellings seen in English, French,
-# German, Spanish, Portuguese and Japanese reasons.
+# German, Spanish, Portuguese and Japanese reasons.  They are words or stems at
+# the start of a word; Japanese, which has no spaces, matches anywhere.
 REASON_TOPICS = [
-    ("Price", r"pric|cost|expens|cher|prix|preis|teuer|precio|caro|preço|価格|高い"),
-    ("Budget", r"budget|presupuesto|orçamento|予算"),
-    ("Competitor", r"compet|concurren|wettbewerb|konkurren|競合"),
-    ("Missing features", r"feature|fonctionnalit|funktion|funcional|機能"),
-    ("Support", r"support|soporte|suporte|サポート"),
-    ("Business closed", r"closed|clos|bankrupt|fermeture|faillite|geschlossen|insolvenz|cierre|quiebra|閉鎖|倒産"),
-    ("Low adoption", r"adoption|usage|low use|utilisation|nutzung|uso|利用"),
-    ("Cancelled, no reason", r"résiliation|resiliation|cancel|kündigung|cancelación|解約"),
+    ("Price", r"\b(?:pric|costs?\b|costly|expens|ch[eè]re?s?\b|prix\b|preis|teuer|precio|car[oa]s?\b|preço)|価格|高い"),
+    ("Budget", r"\b(?:budget|presupuesto|orçamento)|予算"),
+    ("Competitor", r"\b(?:compet|concurren|wettbewerb|konkurren)|競合"),
+    ("Missing features", r"\b(?:features?\b|fonctionnalit|funktion|funcional)|機能"),
+    ("Support", r"\b(?:support|soporte|suporte)|サポート"),
+    ("Business closed", r"\b(?:clos(?:e|ed|ing|ure)\b|bankrupt|fermeture|faillite|geschlossen|insolvenz|cierre|quiebra)|閉鎖|倒産"),
+    ("Low adoption", r"\b(?:adoption|usage|low use\b|utilisation|nutzung|uso\b)|利用"),
+    ("Cancelled, no reason", r"\b(?:résiliation|resiliation|cancel|kündigung)|解約"),
 ]
 OTHER_TOPIC = "Other or unknown"
 
@@ -70,7 +71,7 @@ def topic_of(key: Column) -> Column:
     """The first topic whose keywords occur in `key`, else the catch-all topic."""
     t = F.lit(OTHER_TOPIC)
     for topic, pattern in reversed(REASON_TOPICS):
-        t = F.when(key.rlike(pattern), F.lit(topic)).otherwise(t)
+        t = F.when(key.rlike(f"(?U){pattern}"), F.lit(topic)).otherwise(t)
     return t
 
 

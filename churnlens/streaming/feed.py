@@ -11,7 +11,8 @@ stream gives the same final rows as an uninterrupted run.
   tombstones so an older change arriving later cannot revive a customer.
 * `live_mrr_by_plan` does the same and updates per-plan totals by
   retracting each touched customer's old contribution and adding its new
-  one, without rescanning the state.
+  one.  State and totals of a batch become visible together, by the one
+  entry in the batch log.
 * `hourly_change_counts` and `daily_cancellations` append each batch's
   per-change facts (deduplicated by change_id when read) and publish the
   windows touched by the batch.  A window's on-time count can only change
@@ -25,6 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.utc import utc_day, utc_hour
 from churnlens.operators import changes
 from churnlens.schemas import SUBSCRIPTION_CHANGES
 from churnlens.sources import store
@@ -86,17 +88,20 @@ def live_mrr_by_plan(spark: SparkSession, subs: DataFrame, feed_path: str, root:
     log = BatchLog(spark, root, name)
     state_name, totals_name = f"{name}_state", name
 
+    def last(table: str) -> DataFrame | None:
+        """`table` as the last finished batch left it."""
+        return store.read_versions(spark, root, table, log.versions()[-1:])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
         v = log.version(batch_id)
-        state = store.read_latest(spark, root, state_name)
-        totals = store.read_latest(spark, root, totals_name)
+        state, totals = last(state_name), last(totals_name)
         if state is None:
             state = _initial_state(subs)
             totals = changes.live_mrr_by_plan(state).select("plan", "active_customers", "total_mrr")
         merged, winners = _merge_batch(spark, batch.where(F.col("op").isin(*changes.VALID_OPS)), state)
-        merged = store.publish(merged, root, state_name, v)
+        merged = spark.read.parquet(store.write_version(merged, root, state_name, v))
         touched = winners.select("customer_id")
         before = state.join(touched, "customer_id", "left_semi")
         after = merged.join(touched, "customer_id", "left_semi")
@@ -110,11 +115,11 @@ def live_mrr_by_plan(spark: SparkSession, subs: DataFrame, feed_path: str, root:
             (F.coalesce(F.col("t.total_mrr"), F.lit(0)) + F.coalesce(F.col("d.dm"), F.lit(0)))
             .cast("decimal(38,2)").alias("total_mrr"))
             .where(F.col("active_customers") != 0))
-        store.publish(new_totals, root, totals_name, v)
+        store.write_version(new_totals, root, totals_name, v)
         log.commit(v)
 
     run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
-    final = store.read_latest(spark, root, totals_name)
+    final = last(totals_name)
     if final is None:
         return changes.live_mrr_by_plan(_initial_state(subs))
     return final
@@ -143,7 +148,7 @@ def hourly_change_counts(spark: SparkSession, feed_path: str, root: str, latenes
 
     def build(batch: DataFrame) -> DataFrame:
         valid = batch.where(F.col("op").isin(*changes.VALID_OPS))
-        start = F.date_trunc("hour", F.col("changed_at"))
+        start = utc_hour("changed_at")
         deadline = start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
         return (valid.groupBy("change_id").agg(
             F.min(start).alias("window_start"), F.min("source").alias("source"),
@@ -168,7 +173,7 @@ def daily_cancellations(spark: SparkSession, feed_path: str, root: str,
     """Cancellations, cancelled customers and cancelled MRR per UTC day of change, late rows included."""
 
     def build(batch: DataFrame) -> DataFrame:
-        day = F.to_date("changed_at")
+        day = utc_day("changed_at")
         canc = batch.where((F.col("op") == "upsert") & (F.col("churned") == "Yes") & (F.col("churn_date") == day))
         return canc.select("change_id", day.alias("day"), "customer_id", "monthly_revenue").dropDuplicates(["change_id"])
 

@@ -34,7 +34,7 @@ def test_churn_reason_by_tenure_bands_and_skips_rows_without_tenure(spark):
             + [{**churned, "churn_date": dt.date(2026, 2, 1), "churn_reason": "Other"}] * 4)
     got = [tuple(r) for r in retention.churn_reason_by_tenure(B.subs(spark, rows)).collect()]
     assert got == [("0-2 months", "Price", 5, D("100.00")), ("3-5 months", "Price", 5, D("100.00")),
-                   ("24+ months", "Budget cuts", 6, D("100.00"))]
+                   ("24+ months", "Budget cuts", 6, D("60.00")), ("24+ months", "Other", 4, D("40.00"))]
 
 
 def test_cac_payback_months(spark):
@@ -50,7 +50,7 @@ def test_cac_payback_months(spark):
                                 {"month": "2024-04", "customer_acquisition_cost": "1"}])
     got = [tuple(r) for r in retention.cac_payback_months(subs, monthly).collect()]
     assert got == [("2024-01", 3, D("200.00"), D("400.00"), D("2.00")),
-                   ("2024-02", 1, D("50.00"), D("-5.00"), None)]
+                   ("2024-02", 1, D("50.00"), D("-5.00"), None), ("2024-03", 1, D("50.00"), None, None)]
 
 
 def _paying(n, **kw):
