@@ -114,8 +114,8 @@ def _contested_texts(window: int):
             for i, spots in enumerate(b.column("spots").to_pylist()):
                 for s in spots or ():
                     at = int(words.first[i]) + s["start"]
-                    first = np.arange(at, at + s["n"])
-                    share = span_hashes(hashes, first, first + window) % np.uint64(s["shares"])
+                    first = np.arange(s["n"])
+                    share = span_hashes(hashes[at:at + s["n"] + window - 1], first, first + window) % np.uint64(s["shares"])
                     text = b" ".join(data[words.starts[w]:words.ends[w]] for w in range(at, at + s["n"] + window - 1))
                     for k in np.unique(share):
                         out.append((s["anchor"], int(k), b["doc_id"][i].as_py(), b["version"][i].as_py(), s["start"], text,
