@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -298,9 +298,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, docs.schema)
 
 
+def _is_kind(kind: str) -> Callable[[F.Column], F.Column]:
+    return lambda span: span.kind == kind
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of personal data by kind in every document, and where it stands."""
     found = find_personal_data(spark.read.parquet(table_path(data_dir, "documents")))
     joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.filter("base", _is_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

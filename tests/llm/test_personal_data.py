@@ -1,11 +1,12 @@
 """Pattern spans against the plain patterns, and disguised forms that only the random field finds.  All personal data here is made up."""
 
+import os
 import random
 import re
 
 import pytest
 
-from churnlens.llm.personal_data import KINDS, added_spans, find_personal_data, luhn, mask_personal_data, pattern_spans, trained_field
+from churnlens.llm.personal_data import KINDS, added_spans, find_personal_data, luhn, mask_personal_data, pattern_spans, personal_data, trained_field
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -52,3 +53,11 @@ def test_documents(spark):
     assert got[2].base == got[2].spans == got[None].spans == got[3].spans == []
     assert {r.text for r in mask_personal_data(docs).where("doc_id < 3").collect()} == {"é [email] [phone] and [phone]", None}
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_by_kind(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
+    for r in personal_data(spark, folder).collect():
+        found = [k for *_, k in plain_spans(texts[r.doc_id] or "")]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [found.count(k) for k in range(4)]
