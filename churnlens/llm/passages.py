@@ -11,10 +11,14 @@ sends about n / 7 short rows.  Rows of one anchor meet in a sorted stream:
 * stretches that share an anchor but differ (an edited copy, the edge of a
   common paragraph) are contested.  Their texts are read again, dealt out by
   anchor, and each task compiles Aho-Corasick automata of the windows in its
-  share and runs the stretches through them to find every occurrence.
-
-A common anchor is dealt to several tasks by the hash of its windows, so no
-task's share grows with the corpus.
+  shares and runs the stretches through them to find every occurrence.
+
+The contested stretches of a common anchor are dealt out in shares of bounded
+size.  Each share sends on a digest of every distinct window with its first
+place, and where shares have a window in common, only the earliest place stays
+a first one.  So a passage that very many documents hold between different
+words needs no more memory than a rare one.  Only the short rows of the sorted
+stream meet in one task for each anchor, however common it is.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import stored, with_spots
@@ -35,7 +39,7 @@ from churnlens.sources.tables import table_path
 
 WINDOW = 20
 ANCHOR_WORDS = 8
-#: Contested stretches of one anchor that one automaton may hold; beyond it the anchor is split by window.
+#: Contested stretches of one anchor that are searched together; beyond it they are dealt out in several shares.
 SHARE = 4000
 
 STRETCH = "anchor long, stretch long, doc_id long, version int, start int, n int"
@@ -105,69 +109,72 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contested_texts(window: int):
-    """Cut the words of contested stretches out of their documents, one row for each share that gets them."""
+    """Cut the words of contested stretches out of their documents."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
             words = split_words(b.column("text"))
-            hashes, data = words.hashes(), words.data.tobytes()
+            data = words.data.tobytes()
             out = []
             for i, spots in enumerate(b.column("spots").to_pylist()):
                 for s in spots or ():
                     at = int(words.first[i]) + s["start"]
-                    first = np.arange(s["n"])
-                    share = span_hashes(hashes[at:at + s["n"] + window - 1], first, first + window) % np.uint64(s["shares"])
                     text = b" ".join(data[words.starts[w]:words.ends[w]] for w in range(at, at + s["n"] + window - 1))
-                    for k in np.unique(share):
-                        out.append((s["anchor"], int(k), b["doc_id"][i].as_py(), b["version"][i].as_py(), s["start"], text,
-                                    sum(1 << int(j) for j in np.flatnonzero(share == k))))
+                    out.append((s["anchor"], s["share"], b["doc_id"][i].as_py(), b["version"][i].as_py(), s["start"], text, s["shares"] > 1))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()), strict=True)],
-                    ["anchor", "share", "doc_id", "version", "start", "words", "offsets"])
+                    pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()), strict=True)],
+                    ["anchor", "share", "doc_id", "version", "start", "words", "divided"])
     return rows
 
 
 def _locate(rows: list[tuple], window: int) -> list[tuple]:
-    """Windows of the rows, given in document order, that an earlier row or place also has."""
+    """Windows of the rows, given in document order, that an earlier row or place also has.
+
+    Where other shares may have the same windows, the first place of each is
+    returned too, with a digest of the window.
+    """
     letters: dict[bytes, str] = {}
     automaton = ahocorasick.Automaton()
-    texts = []
-    for row, (_, _, start, words, offsets) in enumerate(rows):
+    texts, found = [], []
+    for row, (doc_id, version, start, words, divided) in enumerate(rows):
         # Each distinct word becomes one character, so that a window is a string of `window` characters.
-        text = "".join(letters.setdefault(w, chr(len(letters) + 1)) for w in words.split(b" "))
+        words = words.split(b" ")
+        text = "".join(letters.setdefault(w, chr(len(letters) + 1)) for w in words)
         texts.append(text)
         for i in range(len(text) - window + 1):
-            if offsets >> i & 1 and text[i:i + window] not in automaton:
+            if text[i:i + window] not in automaton:
                 automaton.add_word(text[i:i + window], (row, i))
+                if divided:
+                    found.append((doc_id, version, start + i, hashlib.blake2b(b" ".join(words[i:i + window]), digest_size=16).digest()))
     automaton.make_automaton()
-    found = []
-    for row, (doc_id, version, start, _, offsets) in enumerate(rows):
+    for row, (doc_id, version, start, *_) in enumerate(rows):
         for end, first in automaton.iter(texts[row]):
             i = end - window + 1
-            if offsets >> i & 1 and first != (row, i):
-                found.append((doc_id, version, start + i, 1))
+            if first != (row, i):
+                found.append((doc_id, version, start + i, None))
     return found
 
 
 def _later_windows(window: int):
-    """Group sorted stretches into shares of bounded size, never cutting a (anchor, share) group, and search each."""
+    """Search sorted stretches share by share, small shares of different anchors together."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(held: list[tuple]) -> pa.RecordBatch:
-            found = _locate(held, window) or [(None,) * 4]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), (
-                pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)], ["doc_id", "version", "start", "n"])
+        def result(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+            if found := _locate(held, window):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), (
+                    pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)], ["doc_id", "version", "start", "window"])
 
         held: list[tuple] = []
-        last = None
+        last = None, None
         for b in batches:
             for anchor, share, *row in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                if len(held) >= SHARE and (anchor, share) != last:
-                    yield result(held)
+                # Two shares of one anchor together would not be in document order.
+                if held and (anchor, share) != last and (len(held) >= SHARE or anchor == last[0]):
+                    yield from result(held)
                     held = []
                 last = anchor, share
                 held.append(tuple(row))
         if held:
-            yield result(held)
+            yield from result(held)
     return rows
 
 
@@ -216,12 +223,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
     contested = marked.where("not repeated")
     shares = contested.groupBy("anchor").agg(F.ceil(F.count("*") / F.lit(SHARE)).cast("int").alias("shares"))
-    spots = contested.join(shares, "anchor").groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("anchor", "start", "n", "shares")).alias("spots"))
-    later = (with_spots(docs, spots)
-             .mapInArrow(_contested_texts(window), "anchor long, share int, doc_id long, version int, start int, words binary, offsets long")
-             .repartition("anchor", "share").sortWithinPartitions("anchor", "share", *place)
-             .mapInArrow(_later_windows(window), "doc_id long, version int, start int, n int").where("start is not null"))
+    spots = contested.join(shares, "anchor").withColumn("share", F.pmod(F.hash("version", "start"), "shares")).groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("anchor", "share", "shares", "start", "n")).alias("spots"))
+    found = stored(with_spots(docs, spots)
+                   .mapInArrow(_contested_texts(window), "anchor long, share int, doc_id long, version int, start int, words binary, divided boolean")
+                   .repartition("anchor", "share").sortWithinPartitions("anchor", "share", *place)
+                   .mapInArrow(_later_windows(window), "doc_id long, version int, start int, window binary"))
+    elsewhere = (found.where("window is not null").withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy(*place)))
+                 .where("rank > 1"))
+    later = found.where("window is null").select(*place).unionByName(elsewhere.select(*place)).withColumn("n", F.lit(1))
 
     spots = (marked.where("repeated").select(*place, "n").unionByName(later).groupBy("doc_id", "version")
              .agg(F.collect_list(F.col("start").cast("long") * 64 + F.col("n")).alias("spots")))

@@ -54,5 +54,20 @@ def test_a_common_anchor_is_split(spark, monkeypatch):
     assert [tuple(r) for r in got] == brute(rows, 20)
 
 
+def test_a_common_window_is_split(spark, monkeypatch):
+    phrase = " ".join(f"p{i}" for i in range(20))
+    rows = [(i, " ".join([*(f"a{i}_{j}" for j in range(12)), phrase, *(f"z{i}_{j}" for j in range(12))])) for i in range(400)]
+    locate = passages._locate
+
+    def bounded(found, window):
+        assert len(found) <= 60, "stretches of one anchor are searched all together"
+        return locate(found, window)
+
+    monkeypatch.setattr(passages, "SHARE", 20)
+    monkeypatch.setattr(passages, "_locate", bounded)
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == brute(rows, 20)
+
+
 def test_empty_table(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
