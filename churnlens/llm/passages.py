@@ -78,6 +78,21 @@ def _anchor_rows(window: int):
     return rows
 
 
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows of integers without those equal to the row before: a stretch of an exactly repeated document counts once."""
+    last = None
+    for b in batches:
+        if not b.num_rows:
+            continue
+        rows = pa.concat_batches([last, b]) if last else b
+        new = np.zeros(rows.num_rows - 1, bool)
+        for c in rows.columns:
+            value, null = c.fill_null(0).to_numpy(), c.is_null().to_numpy(zero_copy_only=False)
+            new |= (value[1:] != value[:-1]) | (null[1:] != null[:-1])
+        yield b.filter(pa.array(new if last else np.r_[True, new]))
+        last = b.slice(b.num_rows - 1)
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by anchor, stretch and place: later copies of a stretch, and the first copy of each contested one.
 
@@ -85,7 +100,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried on, so a very common anchor passes through in constant memory.
     """
     last, held = None, None
-    for b in batches:
+    for b in _distinct(batches):
         if not b.num_rows:
             continue
         anchor, stretch = (b.column(c).to_numpy() for c in ("anchor", "stretch"))
@@ -172,7 +187,8 @@ def _later_windows(window: int):
                     yield from result(held)
                     held = []
                 last = anchor, share
-                held.append(tuple(row))
+                if not held or held[-1] != tuple(row):  # else the document is an exactly repeated row
+                    held.append(tuple(row))
         if held:
             yield from result(held)
     return rows

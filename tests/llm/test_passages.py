@@ -69,5 +69,13 @@ def test_a_common_window_is_split(spark, monkeypatch):
     assert [tuple(r) for r in got] == brute(rows, 20)
 
 
+def test_exactly_repeated_rows_are_one_document(spark):
+    rows = made_rows()
+    rows += [(None, "n" + " n".join(map(str, range(40))))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once, thrice = (sorted(map(str, passages.remove_repeated_passages(d).collect())) for d in (docs, docs.union(docs).union(docs).repartition(5)))
+    assert thrice == [r for r in once for _ in range(3)]
+
+
 def test_empty_table(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
