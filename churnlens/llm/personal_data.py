@@ -35,7 +35,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]+|[\[({]at[\])}]")
-_TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
+# A written-out sign such as (at), [.] or " dot " is one token, so that long disguised addresses stay within the bound.
+_TOKEN = re.compile(r"[\[({](?:at|dot|\.)[\])}]|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])|[0-9]+|[^\W\d_]+|\s+|.", re.S)
 _AT = re.compile(r"@|[\[({]at[\])}]")
 _LETTER = re.compile(r"[^\W\d_]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")

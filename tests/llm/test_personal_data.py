@@ -33,6 +33,8 @@ def test_patterns_on_random_texts():
 
 @pytest.mark.parametrize(("text", "want"), [
     ("write to jane.roe (at) mail.example.com today", "jane.roe (at) mail.example.com:email"),
+    ("write to jane.roe (at) mail(dot)example(dot)com today", "jane.roe (at) mail(dot)example(dot)com:email"),
+    ("write to jane.roe [at] mail dot cs dot example dot com today", "jane.roe [at] mail dot cs dot example dot com:email"),
     ("host 10[.]20[.]30[.]40 was down", "10[.]20[.]30[.]40:ip"),
     ("paid by 4111.1111.1111.1111 on Monday", "4111.1111.1111.1111:card"),
     ("call (212) 555-0100 now", "(212) 555-0100:phone"),
