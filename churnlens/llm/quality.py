@@ -125,19 +125,22 @@ class ByteNetwork:
         return self
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, otherwise: float | None = None) -> DataFrame:
     """`docs` with `score`: the probability, from 0 to 1, that a text is good.
 
     `labels` (doc_id, label 0 or 1) tells which documents of `docs` to learn
     from; the network is fitted on at most MOST_EXAMPLES of each label.  Null
     and empty texts are scored like any other, as a text of no bytes.  Without
-    examples of both labels every score is the share of good ones, or 0.5.
+    examples of both labels every score is `otherwise`, by default the share of
+    good ones, or 0.5.
     Repeated rows get the same score; other columns pass through, except one
     named `score`, which is replaced.
     """
     texts, known = labelled_texts(docs, labels, MOST_EXAMPLES, MOST_CHARS)
     if len(np.unique(known)) < 2:
-        return docs.withColumn("score", F.lit(float(known.mean()) if len(known) else 0.5))
+        if otherwise is None:
+            otherwise = float(known.mean()) if len(known) else 0.5
+        return docs.withColumn("score", F.lit(otherwise))
     return with_score(docs, ByteNetwork().fit(texts, known).score)
 
 

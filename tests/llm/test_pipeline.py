@@ -5,7 +5,7 @@ import os
 import pytest
 
 from churnlens.llm import cuckoo, near_copies
-from corpus_pipeline import STAGES, one_of_each_text, run
+from corpus_pipeline import STAGES, good_quality, one_of_each_text, run
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,13 @@ def test_stages(spark, small_dir, tmp_path):
     assert run(spark, small_dir).select("doc_id").distinct().count() == counts[-1]
 
 
+@pytest.mark.parametrize("kept", ["false", "quality = 0"])
+def test_without_examples_of_both_labels_all_documents_stay(spark, small_dir, tmp_path, kept):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "labels.parquet")).where(kept).write.parquet(str(tmp_path / "labels.parquet"))
+    assert good_quality(spark, docs, str(tmp_path)).count() == docs.count() > 0
+
+
 def test_one_of_repeated_rows(spark, small_dir):
     docs = spark.createDataFrame([(1, "a b", "x"), (2, "a  b", "y"), (3, "c", None)], "doc_id long, text string, kept string")
     assert sorted(tuple(r) for r in one_of_each_text(spark, docs, small_dir).collect()) == [(2, "a  b", "y"), (3, "c", None)]
