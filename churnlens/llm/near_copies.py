@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from churnlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
+#: Below this, similar sets may differ in nearly as many shingles as they have, and no sketch cell is sure to agree.
+LEAST_SIMILARITY = 60
 #: Bits of the sketch that candidates are compared by.
 SKETCH_BITS = 1024
 #: Ids of eight bytes that may be sent to every executor.
@@ -45,9 +48,10 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Any two sizes that the threshold allows lie in a common band.
     """
     low, rows = 1, []
+    spare = 6 if percent >= 70 else 15  # fifths; the lower the threshold, the more of its shingles must fill cells of their own
     while low < 2**40:
         high = max(low * 2, (100 + percent) // (2 * (100 - percent)) if low == 1 else low + 1)
-        rows.append((low, high, _difference(high, high, percent) * 6 // 5 + 2))
+        rows.append((low, high, _difference(high, high, percent) * spare // 5 + 2))
         low = max(low + 1, -(-(high + 1) * percent // 100))
     return tuple(np.array(x) for x in zip(*rows, strict=True))
 
@@ -80,9 +84,11 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     sizes = np.diff(first)
     texts, values = [], []
     upper = np.searchsorted(low, sizes, "right") - 1
-    for step in range(3):
+    for step in count():
         band = upper - step
         salt, left = 0, np.flatnonzero((band >= 0) & (sizes > 0) & (high[band] >= sizes))
+        if not len(left):
+            break
         # One cell more than a similar set can change.
         wanted = _difference(sizes, np.minimum(sizes * 100 // percent, high[band]), percent) + 1
         # A text that fills fewer cells sends them all and is sketched once more with another salt; two such texts meet there.
@@ -161,8 +167,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     never the smallest unless the whole group has none.  Repeated rows are
     documents of their own.  Other columns are ignored.
     """
-    if not 50 <= percent < 100:
-        raise ValueError("percent must be from 50 to 99")
+    if not LEAST_SIMILARITY <= percent < 100:
+        raise ValueError(f"percent must be from {LEAST_SIMILARITY} to 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
     sets = stored(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
     # Documents with the same set act as one from here on; `node` is one of their rows.

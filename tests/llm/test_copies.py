@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pytest
+
 from churnlens.llm.cuckoo import CuckooIndex, find_exact_copies
-from churnlens.llm.near_copies import find_near_copies
+from churnlens.llm.near_copies import _cells, find_near_copies
 
 
 def test_index_inserts_removes_and_grows():
@@ -73,5 +76,19 @@ def test_near_copies_match_all_pairs(spark):
         assert got == brute_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [60, 61, 66, 70, 75, 80, 85, 99])
+def test_sets_at_the_threshold_share_a_cell(percent):
+    shingles = np.random.default_rng(3).integers(0, 2**63, 1400, dtype=np.uint64)
+    for large in [*range(1, 80), *range(80, 1400, 37)]:
+        small = -(-large * percent // 100)
+        text, cell = _cells(np.r_[shingles[:small], shingles[:large]], np.array([0, small, small + large]), percent)
+        assert set(cell[text == 0]) & set(cell[text == 1]), (small, large)
+
+
+def test_too_low_a_threshold_is_refused(spark):
+    with pytest.raises(ValueError, match="from 60"):
+        find_near_copies(spark.createDataFrame([(1, "a")], "doc_id long, text string"), percent=50)
+
+
 def test_no_documents(spark):
     assert find_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
