@@ -81,8 +81,9 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUE[self.data], self.starts, self.ends)
+    def hashes(self, more_starts: tuple | np.ndarray = (), more_ends: tuple | np.ndarray = ()) -> np.ndarray:
+        """Hashes of all words, then those of the further spans of bytes given."""
+        return span_hashes(_BYTE_VALUE[self.data], np.r_[self.starts, more_starts].astype(np.int64), np.r_[self.ends, more_ends].astype(np.int64))
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
