@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored
+from churnlens.llm.storage import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = edges.join(least, "u")
-        edges = stored(edges.select("u", F.col("m").alias("v")).union(edges.select(F.col("v").alias("u"), F.col("m").alias("v")))
+        edges = written(edges.select("u", F.col("m").alias("v")).union(edges.select(F.col("v").alias("u"), F.col("m").alias("v")))
                        .where("u <> v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first()
         if now == before:

@@ -4,15 +4,18 @@ Each set is folded into a parity sketch: its shingles are dealt to cells by
 hash, and a cell keeps the XOR of their hashes.  A shingle that only one of two
 sets has changes one cell, so the number of cells in which two sketches differ
 never exceeds the sets' symmetric difference.  That difference is bounded by
-the threshold and the sizes.  If each set sends one more of its first filled
-cells than the bound (per band of sizes), two similar sets agree in at least one
-of them.  An equi-join on cells therefore misses no pair.
+the threshold and the sizes.  If each set sends one more of its filled cells
+than the bound (per band of sizes), the first in an order that holds for all
+sets, two similar sets agree in at least one of them.  An equi-join on cells
+therefore misses no pair.  Cells with rare shingles come first in that order, so
+documents that share only a common passage hardly ever meet.
 A second sketch keeps only the parity of each of its 1024 cells.  Its Hamming
 distance rules out most wrong candidates, and the real sets decide on the rest.
 
-Large groups need no list of all pairs.  First each document is compared with
-one hub per cell, which joins most of a group.  Only documents of a cell that
-are still apart after that are compared with one another.
+Large groups need no list of all pairs.  Each document is compared with one hub
+per cell, which joins most of a group.  If many documents of a cell are still
+apart, they are dealt anew, by the shingles in which they differ from the hub:
+similar ones share most of those.
 """
 
 from __future__ import annotations
@@ -27,14 +30,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.graph import components
-from churnlens.llm.storage import stored
-from churnlens.llm.words import mix, slices, span_hashes, split_words
+from churnlens.llm.storage import written
+from churnlens.llm.words import bucket, commonness, mix, slices, span_hashes, split_words
 from churnlens.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Below this, similar sets may differ in nearly as many shingles as they have, and no sketch cell is sure to agree.
 LEAST_SIMILARITY = 60
+#: Sketch cells for each shingle that only one of two similar sets may have.
+CELLS = 3
+#: Up to so many sets that share a cell are compared pair by pair; larger crowds are dealt anew, this many times.
+CROWD = 50
+TIMES_DEALT = 4
 #: Bits of the sketch that candidates are compared by.
 SKETCH_BITS = 1024
 #: Ids of eight bytes that may be sent to every executor.
@@ -48,10 +56,9 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Any two sizes that the threshold allows lie in a common band.
     """
     low, rows = 1, []
-    spare = 6 if percent >= 70 else 15  # fifths; the lower the threshold, the more of its shingles must fill cells of their own
     while low < 2**40:
         high = max(low * 2, (100 + percent) // (2 * (100 - percent)) if low == 1 else low + 1)
-        rows.append((low, high, _difference(high, high, percent) * spare // 5 + 2))
+        rows.append((low, high, _difference(high, high, percent) * CELLS + 2))
         low = max(low + 1, -(-(high + 1) * percent // 100))
     return tuple(np.array(x) for x in zip(*rows, strict=True))
 
@@ -61,8 +68,8 @@ def _difference(a, b, percent: int):
     return (100 - percent) * (a + b) // (100 + percent)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts, and the place where each text's begin.
+def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, and the number of the text that each is from.
 
     A text of fewer than `size` words has its whole word sequence as one shingle.
     """
@@ -71,15 +78,23 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     number = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     text = np.repeat(np.arange(len(count)), number)
     start = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number) + words.first[text]
-    shingles = span_hashes(hashes, start, start + np.minimum(size, count[text]))
+    return span_hashes(hashes, start, start + np.minimum(size, count[text])), text
+
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes of all texts, and the place where each text's begin."""
+    shingles, text = shingles_of(texts, size)
     order = np.lexsort((shingles, text))
     text, shingles = text[order], shingles[order]
     new = np.r_[True, (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1])][:len(text)]
-    return shingles[new], np.searchsorted(text[new], np.arange(len(count) + 1))
+    return shingles[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first filled sketch cells of each text in each of its size bands: text number and cell value."""
+def _cells(shingles: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest filled sketch cells of each text in each of its size bands: text number and cell value.
+
+    `common` has a level for each bucket of shingle hashes; a cell is as rare as its rarest shingle.
+    """
     low, high, cells = _bands(percent)
     sizes = np.diff(first)
     texts, values = [], []
@@ -105,18 +120,22 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
             parity = np.bitwise_xor.reduceat(mix(token, 2 * salt + 2)[order], cut)
             of, cell = (place[cut] >> np.uint64(32)).astype(np.int64), place[cut] & np.uint64(2**32 - 1)
             name = mix(cell + (band[left][of].astype(np.uint64) << np.uint64(40)) + np.uint64(salt << 56))
+            value = mix(parity + name)
+            rank = np.minimum.reduceat(common[bucket(token)][order], cut).astype(np.uint64) << np.uint64(56) | value >> np.uint64(8)
+            by = np.lexsort((rank, of))
+            of, value = of[by], value[by]
             filled = np.bincount(of, minlength=len(left))
             early = np.arange(len(of)) - (np.cumsum(filled) - filled)[of] < wanted[left][of]
             texts.append(left[of][early])
-            values.append(mix(parity + name)[early])
+            values.append(value[early])
             left, salt = left[filled < wanted[left]], salt + 1
     return (np.concatenate(texts), np.concatenate(values)) if texts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def _cell_rows(size: int, percent: int):
+def _cell_rows(size: int, percent: int, common: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
-            text, value = _cells(*shingle_sets(b.column("text"), size), percent)
+            text, value = _cells(*shingle_sets(b.column("text"), size), percent, common)
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), b.column("row").take(pa.array(text))], ["cell", "row"])
     return rows
 
@@ -142,18 +161,23 @@ def _set_rows(size: int, whole: bool):
     return rows
 
 
-def _with_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by cell and row: each further row of a cell with the cell's first."""
-    last = hub = None
+def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by cell and row: the distinct rows of cells that several rows have."""
+    held, shared = None, False
     for b in batches:
+        if held is not None:
+            b = pa.Table.from_batches([held, b]).combine_chunks().to_batches()[0]
         if not b.num_rows:
             continue
         cell, row = b.column("cell").to_numpy(), b.column("row").to_numpy()
-        new = np.r_[cell[0] != last, cell[1:] != cell[:-1]]
-        hubs = np.r_[-1 if hub is None else hub, row[new]][np.cumsum(new)]
-        last, hub = cell[-1], hubs[-1]
-        more = ~new & (hubs != row)
-        yield pa.RecordBatch.from_arrays([pa.array(cell[more]), pa.array(row[more]), pa.array(hubs[more])], ["cell", "row", "hub"])
+        new = np.r_[True, (cell[1:] != cell[:-1]) | (row[1:] != row[:-1])]
+        b, cell = b.filter(pa.array(new)), cell[new]
+        same = cell[1:] == cell[:-1]
+        some = np.r_[shared, same] | np.r_[same, False]
+        held, shared = b.slice(len(cell) - 1), bool(some[-1])
+        yield b.slice(0, len(cell) - 1).filter(pa.array(some[:-1]))
+    if held is not None and shared:
+        yield held
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -170,37 +194,16 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     if not LEAST_SIMILARITY <= percent < 100:
         raise ValueError(f"percent must be from {LEAST_SIMILARITY} to 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    sets = stored(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
+    sets = written(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
     # Documents with the same set act as one from here on; `node` is one of their rows.
-    same = stored(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"), F.any_value("sketch").alias("sketch")))
-    nodes = stored(sets.join(same, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "node"))
+    same = written(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"), F.any_value("sketch").alias("sketch")))
+    nodes = written(sets.join(same, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "node"))
     node_of = nodes.where("node is not null").select("row", "node", "n_shingles").distinct()
 
-    shared = stored(docs.mapInArrow(_cell_rows(shingle_words, percent), "cell long, row long")
-                    .repartition("cell").sortWithinPartitions("cell", "row").mapInArrow(_with_hub, "cell long, row long, hub long"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        return stored(_similar(_near_sketches(pairs, same, percent), docs, shingle_words, percent))
-
-    met = stored(shared.select("row", "hub").distinct())
-    hubs = _node_pairs(met, node_of, percent)
-    found = links(hubs)
-    groups = components(found)
-
-    # What is still apart within a cell: every pair of its documents from different groups.
-    node_of = stored(node_of.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    apart = (met.join(node_of.select("row", "root"), "row").join(node_of.select(F.col("row").alias("hub"), F.col("root").alias("hub_root")), "hub")
-             .where("root <> hub_root").select("row", "hub"))
-    cells = shared.join(apart, ["row", "hub"], "left_semi").select("cell").distinct()
-    member = shared.join(cells, "cell", "left_semi")
-    crowded = member.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")  # with the hub, three documents or more
-    member = member.join(crowded, "cell", "left_semi")
-    member = stored(member.select("cell", "row").union(member.select("cell", "hub").distinct())
-                    .join(node_of, "row").select("cell", "node", "n_shingles", "root").distinct())
-    other = member.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "root")))
-    pairs = (member.join(other, "cell").where("node < node_b and root <> root_b").where(_sizes_fit("n_shingles", "n_shingles_b", percent))
-             .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"))
-    groups = components(found.union(links(pairs)))
+    common = commonness(docs, lambda texts: shingles_of(texts, shingle_words)[0])
+    cells = (docs.mapInArrow(_cell_rows(shingle_words, percent, common), "cell long, row long").repartition("cell").sortWithinPartitions("cell", "row")
+             .mapInArrow(_shared_cells, "cell long, row long").join(node_of, "row").select("cell", "node", "n_shingles").distinct())
+    groups = _link(written(cells), same, docs, shingle_words, percent, common)
 
     grouped = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -211,27 +214,89 @@ def _sizes_fit(a: str, b: str, percent: int) -> str:
     return f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
 
 
-def _node_pairs(pairs: DataFrame, node_of: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of different sets whose sizes allow a link."""
-    hub = node_of.select(F.col("row").alias("hub"), F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
-    return stored(pairs.join(node_of, "row").join(hub, "hub").where("node <> b").where(_sizes_fit("n_shingles", "n_b", percent))
-                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+def _link(cells: DataFrame, same: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Groups of the sets that are linked, from the cells that sets share: node and root."""
+    crowds = cells.groupBy("cell").agg(F.count("*").alias("sets")).where("sets > 1")
+    # A set's changes are its own, so what many others were made from shares most cells with others.
+    cells = cells.join(written(cells.join(crowds, "cell").groupBy("node").agg(F.sum("sets").alias("shares"))), "node")
+    links = lambda pairs: written(_similar(_near_sketches(pairs, same, percent), docs, size, percent))
+    fits = _sizes_fit("n_shingles", "n_other", percent)
+    found = few = None
+    for times in count():
+        hubs = cells.groupBy("cell").agg(F.max(F.struct("shares", "node", "n_shingles")).alias("hub"))
+        met = written(cells.join(hubs, "cell").select("cell", "node", "n_shingles", "shares", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_other")))
+        new = links(written(_pairs(met.where("node <> hub").where(fits), "node", "hub")))
+        found = new if found is None else found.union(new)
+        groups = components(found)
+
+        rooted = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = rooted.groupBy("cell").agg(F.count("*").alias("sets"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b and sets > 2").select("cell", "sets")
+        rooted = written(rooted.join(apart, "cell"))
+        large = (F.col("sets") > CROWD) & F.lit(times < TIMES_DEALT)
+        small = rooted.where(~large)
+        other = small.select("cell", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
+        pairs = _pairs(small.drop("n_other").join(other, "cell").where("node < other and root <> other_root and node <> hub and other <> hub").where(fits), "node", "other")
+        few = written(pairs if few is None else few.union(pairs))
+        crowd = rooted.where(large & (F.col("node") != F.col("hub"))).select("node", "hub", "n_shingles", "shares").distinct()
+        if crowd.isEmpty():
+            return components(found.union(links(few.distinct())))
+        cells = written(_differences(crowd, docs, size, percent, common))
+
+
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _differences(crowd: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """New cells for sets of large crowds: shingles that only one of the set and its hub has, the rarest first.
+
+    Let x and y be similar, but x not similar to the hub.  Of x's differences from
+    the hub, y lacks no more than similar sets may differ in.  Of y's, x has more
+    than percent / (100 + percent).  So the two meet in one of the first shingles
+    that these shares leave.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            cells, lengths = [np.zeros(0, np.uint64)], []
+            for n, hub, own, other in zip(*(b.column(c).to_pylist() for c in ("n_shingles", "hub")), b.column("own_set"), b.column("hub_set"), strict=True):
+                own, other = (x.values.to_numpy().view(np.uint64) for x in (own, other))
+                added, missing = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
+                both = np.r_[added, missing]
+                order = np.lexsort((both, common[bucket(both)], np.arange(len(both)) >= len(added)))
+                like_hub = (n - len(added)) * 100 >= (len(other) + len(added)) * percent
+                most = len(both) - len(both) * percent // (100 + percent) if like_hub else _difference(n, n * 100 // percent, percent) + 1
+                first = both[order[:most]]
+                cells.append(mix(first ^ mix(np.array([hub]).view(np.uint64), 8)))
+                lengths.append(len(first))
+            of = pa.array(np.repeat(np.arange(b.num_rows), lengths))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells).view(np.int64)), *(b.column(c).take(of) for c in ("node", "n_shingles", "shares"))],
+                                             ["cell", "node", "n_shingles", "shares"])
+
+    sets = written(_chosen_sets(crowd.select(F.col("node").alias("row")).union(crowd.select("hub")), docs, size))
+    return (crowd.join(sets.select(F.col("row").alias("node"), F.col("shingles").alias("own_set")), "node")
+            .join(sets.select(F.col("row").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+            .mapInArrow(rows, "cell long, node long, n_shingles long, shares long").distinct())
 
 
 def _near_sketches(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose sketches differ in no more bits than similar sets may differ in shingles."""
     of = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"{x}_sketch"), F.col("n_shingles").alias(f"{x}_size"))
     bits = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return stored(pairs.join(of("a"), "a").join(of("b"), "b")
+    return written(pairs.join(of("a"), "a").join(of("b"), "b")
                   .where(bits * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs whose shingle sets reach the threshold."""
-    wanted = stored(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct())
+def _chosen_sets(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of some rows."""
+    wanted = written(rows.distinct())
     if wanted.count() <= BROADCAST_ROWS:  # else both sides are shuffled, texts included
         wanted = F.broadcast(wanted)
-    sets = docs.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(_set_rows(size, True), "row long, shingles array<long>")
+    return docs.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(_set_rows(size, True), "row long, shingles array<long>")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs whose shingle sets reach the threshold."""
+    sets = _chosen_sets(pairs.select(F.col("a").alias("row")).union(pairs.select("b")), docs, size)
     overlap = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("a_set")), "a")
             .join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("b_set")), "b")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and go on from there.
+
+    Later steps read it instead of computing it again, losing an executor does
+    not undo it, and Spark plans with its true size however many steps led to it.
+    """
+    path = os.path.join(shared_dir(df.sparkSession), "steps", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_spots(docs: DataFrame, spots: DataFrame) -> DataFrame:
     """`docs` with the column `spots` that belongs to each doc_id and version, null where there is none."""
     spots = spots.select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "spots")

@@ -7,11 +7,13 @@ without decoding them.  Equal words have equal 64-bit hashes on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE_VALUE = np.random.default_rng(20_11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -19,6 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 #: Texts are worked on in slices of about this many bytes, since each byte needs some tens of bytes of arrays.
 SLICE_BYTES = 2 << 20
+#: Hashes are counted in this many buckets.  The table's size is fixed, whatever the corpus.
+BUCKET_BITS = 20
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -105,3 +109,26 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     finishes[edge] = inside[edge]
     starts = np.flatnonzero(begins)
     return Words(data, offsets, starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets))
+
+
+def commonness(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """The binary logarithm of how often hashes of each bucket (their highest bits) occur in all texts, and 0 for ordinary ones.
+
+    `hashes` gives those of some texts.  Each task reports buckets that hold much
+    more than their share, so this tells apart what is common in many places.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for b in slices(batches):
+            total += np.bincount(bucket(hashes(b.column("text"))), minlength=len(total))
+        some = np.flatnonzero(total > 8 + 4 * total.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+
+    found = docs.select("text").mapInArrow(rows, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    level = np.zeros(1 << BUCKET_BITS, np.uint8)
+    level[found.column("bucket").to_numpy()] = np.log2(found.column("n").to_numpy())
+    return level
+
+
+def bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)

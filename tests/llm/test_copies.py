@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from churnlens.llm.cuckoo import CuckooIndex, find_exact_copies
+from churnlens.llm import near_copies
 from churnlens.llm.near_copies import _cells, find_near_copies
+from churnlens.llm.words import BUCKET_BITS
 
 
 def test_index_inserts_removes_and_grows():
@@ -76,15 +78,49 @@ def test_near_copies_match_all_pairs(spark):
         assert got == brute_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize(("seed", "percent"), [(1, 85), (2, 70)])
+def test_crowded_groups_match_all_pairs(spark, monkeypatch, seed, percent):
+    """Edited copies of one template, many of them not similar to it, and texts that share a passage with it."""
+    monkeypatch.setattr(near_copies, "CROWD", 12)
+    monkeypatch.setattr(near_copies, "TIMES_DEALT", 2)
+    rng = random.Random(seed)
+    vocab = [f"w{i}" for i in range(400)]
+    template = rng.choices(vocab, k=120)
+    edited, texts = [template], []
+    for _ in range(110):
+        words = list(rng.choice(edited) if rng.random() < 0.4 else template)
+        for _ in range(rng.randrange(1, 9)):
+            words[rng.randrange(len(words))] = rng.choice(vocab)
+        edited.append(words)
+        texts.append(" ".join(words))
+    texts += [" ".join(template[:70] + rng.choices(vocab, k=rng.randrange(0, 30))) for _ in range(50)]
+    rows = list(enumerate(texts))
+    got = [tuple(r) for r in find_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4, percent).orderBy("doc_id").collect()]
+    assert got == brute_groups(rows, 4, percent)
+
+
 @pytest.mark.parametrize("percent", [60, 61, 66, 70, 75, 80, 85, 99])
 def test_sets_at_the_threshold_share_a_cell(percent):
     shingles = np.random.default_rng(3).integers(0, 2**63, 1400, dtype=np.uint64)
+    common = np.random.default_rng(4).integers(0, 9, 1 << BUCKET_BITS, dtype=np.uint8)
     for large in [*range(1, 80), *range(80, 1400, 37)]:
         small = -(-large * percent // 100)
-        text, cell = _cells(np.r_[shingles[:small], shingles[:large]], np.array([0, small, small + large]), percent)
+        text, cell = _cells(np.r_[shingles[:small], shingles[:large]], np.array([0, small, small + large]), percent, common)
         assert set(cell[text == 0]) & set(cell[text == 1]), (small, large)
 
 
+def test_a_crowd_of_dissimilar_texts_is_not_paired(spark, monkeypatch):
+    """Texts that share half of their words: what is stored on the way grows with their number, not its square."""
+    rng = random.Random(9)
+    shared = [f"s{i}" for i in range(60)]
+    rows = [(i, " ".join(shared + [f"w{rng.randrange(10**6)}" for _ in range(60)])) for i in range(400)]
+    made = []
+    monkeypatch.setattr(near_copies, "_pairs", lambda rows, a, b, pairs=near_copies._pairs: (made.append(pairs(rows, a, b)), made[-1])[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert find_near_copies(docs, 4, 85).where("doc_id <> component_id").count() == 0
+    assert sum(x.count() for x in made) < 40 * len(rows)
+
+
 def test_too_low_a_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="from 60"):
         find_near_copies(spark.createDataFrame([(1, "a")], "doc_id long, text string"), percent=50)
