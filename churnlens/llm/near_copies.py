@@ -180,7 +180,7 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield held
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
+def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY, number: str | None = None) -> DataFrame:
     """Groups of documents linked by shingle similarity, directly or through others.
 
     Shingles are `shingle_words` consecutive words, with A-Z lower-cased; a
@@ -189,11 +189,13 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     component_id, the smallest doc_id of the group.  Texts that are null or
     without words link with nothing, and are their own group.  A null doc_id is
     never the smallest unless the whole group has none.  Repeated rows are
-    documents of their own.  Other columns are ignored.
+    documents of their own.  Other columns are ignored, but `number` may name one
+    that numbers the rows.  It is then returned as row, with `kept`, which is true
+    for one row of each group: the one with the smallest doc_id, then number.
     """
     if not LEAST_SIMILARITY <= percent < 100:
         raise ValueError(f"percent must be from {LEAST_SIMILARITY} to 99")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(number) if number else F.xxhash64("doc_id", "text")).alias("row"), "text")
     sets = written(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
     # Documents with the same set act as one from here on; `node` is one of their rows.
     same = written(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"), F.any_value("sketch").alias("sketch")))
@@ -206,8 +208,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     groups = _link(written(cells), same, docs, shingle_words, percent, common)
 
     grouped = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    least = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
+    row = [F.col("row"), F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept")] if number else []
+    return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), *row)
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> str:

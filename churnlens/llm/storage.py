@@ -32,6 +32,14 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for each row, even for repeated ones, and the name of that column."""
+    name = "row_number"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def with_spots(docs: DataFrame, spots: DataFrame) -> DataFrame:
     """`docs` with the column `spots` that belongs to each doc_id and version, null where there is none."""
     spots = spots.select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "spots")

@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.llm import cuckoo, near_copies
-from corpus_pipeline import STAGES, good_quality, one_of_each_text, run
+from corpus_pipeline import STAGES, good_quality, one_of_each_text, one_of_near_copies, run
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,19 @@ def test_without_examples_of_both_labels_all_documents_stay(spark, small_dir, tm
     assert good_quality(spark, docs, str(tmp_path)).count() == docs.count() > 0
 
 
-def test_one_of_repeated_rows(spark, small_dir):
-    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a  b", "y"), (3, "c", None)], "doc_id long, text string, kept string")
-    assert sorted(tuple(r) for r in one_of_each_text(spark, docs, small_dir).collect()) == [(2, "a  b", "y"), (3, "c", None)]
+def test_each_row_is_judged_by_itself(spark, small_dir):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "a b", "x"), (2, "a  b", "y"), (2, "a  b", "y"), (2, text, "z"), (3, "c", None), (None, text + " end", "n"), (None, text + " end", "n"), (None, "d", "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").withColumn("row_number", F.lit(1)).withColumn("row", F.lit(2))
+    kept = lambda stage, of: sorted((tuple(r)[:3] for r in stage(spark, of, small_dir).collect()), key=str)
+    once = one_of_each_text(spark, docs, small_dir)
+    assert once.columns == docs.columns
+    assert kept(one_of_each_text, docs) == sorted([rows[1], rows[3], rows[4], rows[5], rows[7]], key=str)
+    assert kept(one_of_near_copies, once) == sorted([rows[1], rows[3], rows[4], rows[7]], key=str)
+    assert kept(one_of_near_copies, docs.where("doc_id is null")) == sorted([rows[5], rows[7]], key=str)
+
+
+def test_own_columns_keep_their_names(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).selectExpr("doc_id", "text", "1 as score", "2 as own_score")
+    got = good_quality(spark, docs, small_dir)
+    assert got.columns == docs.columns and {(r.score, r.own_score) for r in got.collect()} == {(1, 2)}
