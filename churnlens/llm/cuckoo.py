@@ -116,17 +116,18 @@ def digest_of(text: str) -> F.Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary"), 256)
 
 
-def find_exact_copies(docs: DataFrame, number: str | None = None) -> DataFrame:
+def find_exact_copies(docs: DataFrame, key: str | None = None) -> DataFrame:
     """For every row of `docs`, the row that stays for its text.
 
     Of rows whose texts are equal apart from white space, the longest stays,
     then the one with the smallest doc_id (a null doc_id last), then any one of
     exactly repeated rows.  Returns doc_id, keep_id, group_size, kept and
     text_sha256 (of the text without white space).  Null texts count as empty
-    and are copies of one another.  Other columns are ignored, but `number` may
-    name one that numbers the rows; it is then returned as row.
+    and are copies of one another.  Other columns are ignored, but `key` may
+    name one that tells documents apart; it is then returned as row, and exactly
+    repeated rows are one document.
     """
-    row = F.col(number) if number else F.monotonically_increasing_id()
+    row = F.col(key) if key else F.monotonically_increasing_id()
     rows = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.unhex(digest_of(F.col("text"))).alias("digest"),
         F.coalesce(F.length("text"), F.lit(0)).alias("length"), row.alias("row")))
@@ -135,13 +136,13 @@ def find_exact_copies(docs: DataFrame, number: str | None = None) -> DataFrame:
     partly = rows.groupBy("digest", (F.col("row") % SALTS).alias("salt")).agg(F.count("*").alias("copies"), best.alias("best"))
     groups = (partly.select("digest", "copies", "best.*").repartition("digest")
               .mapInArrow(_combine, "digest binary, copies long, keep_row long").withColumn("keep_row", -F.col("keep_row")))
-    keepers = groups.join(rows.select(F.col("row").alias("keep_row"), F.col("doc_id").alias("keep_id")), "keep_row")
+    keepers = groups.join(rows.select(F.col("row").alias("keep_row"), F.col("doc_id").alias("keep_id")).distinct(), "keep_row")
     return rows.join(keepers, "digest", "left").select(
         "doc_id",
         F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
         F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"), *(["row"] if number else []))
+        F.lower(F.hex("digest")).alias("text_sha256"), *(["row"] if key else []))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ A second sketch keeps only the parity of each of its 1024 cells.  Its Hamming
 distance rules out most wrong candidates, and the real sets decide on the rest.
 
 Large groups need no list of all pairs.  Each document is compared with one hub
-per cell, which joins most of a group.  If many documents of a cell are still
-apart, they are dealt anew, by the shingles in which they differ from the hub:
-similar ones share most of those.
+per cell, which joins most of a group.  Where many documents of a cell are still
+apart, blocks of them are compared by sketch, and only near pairs go on.
 """
 
 from __future__ import annotations
@@ -40,9 +39,9 @@ SIMILARITY = 80
 LEAST_SIMILARITY = 60
 #: Sketch cells for each shingle that only one of two similar sets may have.
 CELLS = 3
-#: Up to so many sets that share a cell are compared pair by pair; larger crowds are dealt anew, this many times.
+#: Up to so many sets that share a cell are joined pair by pair.  Larger crowds are compared in blocks of so many sets.
 CROWD = 50
-TIMES_DEALT = 4
+BLOCK = 4000
 #: Bits of the sketch that candidates are compared by.
 SKETCH_BITS = 1024
 #: Ids of eight bytes that may be sent to every executor.
@@ -180,7 +179,7 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield held
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY, number: str | None = None) -> DataFrame:
+def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY, key: str | None = None) -> DataFrame:
     """Groups of documents linked by shingle similarity, directly or through others.
 
     Shingles are `shingle_words` consecutive words, with A-Z lower-cased; a
@@ -189,13 +188,13 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     component_id, the smallest doc_id of the group.  Texts that are null or
     without words link with nothing, and are their own group.  A null doc_id is
     never the smallest unless the whole group has none.  Repeated rows are
-    documents of their own.  Other columns are ignored, but `number` may name one
-    that numbers the rows.  It is then returned as row, with `kept`, which is true
-    for one row of each group: the one with the smallest doc_id, then number.
+    documents of their own.  Other columns are ignored, but `key` may name one that
+    tells documents apart.  It is then returned as row, with `kept`, which is true
+    for one document of each group: the one with the smallest doc_id, then key.
     """
     if not LEAST_SIMILARITY <= percent < 100:
         raise ValueError(f"percent must be from {LEAST_SIMILARITY} to 99")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(number) if number else F.xxhash64("doc_id", "text")).alias("row"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(key) if key else F.xxhash64("doc_id", "text")).alias("row"), "text")
     sets = written(docs.mapInArrow(_set_rows(shingle_words, False), "doc_id long, row long, n_shingles long, set_a long, set_b long, sketch array<long>"))
     # Documents with the same set act as one from here on; `node` is one of their rows.
     same = written(sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"), F.any_value("sketch").alias("sketch")))
@@ -205,11 +204,11 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     common = commonness(docs, lambda texts: shingles_of(texts, shingle_words)[0])
     cells = (docs.mapInArrow(_cell_rows(shingle_words, percent, common), "cell long, row long").repartition("cell").sortWithinPartitions("cell", "row")
              .mapInArrow(_shared_cells, "cell long, row long").join(node_of, "row").select("cell", "node", "n_shingles").distinct())
-    groups = _link(written(cells), same, docs, shingle_words, percent, common)
+    groups = _link(written(cells), same, docs, shingle_words, percent)
 
     grouped = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
-    row = [F.col("row"), F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept")] if number else []
+    row = [F.col("row"), F.coalesce(F.col("row") == F.col("least.row"), F.lit(True)).alias("kept")] if key else []
     return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), *row)
 
 
@@ -217,68 +216,60 @@ def _sizes_fit(a: str, b: str, percent: int) -> str:
     return f"least({a}, {b}) * 100 >= greatest({a}, {b}) * {percent}"
 
 
-def _link(cells: DataFrame, same: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+def _link(cells: DataFrame, same: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Groups of the sets that are linked, from the cells that sets share: node and root."""
     crowds = cells.groupBy("cell").agg(F.count("*").alias("sets")).where("sets > 1")
     # A set's changes are its own, so what many others were made from shares most cells with others.
     cells = cells.join(written(cells.join(crowds, "cell").groupBy("node").agg(F.sum("sets").alias("shares"))), "node")
     links = lambda pairs: written(_similar(_near_sketches(pairs, same, percent), docs, size, percent))
     fits = _sizes_fit("n_shingles", "n_other", percent)
-    found = few = None
-    for times in count():
-        hubs = cells.groupBy("cell").agg(F.max(F.struct("shares", "node", "n_shingles")).alias("hub"))
-        met = written(cells.join(hubs, "cell").select("cell", "node", "n_shingles", "shares", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_other")))
-        new = links(written(_pairs(met.where("node <> hub").where(fits), "node", "hub")))
-        found = new if found is None else found.union(new)
-        groups = components(found)
-
-        rooted = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = rooted.groupBy("cell").agg(F.count("*").alias("sets"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b and sets > 2").select("cell", "sets")
-        rooted = written(rooted.join(apart, "cell"))
-        large = (F.col("sets") > CROWD) & F.lit(times < TIMES_DEALT)
-        small = rooted.where(~large)
-        other = small.select("cell", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
-        pairs = _pairs(small.drop("n_other").join(other, "cell").where("node < other and root <> other_root and node <> hub and other <> hub").where(fits), "node", "other")
-        few = written(pairs if few is None else few.union(pairs))
-        crowd = rooted.where(large & (F.col("node") != F.col("hub"))).select("node", "hub", "n_shingles", "shares").distinct()
-        if crowd.isEmpty():
-            return components(found.union(links(few.distinct())))
-        cells = written(_differences(crowd, docs, size, percent, common))
+    hubs = cells.groupBy("cell").agg(F.max(F.struct("shares", "node", "n_shingles")).alias("hub"))
+    met = written(cells.join(hubs, "cell").select("cell", "node", "n_shingles", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_other")))
+    found = links(written(_pairs(met.where("node <> hub").where(fits), "node", "hub")))
+
+    rooted = met.drop("n_other").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rooted.groupBy("cell").agg(F.count("*").alias("sets"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b and sets > 2").select("cell", "sets")
+    rooted = written(rooted.where("node <> hub").join(apart, "cell"))
+    small = rooted.where(F.col("sets") <= CROWD)
+    other = small.select("cell", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
+    pairs = _pairs(small.join(other, "cell").where("node < other and root <> other_root").where(fits), "node", "other")
+    crowds = _near_in_crowds(rooted.where(F.col("sets") > CROWD), same, percent)
+    return components(found.union(links(pairs.union(crowds).distinct())))
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _differences(crowd: DataFrame, docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """New cells for sets of large crowds: shingles that only one of the set and its hub has, the rarest first.
+def _near_in_crowds(members: DataFrame, same: DataFrame, percent: int) -> DataFrame:
+    """Pairs within large crowds whose sketches are near enough for a link.
 
-    Let x and y be similar, but x not similar to the hub.  Of x's differences from
-    the hub, y lacks no more than similar sets may differ in.  Of y's, x has more
-    than percent / (100 + percent).  So the two meet in one of the first shingles
-    that these shares leave.
+    A crowd is cut into blocks, and every two blocks are compared by one task, so
+    none holds more than two blocks and only near pairs leave it.
     """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            cells, lengths = [np.zeros(0, np.uint64)], []
-            for n, hub, own, other in zip(*(b.column(c).to_pylist() for c in ("n_shingles", "hub")), b.column("own_set"), b.column("hub_set"), strict=True):
-                own, other = (x.values.to_numpy().view(np.uint64) for x in (own, other))
-                added, missing = np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)
-                both = np.r_[added, missing]
-                order = np.lexsort((both, common[bucket(both)], np.arange(len(both)) >= len(added)))
-                like_hub = (n - len(added)) * 100 >= (len(other) + len(added)) * percent
-                most = len(both) - len(both) * percent // (100 + percent) if like_hub else _difference(n, n * 100 // percent, percent) + 1
-                first = both[order[:most]]
-                cells.append(mix(first ^ mix(np.array([hub]).view(np.uint64), 8)))
-                lengths.append(len(first))
-            of = pa.array(np.repeat(np.arange(b.num_rows), lengths))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells).view(np.int64)), *(b.column(c).take(of) for c in ("node", "n_shingles", "shares"))],
-                                             ["cell", "node", "n_shingles", "shares"])
-
-    sets = written(_chosen_sets(crowd.select(F.col("node").alias("row")).union(crowd.select("hub")), docs, size))
-    return (crowd.join(sets.select(F.col("row").alias("node"), F.col("shingles").alias("own_set")), "node")
-            .join(sets.select(F.col("row").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
-            .mapInArrow(rows, "cell long, node long, n_shingles long, shares long").distinct())
+    blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
+    own, other = F.pmod(F.hash("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = (members.withColumn("own", own).withColumn("other", other).join(same.select("node", "sketch"), "node")
+             .select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("task"), (F.col("own") < F.col("other")).alias("first"),
+                     (F.col("own") == F.col("other")).alias("alone"), "node", "n_shingles", "root", "sketch"))
+
+    def near(table: pa.Table) -> pa.Table:
+        node, size, root, first = (table.column(c).to_numpy() for c in ("node", "n_shingles", "root", "first"))
+        sketch = table.column("sketch").combine_chunks().values.to_numpy().view(np.uint64).reshape(len(node), -1)
+        left = np.arange(len(node)) if table.column("alone")[0].as_py() else np.flatnonzero(first)
+        right = left if table.column("alone")[0].as_py() else np.flatnonzero(~first)
+        found, step = [np.zeros((0, 2), np.int64)], max(1, 2_000_000 // (SKETCH_BITS // 64 * max(1, len(right))))
+        for i in range(0, len(left), step):
+            some = left[i:i + step]
+            bits = np.bitwise_count(sketch[some][:, None] ^ sketch[right][None]).sum(axis=2, dtype=np.int64)
+            total = size[some][:, None] + size[right][None]
+            a, b = np.nonzero((bits * (100 + percent) <= total * (100 - percent)) & (root[some][:, None] != root[right][None]))
+            pair = np.sort(np.c_[node[some[a]], node[right[b]]], axis=1)
+            found.append(np.unique(pair, axis=0))
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("task").applyInArrow(near, "a long, b long")
 
 
 def _near_sketches(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

@@ -32,12 +32,12 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` with a number for each row, even for repeated ones, and the name of that column."""
-    name = "row_number"
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a column that tells documents apart by doc_id and text, and that column's name."""
+    name = "row_key"
     while name.lower() in (c.lower() for c in docs.columns):
         name += "_"
-    return written(docs.withColumn(name, F.monotonically_increasing_id())), name
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
 
 
 def with_spots(docs: DataFrame, spots: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_near_copies_match_all_pairs(spark):
 def test_crowded_groups_match_all_pairs(spark, monkeypatch, seed, percent):
     """Edited copies of one template, many of them not similar to it, and texts that share a passage with it."""
     monkeypatch.setattr(near_copies, "CROWD", 12)
-    monkeypatch.setattr(near_copies, "TIMES_DEALT", 2)
+    monkeypatch.setattr(near_copies, "BLOCK", 30)
     rng = random.Random(seed)
     vocab = [f"w{i}" for i in range(400)]
     template = rng.choices(vocab, k=120)
