@@ -247,10 +247,13 @@ def _near_in_crowds(members: DataFrame, same: DataFrame, percent: int) -> DataFr
     A crowd is cut into blocks, and every two blocks are compared by one task, so
     none holds more than two blocks and only near pairs leave it.
     """
+    # The cells of one hub hold mostly the same sets, so they are one crowd.
+    members = members.select("hub", "node", "n_shingles", "root").distinct()
+    members = members.join(members.groupBy("hub").agg(F.count("*").alias("sets")), "hub")
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own, other = F.pmod(F.hash("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     dealt = (members.withColumn("own", own).withColumn("other", other).join(same.select("node", "sketch"), "node")
-             .select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("task"), (F.col("own") < F.col("other")).alias("first"),
+             .select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("task"), (F.col("own") < F.col("other")).alias("first"),
                      (F.col("own") == F.col("other")).alias("alone"), "node", "n_shingles", "root", "sketch"))
 
     def near(table: pa.Table) -> pa.Table:
