@@ -32,7 +32,8 @@ VALID_OPS = ("upsert", "delete")
 FEED_START = "2026-07-01 00:00:00"
 
 
-def _ts(value) -> Column:
+def at_utc(value) -> Column:
+    """A moment given in UTC as a timestamp."""
     if isinstance(value, _dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.to_timestamp(F.lit(f"{value} UTC"))
@@ -47,9 +48,12 @@ def dedupe_change_feed(feed: DataFrame) -> DataFrame:
                         *[F.col(f"_d.{c}").alias(c) for c in ATTRIBUTE_COLUMNS])
 
 
-def valid_changes(feed: DataFrame) -> DataFrame:
-    """Changes with a valid op, one row per change_id (any delivery; deliveries carry the same change)."""
-    cols = ["customer_id", "op", "source", "changed_at", *ATTRIBUTE_COLUMNS]
+def valid_changes(feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+    """Changes with a valid op, one row per change_id: the earliest delivery, with the given attributes.
+
+    Only those columns are read from the feed.
+    """
+    cols = ["customer_id", "op", "source", "changed_at", *attributes]
     return (feed.where(F.col("op").isin(*VALID_OPS))
             .groupBy("change_id").agg(F.min(F.struct("loaded_at", *cols)).alias("_d"))
             .select("change_id", *[F.col(f"_d.{c}").alias(c) for c in cols]))
@@ -83,20 +87,20 @@ def conflicting_base_ids(subs: DataFrame) -> DataFrame:
     return subs.join(bad, "customer_id", "left_semi")
 
 
-def latest_changes(changes: DataFrame, before=None) -> DataFrame:
+def latest_changes(changes: DataFrame, before=None, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Per customer, the winning valid change (latest changed_at, then highest change_id).
 
     `changes` is the raw feed; each change is taken as its earliest valid
     delivery (redeliveries may differ), and `before` keeps only changes with
     changed_at strictly before it.
     """
-    rows = valid_changes(changes)
+    rows = valid_changes(changes, attributes)
     if before is not None:
-        rows = rows.where(F.col("changed_at") < _ts(before))
+        rows = rows.where(F.col("changed_at") < at_utc(before))
     win = (rows.groupBy("customer_id")
-           .agg(F.max(F.struct("changed_at", "change_id", "op", *ATTRIBUTE_COLUMNS)).alias("_w")))
+           .agg(F.max(F.struct("changed_at", "change_id", "op", *attributes)).alias("_w")))
     return win.select("customer_id", *[F.col(f"_w.{c}").alias(c) for c in
-                                       ("changed_at", "change_id", "op", *ATTRIBUTE_COLUMNS)])
+                                       ("changed_at", "change_id", "op", *attributes)])
 
 
 def merge_state(state: DataFrame, winners: DataFrame, keep_meta: bool = False) -> DataFrame:
@@ -166,21 +170,21 @@ def change_feed_quality(feed: DataFrame) -> DataFrame:
 
 # Ordered sequences per customer ----------------------------------------------
 
-STATE_FIELDS = ["kind", "op", *ATTRIBUTE_COLUMNS]
+MRR_FIELDS = ["churned", "monthly_revenue"]
 _BASE_ORDER_TS = "1900-01-01 00:00:00"
 
 
-def _sequence(subs: DataFrame, feed: DataFrame) -> DataFrame:
+def _sequence(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Base rows and valid changes of each customer as one ordered sequence.
 
     Base rows come first (ordered at a fixed early time with change_id NULL
     sorted first); `kind` tells base rows from changes.
     """
-    ch = valid_changes(feed).select("customer_id", "changed_at", "change_id", F.lit("change").alias("kind"),
-                                    "op", *ATTRIBUTE_COLUMNS)
-    base = base_rows(subs).select("customer_id", _ts(_BASE_ORDER_TS).alias("changed_at"),
+    ch = valid_changes(feed, attributes).select("customer_id", "changed_at", "change_id", F.lit("change").alias("kind"),
+                                    "op", *attributes)
+    base = base_rows(subs).select("customer_id", at_utc(_BASE_ORDER_TS).alias("changed_at"),
                                   F.lit(None).cast("bigint").alias("change_id"), F.lit("base").alias("kind"),
-                                  F.lit(None).cast("string").alias("op"), *ATTRIBUTE_COLUMNS)
+                                  F.lit(None).cast("string").alias("op"), *attributes)
     return ch.unionByName(base)
 
 
@@ -193,17 +197,20 @@ def state_value(s: str) -> Column:
         .otherwise(F.lit(0).cast("decimal(18,2)"))
 
 
-def with_previous_state(subs: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every valid change with `prev`, the customer's state just before it (base row or earlier change)."""
-    seq = _sequence(subs, feed)
-    linked = with_neighbours(seq, "customer_id", ["changed_at", "change_id"], STATE_FIELDS,
+def with_previous_state(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+    """Every valid change with `prev`, the customer's state just before it (base row or earlier change).
+
+    Both have `kind`, `op` and the given attributes.
+    """
+    seq = _sequence(subs, feed, attributes)
+    linked = with_neighbours(seq, "customer_id", ["changed_at", "change_id"], ["kind", "op", *attributes],
                              hour_bucket("changed_at"), next_name="_unused")
     return linked.drop("_unused").where(F.col("kind") == "change")
 
 
 def mrr_bridge_from_changes(subs: DataFrame, feed: DataFrame) -> DataFrame:
     """Monthly new, expansion, contraction and churned MRR from each customer's successive states."""
-    rows = with_previous_state(subs, feed).withColumn("_cur", F.struct(*[F.col(c) for c in STATE_FIELDS]))
+    rows = with_previous_state(subs, feed, MRR_FIELDS).withColumn("_cur", F.struct("kind", "op", *MRR_FIELDS))
     p, v = state_value("prev"), state_value("_cur")
     zero = F.lit(0).cast("decimal(18,2)")
     moves = rows.select(
@@ -221,7 +228,7 @@ def mrr_bridge_from_changes(subs: DataFrame, feed: DataFrame) -> DataFrame:
 
 def plan_migration_matrix(subs: DataFrame, feed: DataFrame) -> DataFrame:
     """Count moves from a customer's previous plan to the plan an upsert sets, where the two differ."""
-    rows = with_previous_state(subs, feed)
+    rows = with_previous_state(subs, feed, ["plan"])
     prev_present = F.col("prev").isNotNull() & ((F.col("prev.kind") == "base") | (F.col("prev.op") == "upsert"))
     moves = rows.where((F.col("op") == "upsert") & prev_present
                        & ~F.col("prev.plan").eqNullSafe(F.col("plan")))
@@ -241,7 +248,7 @@ def customer_history(subs: DataFrame, feed: DataFrame, base_from: str = FEED_STA
                              hour_bucket("changed_at"), prev_name="_unused")
     versions = linked.where((F.col("kind") == "base") | (F.col("op") == "upsert")).select(
         "customer_id", *ATTRIBUTE_COLUMNS,
-        F.when(F.col("kind") == "base", _ts(base_from)).otherwise(F.col("changed_at")).alias("valid_from"),
+        F.when(F.col("kind") == "base", at_utc(base_from)).otherwise(F.col("changed_at")).alias("valid_from"),
         F.col("next.changed_at").alias("valid_to"),
         F.col("change_id"))
     return versions.where(F.col("valid_to").isNull() | (F.col("valid_from") != F.col("valid_to")))
@@ -249,7 +256,7 @@ def customer_history(subs: DataFrame, feed: DataFrame, base_from: str = FEED_STA
 
 def change_sessions(feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Group each customer's changes into sessions split by gaps of at least `gap_minutes`."""
-    ch = valid_changes(feed).select("customer_id", "change_id", "changed_at", "source")
+    ch = valid_changes(feed, []).select("customer_id", "change_id", "changed_at", "source")
     linked = with_neighbours(ch, "customer_id", ["changed_at", "change_id"], [], hour_bucket("changed_at"),
                              next_name="_unused").drop("_unused")
     gap_us = gap_minutes * 60 * 1_000_000
@@ -278,7 +285,7 @@ def daily_mrr_snapshot(subs: DataFrame, feed: DataFrame, first_day: str = "2026-
     """
     start = F.to_date(F.lit(first_day))
     day = F.greatest(utc_day("changed_at"), start)
-    per_day = (valid_changes(feed)
+    per_day = (valid_changes(feed, MRR_FIELDS)
                .groupBy("customer_id", day.alias("day"))
                .agg(F.max(F.struct("changed_at", "change_id", "op", "churned", "monthly_revenue")).alias("_s")))
 

@@ -22,7 +22,7 @@ from churnlens.functions import sqltext as _q
 from churnlens.functions.exact import WHOLE, mean, percent, rounded_ratio, scaled, whole
 from churnlens.functions.flags import is_active
 from churnlens.functions.months import month_index, month_label, month_of
-from churnlens.operators.changes import (BASE_SQL, FEED_START, ORDERED_SQL, SEQUENCE_SQL, STATE_VALUE_SQL,
+from churnlens.operators.changes import (BASE_SQL, FEED_START, MRR_FIELDS, ORDERED_SQL, SEQUENCE_SQL, STATE_VALUE_SQL,
                                          VALID_SQL, base_rows, latest_changes, state_value, valid_changes,
                                          with_previous_state)
 from churnlens.operators.churn import reason_share
@@ -112,7 +112,7 @@ def net_revenue_retention_by_cohort(subs: DataFrame, feed: DataFrame) -> DataFra
     """
     start = _starting_customers(subs).where(F.col("signup_date").isNotNull()).select(
         "customer_id", month_of(F.col("signup_date")).alias("_m"), F.col("monthly_revenue").alias("_sv"))
-    w = latest_changes(feed)
+    w = latest_changes(feed, attributes=MRR_FIELDS)
     end_rev = F.col("w.monthly_revenue")
     end_value = (F.when(F.col("w.customer_id").isNull(), F.col("_sv"))
                  .when((F.col("w.op") == "upsert") & (F.col("w.churned") == "No") & (end_rev > 0), end_rev)
@@ -148,7 +148,7 @@ def plan_change_churn_lift(subs: DataFrame, feed: DataFrame) -> DataFrame:
     on both rows of the plan; NULL when either group is missing or the other
     group never churns.
     """
-    moves = with_previous_state(subs, feed).withColumn(
+    moves = with_previous_state(subs, feed, MRR_FIELDS).withColumn(
         "_cur", F.struct(*[F.col(c) for c in ("kind", "op", "churned", "monthly_revenue")]))
     p, v = state_value("prev"), state_value("_cur")
     place = F.struct("changed_at", "change_id")
@@ -186,7 +186,7 @@ def expansion_by_channel(subs: DataFrame, feed: DataFrame) -> DataFrame:
     Movements are summed per customer first (the hot account becomes one
     row in every scan task), then joined to the customer's channel.
     """
-    moves = with_previous_state(subs, feed).withColumn(
+    moves = with_previous_state(subs, feed, MRR_FIELDS).withColumn(
         "_cur", F.struct(*[F.col(c) for c in ("kind", "op", "churned", "monthly_revenue")]))
     p, v = state_value("prev"), state_value("_cur")
     per_customer = moves.groupBy("customer_id").agg(
@@ -228,7 +228,7 @@ def time_to_first_change(subs: DataFrame, feed: DataFrame, feed_start: str = FEE
     of the plan, how many changed at all and their share, the exact mean hours
     to the first change, and how many changed within `within_days` days.
     """
-    first = valid_changes(feed).groupBy("customer_id").agg(F.min("changed_at").alias("_first"))
+    first = valid_changes(feed, []).groupBy("customer_id").agg(F.min("changed_at").alias("_first"))
     start = _starting_customers(subs).select("customer_id", F.col("plan").alias("starting_plan"))
     micros = F.unix_micros(F.col("_first")) - F.lit(_utc_micros(feed_start))
     rows = start.join(first, "customer_id", "left").select("starting_plan", micros.alias("_us"))

@@ -227,6 +227,16 @@ def daily_mrr_snapshot(spark, data_dir):
     return changes.daily_mrr_snapshot(_subs(spark, data_dir), _feed(spark, data_dir))
 
 
+def extend_monthly_revenue(spark, data_dir, output_dir=None):
+    """Close July to December 2026 from the feed and put those months into the stored monthly table."""
+    from churnlens.operators import closing
+    root = output_root(spark, output_dir, data_dir)
+    closed = store.publish(closing.close_months(_subs(spark, data_dir), _feed(spark, data_dir)), root, "closed_months")
+    monthly = store.read_latest(spark, root, "monthly_revenue")
+    store.publish(closing.with_closed_months(_monthly(spark, data_dir) if monthly is None else monthly, closed), root, "monthly_revenue")
+    return closed
+
+
 # Export files ----------------------------------------------------------------
 
 def load_subscription_exports(spark, data_dir, output_dir=None):
@@ -243,6 +253,28 @@ def load_monthly_revenue_export(spark, data_dir, output_dir=None):
                                "monthly_revenue")
 
 
+def reconcile_exports_with_history(spark, data_dir, output_dir=None):
+    """Compare dated exports with the customer records of their day; store the differences and the unknown customers."""
+    from churnlens.operators import export_history
+    from churnlens.sources import csv_lines
+    root = output_root(spark, output_dir, data_dir)
+    records, _ = csv_lines.parse_subscription_exports(tables.export_lines(spark, data_dir))
+    compared = store.publish(export_history.compare_exports(records, _subs(spark, data_dir), _feed(spark, data_dir)), root, "export_comparison")
+    store.publish(export_history.differences(compared), root, "export_differences")
+    store.publish(compared.where("not known").select("file_name", "line_no", "customer_id"), root, "exports_without_customer")
+    return export_history.summarize(compared)
+
+
+def clean_subscriptions(spark, data_dir, output_dir=None):
+    """Store the cleaned customer table, the rows set aside with every reason, and the spelling map that was used."""
+    from churnlens.operators import cleaning
+    root, subs = output_root(spark, output_dir, data_dir), _subs(spark, data_dir)
+    spellings = store.publish(cleaning.spelling_map(subs), root, "spelling_map")
+    judged = store.publish(cleaning.judge_rows(subs, spellings), root, "judged_subscriptions")
+    store.publish(judged.where("size(reasons) > 0"), root, "rejected_subscriptions")
+    return store.publish(judged.where("size(reasons) = 0").drop("reasons"), root, "clean_subscriptions")
+
+
 # Exports and multi-result jobs ----------------------------------------------
 
 def _export_path(spark, output_dir, data_dir, name):
@@ -346,14 +378,21 @@ def live_mrr_by_plan(spark, data_dir, output_dir=None):
 
 
 def hourly_change_counts(spark, data_dir, output_dir=None):
-    from churnlens.streaming import feed
-    return feed.hourly_change_counts(spark, tables.table_path(data_dir, "subscription_changes"),
+    from churnlens.streaming import current
+    return current.hourly_change_counts(spark, tables.table_path(data_dir, "subscription_changes"),
                                      output_root(spark, output_dir, data_dir))
 
 
 def daily_cancellations(spark, data_dir, output_dir=None):
-    from churnlens.streaming import feed
-    return feed.daily_cancellations(spark, tables.table_path(data_dir, "subscription_changes"),
+    from churnlens.streaming import current
+    return current.daily_cancellations(spark, tables.table_path(data_dir, "subscription_changes"),
+                                    output_root(spark, output_dir, data_dir))
+
+
+def live_risk_alerts(spark, data_dir, output_dir=None):
+    """Alerts for customers whom a change turns critical, kept current while the feed streams in."""
+    from churnlens.streaming import current
+    return current.live_risk_alerts(spark, _subs(spark, data_dir), tables.table_path(data_dir, "subscription_changes"),
                                     output_root(spark, output_dir, data_dir))
 
 

@@ -7,7 +7,7 @@ same name returns; tests run both and compare.  Jobs with no exact result
 
 from __future__ import annotations
 
-from churnlens.operators import changes, churn, quality, retention, risk, trends, value
+from churnlens.operators import alerts, changes, churn, closing, quality, retention, risk, trends, value
 
 ALL: dict[str, str] = {
     "overall_churn": churn.OVERALL_CHURN_SQL,
@@ -41,6 +41,8 @@ ALL: dict[str, str] = {
     "change_sessions": changes.CHANGE_SESSIONS_SQL,
     "daily_cancellations": changes.DAILY_CANCELLATIONS_SQL,
     "live_mrr_by_plan": changes.LIVE_MRR_BY_PLAN_SQL,
+    "live_risk_alerts": alerts.LIVE_RISK_ALERTS_SQL,
+    "extend_monthly_revenue": closing.EXTEND_MONTHLY_REVENUE_SQL,
     "hourly_change_counts": changes.HOURLY_CHANGE_COUNTS_SQL,
     "daily_mrr_snapshot": changes.DAILY_MRR_SNAPSHOT_SQL,
     "churn_reason_by_tenure": retention.CHURN_REASON_BY_TENURE_SQL,

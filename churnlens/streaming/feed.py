@@ -13,10 +13,6 @@ stream gives the same final rows as an uninterrupted run.
   retracting each touched customer's old contribution and adding its new
   one.  State and totals of a batch become visible together, by the one
   entry in the batch log.
-* `hourly_change_counts` and `daily_cancellations` append each batch's
-  per-change facts (deduplicated by change_id when read) and publish the
-  windows touched by the batch.  A window's on-time count can only change
-  until its end plus the allowed lateness passes in load time.
 """
 
 from __future__ import annotations
@@ -26,7 +22,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.utc import utc_day, utc_hour
 from churnlens.operators import changes
 from churnlens.schemas import SUBSCRIPTION_CHANGES
 from churnlens.sources import store
@@ -123,73 +118,3 @@ def live_mrr_by_plan(spark: SparkSession, subs: DataFrame, feed_path: str, root:
     if final is None:
         return changes.live_mrr_by_plan(_initial_state(subs))
     return final
-
-
-def _append_facts(spark, root: str, name: str, build) -> tuple[BatchLog, callable]:
-    log = BatchLog(spark, root, name)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.done(batch_id):
-            return
-        v = log.version(batch_id)
-        store.write_version(build(batch), root, f"{name}_facts", v)
-        log.commit(v)
-
-    return log, handle
-
-
-def _facts(spark, root: str, name: str, log: BatchLog) -> DataFrame | None:
-    return store.read_versions(spark, root, f"{name}_facts", log.versions())
-
-
-def hourly_change_counts(spark: SparkSession, feed_path: str, root: str, lateness_hours: int = 24,
-                         name: str = "hourly_change_counts") -> DataFrame:
-    """Changes per event hour and source, split into on-time and late by load time."""
-
-    def build(batch: DataFrame) -> DataFrame:
-        valid = batch.where(F.col("op").isin(*changes.VALID_OPS))
-        start = utc_hour("changed_at")
-        deadline = start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
-        return (valid.groupBy("change_id").agg(
-            F.min(start).alias("window_start"), F.min("source").alias("source"),
-            F.max(F.col("loaded_at") < deadline).alias("on_time")))
-
-    log, handle = _append_facts(spark, root, name, build)
-    run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
-    facts = _facts(spark, root, name, log)
-    if facts is None:
-        return spark.createDataFrame([], "window_start timestamp, source string, changes bigint, late_changes bigint")
-    per_change = facts.groupBy("change_id").agg(F.min("window_start").alias("window_start"),
-                                                F.min("source").alias("source"), F.max("on_time").alias("on_time"))
-    result = (per_change.groupBy("window_start", "source")
-              .agg(F.count(F.when(F.col("on_time"), 1)).alias("changes"),
-                   F.count(F.when(~F.col("on_time"), 1)).alias("late_changes"))
-              .orderBy("window_start", "source"))
-    return store.publish(result, root, name)
-
-
-def daily_cancellations(spark: SparkSession, feed_path: str, root: str,
-                        name: str = "daily_cancellations") -> DataFrame:
-    """Cancellations, cancelled customers and cancelled MRR per UTC day of change, late rows included."""
-
-    def build(batch: DataFrame) -> DataFrame:
-        day = utc_day("changed_at")
-        canc = batch.where((F.col("op") == "upsert") & (F.col("churned") == "Yes") & (F.col("churn_date") == day))
-        return canc.select("change_id", day.alias("day"), "customer_id", "monthly_revenue").dropDuplicates(["change_id"])
-
-    log, handle = _append_facts(spark, root, name, build)
-    run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
-    facts = _facts(spark, root, name, log)
-    if facts is None:
-        return spark.createDataFrame([], "day date, cancellations bigint, cancelled_customers bigint, "
-                                         "cancelled_mrr decimal(38,2)")
-    once = facts.dropDuplicates(["change_id"])
-    result = (once.groupBy("day")
-              .agg(F.count(F.lit(1)).alias("cancellations"), F.countDistinct("customer_id").alias("cancelled_customers"),
-                   F.sum(F.coalesce(F.col("monthly_revenue"), F.lit(0))).cast("decimal(38,2)").alias("cancelled_mrr"))
-              .orderBy("day"))
-    return store.publish(result, root, name)
-
-
-
-

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import changes
 from churnlens.plans import ingest, merge, reference_sql
 from churnlens.sources import csv_export, csv_lines, tables
-from churnlens.streaming import exports, feed
+from churnlens.streaming import current, exports, feed
 from compare import assert_same, duck, rows_of_spark
 
 
@@ -72,8 +72,8 @@ def test_window_streams_count_redeliveries_once(spark, small_dir):
     _split_by(tables.table_path(small_dir, "subscription_changes"), work, "loaded_at, change_id", 3)
     root = tempfile.mkdtemp(prefix="out-")
     con = duck(small_dir)
-    assert_same(feed.hourly_change_counts(spark, work, root), con, reference_sql.ALL["hourly_change_counts"])
-    assert_same(feed.daily_cancellations(spark, work, root), con, reference_sql.ALL["daily_cancellations"])
+    assert_same(current.hourly_change_counts(spark, work, root), con, reference_sql.ALL["hourly_change_counts"])
+    assert_same(current.daily_cancellations(spark, work, root), con, reference_sql.ALL["daily_cancellations"])
 
 
 def test_merge_in_two_loads_equals_one(spark, small_dir):
