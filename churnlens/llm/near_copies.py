@@ -13,7 +13,7 @@ A second sketch keeps only the parity of each of its 1024 cells.  Its Hamming
 distance rules out most wrong candidates, and the real sets decide on the rest.
 
 Large groups need no list of all pairs.  Each document is compared with one hub
-per cell, which joins most of a group.  Where many documents of a cell are still
+among those it shares cells with, which joins most of a group.  Where many documents of a cell are still
 apart, blocks of them are compared by sketch, and only near pairs go on.
 """
 
@@ -224,12 +224,14 @@ def _link(cells: DataFrame, same: DataFrame, docs: DataFrame, size: int, percent
     links = lambda pairs: written(_similar(_near_sketches(pairs, same, percent), docs, size, percent))
     fits = _sizes_fit("n_shingles", "n_other", percent)
     hubs = cells.groupBy("cell").agg(F.max(F.struct("shares", "node", "n_shingles")).alias("hub"))
-    met = written(cells.join(hubs, "cell").select("cell", "node", "n_shingles", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_other")))
-    found = links(written(_pairs(met.where("node <> hub").where(fits), "node", "hub")))
-
-    rooted = met.drop("n_other").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("cell").agg(F.count("*").alias("sets"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b and sets > 2").select("cell", "sets")
-    rooted = written(rooted.where("node <> hub").join(apart, "cell"))
+    met = written(cells.join(hubs, "cell").select("cell", "node", "n_shingles", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("n_other"), F.col("hub.shares").alias("hub_shares")))
+    # One comparison for each set joins most of a group; what it leaves apart is looked at below.
+    best = met.where("node <> hub").where(fits).groupBy("node").agg(F.max(F.struct("hub_shares", "hub")).alias("best")).select("node", "best.hub")
+    found = links(written(_pairs(best, "node", "hub")))
+
+    rooted = met.drop("n_other", "hub_shares").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rooted.groupBy("cell").agg(F.count("*").alias("sets"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("cell", "sets")
+    rooted = written(rooted.join(apart, "cell"))
     small = rooted.where(F.col("sets") <= CROWD)
     other = small.select("cell", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
     pairs = _pairs(small.join(other, "cell").where("node < other and root <> other_root").where(fits), "node", "other")
