@@ -1,6 +1,7 @@
 """Multi-result jobs: run many checks or reports over inputs read once, store each result.
 
-Inputs are persisted once and shared by every result.  Each result is
+Inputs are persisted once and shared by every result, and several results are
+computed at a time, since most are too small to fill a cluster.  Each result is
 written as a new version of its own table and committed only when complete
 (`churnlens.sources.store`), so a refresh that fails midway leaves every
 earlier result readable.  The summary returned is one row per result with
@@ -10,6 +11,7 @@ its row count, read from the written table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,19 @@ from churnlens.operators import churn, quality, risk, trends, value
 from churnlens.sources import store
 
 
+#: Results computed at a time.
+AT_A_TIME = 4
+
+
 def run_and_store(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], root: str,
                   name_col: str, count_col: str) -> DataFrame:
     version = store.new_version()
-    counts = []
-    for name, build in results.items():
-        written = store.publish(build(), root, name, version)
-        counts.append((name, written.count()))
+
+    def run(name: str) -> tuple[str, int]:
+        return name, store.publish(results[name](), root, name, version).count()
+
+    with ThreadPoolExecutor(AT_A_TIME) as pool:
+        counts = list(pool.map(run, results))
     return spark.createDataFrame(counts, f"{name_col} string, {count_col} bigint")
 
 
