@@ -31,7 +31,7 @@ TABLE_WORDS = 2**19
 _tables: dict[tuple, WordTable] = {}
 
 
-def frequent_words(docs: DataFrame, path: str) -> dict[bytes, bytes]:
+def frequent_words(docs: DataFrame, path: str) -> dict[str, bytes]:
     """Words that fill at least one in TABLE_WORDS of all places of a word, with their ids."""
     blanks = F.length("text") - F.length(F.translate("text", " \t\n\x0b\f\r", ""))
     places = docs.agg(F.sum(blanks + 1)).first()[0] or 0  # at least as many as there are words
@@ -44,7 +44,7 @@ def frequent_words(docs: DataFrame, path: str) -> dict[bytes, bytes]:
             found = b.column("word").cast(pa.binary())
             yield pa.RecordBatch.from_arrays([found, pa.array(table.look_up(found.to_pylist()), pa.binary())], ["word", "ids"])
 
-    return {bytes(r.word): bytes(r.ids) for r in words.select("word").mapInArrow(encode, "word binary, ids binary").toLocalIterator()}
+    return {bytes(r.word).decode(): bytes(r.ids) for r in words.select("word").mapInArrow(encode, "word binary, ids binary").toLocalIterator()}
 
 
 @cache

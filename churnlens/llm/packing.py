@@ -35,7 +35,9 @@ def tokenized_pieces(docs: DataFrame, path: str, most: int = SEQUENCE_TOKENS, en
     Returns doc_id, piece, start, length and ids (little-endian 32-bit).
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _tables.setdefault(path, WordTable(path))
+        if path not in _tables:
+            _tables[path] = WordTable(path)
+        table = _tables[path]
         end = end_id.to_bytes(4, "little")
         for b in slices(batches):
             data, at = utf8(b.column("text"))

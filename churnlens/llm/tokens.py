@@ -9,13 +9,19 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, filterfalse, pairwise
+from operator import add
 
 from tokenizers import Tokenizer
 
 #: Words a task remembers before it starts over; only speed depends on it.
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
+#: Punctuation that is encoded apart from the word it closes, unless a special token has it.
+CLOSING = ".,;:!?*&%$#"
+# Some letters end in a mark when lower-cased, and marks go with punctuation.
+_LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.lower().isalpha())
 
 # White space beyond ASCII, as UTF-8: NEL, no-break space, Ogham space, U+2000 to U+206F (which also has dashes and quotes), ideographic space.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80")
@@ -40,25 +46,65 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class WordTable(dict):
-    """Ids of words as little-endian 32-bit integers; `known` holds words that were encoded before."""
+class _Recent(dict):
+    """A table of bounded size: once full, it forgets what was not asked for since it was last full."""
 
-    def __init__(self, path: str, known: dict[bytes, bytes] | None = None):
-        super().__init__(known or {})
+    older: dict = {}
+
+    def look_up(self, keys: list, make: Callable[[list], Iterable[bytes]]) -> list[bytes]:
+        """Values of all keys; `make` gives those of new ones."""
+        values = list(map(self.get, keys))
+        missing = [i for i, v in enumerate(values) if v is None]
+        new = {keys[i] for i in missing}
+        if len(self) + len(new) > MOST_WORDS:
+            self.older = dict(self)
+            self.clear()
+            self.update(zip(keys, values, strict=True))
+        again = {k: self.older[k] for k in new if k in self.older}
+        new = list(new - again.keys())
+        self.update(again)
+        self.update(zip(new, make(new), strict=True))
+        for i in missing:
+            values[i] = self[keys[i]]
+        return values
+
+
+class WordTable:
+    """Ids of words as little-endian 32-bit integers; `known` holds parts of words that were encoded before.
+
+    Many words differ only in closing punctuation or, where the tokenizer ignores
+    it, in case.  What they share, their parts, is encoded once.
+    """
+
+    def __init__(self, path: str, known: dict[str, bytes] | None = None):
         self.tokenizer, self.known = load_tokenizer(path), known or {}
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.closing = "".join(c for c in CLOSING if c not in special)
+        self.words, self.parts = _Recent(), _Recent()
 
     def look_up(self, words: list[bytes]) -> list[bytes]:
-        new = list(set(words) - self.keys())
-        if len(self) + len(new) > MOST_WORDS + len(self.known):
-            self.clear()
-            self.update(self.known)
-            new = list(set(words) - self.keys())
-        codes = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, codes, strict=True))
-        return list(map(self.__getitem__, words))
+        return self.words.look_up(words, self._from_parts)
+
+    def _from_parts(self, words: list[bytes]) -> Iterable[bytes]:
+        bodies, ends = self.cut(words)
+        return map(add, self.parts.look_up(bodies, self._encode), self.parts.look_up(ends, self._encode))
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        new = list(filterfalse(self.known.__contains__, parts))
+        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        made = dict(zip(new, (array("I", c.ids).tobytes() for c in codes), strict=True))
+        return [made[x] if x in made else self.known[x] for x in parts]
+
+    def cut(self, words: list[bytes]) -> tuple[list[str], list[str]]:
+        """Words without their closing punctuation, and that punctuation, which tokenizers never merge with a letter."""
+        texts = [(w.lower() if self.lowers and w.isascii() else w).decode() for w in words]
+        bodies = [b if (b := t.rstrip(self.closing))[-1:] in _LETTERS else t for t in texts]
+        return bodies, [t[len(b):] for t, b in zip(texts, bodies, strict=True)]
 
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """Ids of each text, given as its words."""
-        codes = self.look_up([w for words in texts for w in words])
+        codes = self.look_up(list(chain.from_iterable(texts)))
         ends = list(accumulate(map(len, texts), initial=0))
         return [b"".join(codes[a:b]) for a, b in pairwise(ends)]
