@@ -6,22 +6,15 @@
   exactly the sketch of the whole.
 * Revenue quantiles per plan use `percentile_approx`, a mergeable quantile
   summary with a stated rank error.
-* The busiest customers use a Misra-Gries frequent-items summary of at most
-  `k` counters per task, built batch by batch over Arrow record batches, so
-  a task holds one batch and `k` counters at a time.  Summaries of all
-  tasks are added up by a Spark aggregation; the sum of the counters a task
-  dropped bounds every count's error, and adding that bound back turns each
-  estimate into an overestimate by at most N / (k + 1).
+* The busiest customers use a frequent-items summary (`approx_top_k`) of
+  bounded size, which every task fills and Spark merges, so one pass over the
+  feed is enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlens.functions.flags import is_active
 from churnlens.functions.utc import utc_day
@@ -31,7 +24,7 @@ from churnlens.functions.utc import utc_day
 HLL_LG_K = 16
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters per task of the frequent-items summary: error at most N / 10,000.
+# Precision of the frequent-items summary: error at most N / 10,000.
 HEAVY_HITTER_COUNTERS = 9_999
 
 
@@ -67,51 +60,18 @@ def approx_revenue_quantiles_by_plan(subs: DataFrame, accuracy: int = QUANTILE_A
                                            for i, n in enumerate(("p50", "p90", "p99"))]).orderBy("plan")
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("rows_seen", T.LongType()),
-    T.StructField("rows_kept", T.LongType()),
-])
-
-
-def _make_summariser(k: int):
-    # Built inside a function so it travels to executors by value.
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            ids = batch["customer_id"]
-            seen += len(ids)
-            counters = counters.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        kept = int(counters.sum())
-        out = pd.DataFrame({"customer_id": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["rows_seen"] = 0
-        out["rows_kept"] = 0
-        totals = pd.DataFrame({"customer_id": [None], "count": [0], "rows_seen": [seen], "rows_kept": [kept]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return summarise
-
-
 def approx_busiest_customers(feed: DataFrame, k: int = HEAVY_HITTER_COUNTERS, min_share: float = 0.001,
                              limit: int = 100) -> DataFrame:
     """Customers with at least `min_share` of feed rows by estimated count, largest first.
 
     Each estimate lies between the true count and the true count plus
-    N / (k + 1).
+    N / (k + 1).  One aggregation gives both the estimates and N.
     """
-    summaries = feed.select("customer_id").mapInPandas(_make_summariser(k), SUMMARY_SCHEMA)
-    totals = summaries.agg(F.sum("rows_seen").alias("n"), F.sum("rows_kept").alias("m"))
-    bound = F.floor((F.col("n") - F.col("m")) / F.lit(k + 1)).cast("bigint")
-    counts = (summaries.where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id").agg(F.sum("count").alias("c")))
-    est = (counts.crossJoin(F.broadcast(totals))
-           .select("customer_id", (F.col("c") + bound).alias("est_changes"), F.col("n")))
-    return (est.where(F.col("est_changes") >= F.col("n") * F.lit(min_share))
+    # The summary's error is 3.5 N / (its size, at least 4/3 of the items that it tracks); rows without a customer are one item.
+    top = F.expr(f"approx_top_k(customer_id, {limit + 1}, {max(3 * (k + 1), limit + 1)})")
+    summary = feed.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    est = summary.select(F.inline("top").alias("customer_id", "est_changes"), "n")
+    return (est.where(F.col("customer_id").isNotNull() & (F.col("est_changes") >= F.col("n") * F.lit(min_share)))
             .select("customer_id", "est_changes",
                     F.round(F.col("est_changes") * 100.0 / F.col("n"), 2).alias("share_pct"))
             .orderBy(F.col("est_changes").desc(), "customer_id").limit(limit))

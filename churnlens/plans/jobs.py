@@ -472,3 +472,23 @@ def expansion_by_channel(spark, data_dir):
 def time_to_first_change(spark, data_dir):
     from churnlens.operators import retention
     return retention.time_to_first_change(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def churn_hotspots(spark, data_dir):
+    from churnlens.operators import comparisons
+    return comparisons.churn_hotspots(_subs(spark, data_dir))
+
+
+def annual_billing_effect(spark, data_dir):
+    from churnlens.operators import comparisons
+    return comparisons.annual_billing_effect(_subs(spark, data_dir))
+
+
+def reactivation_rate(spark, data_dir):
+    from churnlens.operators import cancellations
+    return cancellations.reactivation_rate(_feed(spark, data_dir))
+
+
+def risk_status_backtest(spark, data_dir):
+    from churnlens.operators import cancellations
+    return cancellations.risk_status_backtest(_subs(spark, data_dir), _feed(spark, data_dir))

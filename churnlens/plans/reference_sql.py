@@ -7,7 +7,7 @@ same name returns; tests run both and compare.  Jobs with no exact result
 
 from __future__ import annotations
 
-from churnlens.operators import alerts, changes, churn, closing, quality, retention, risk, trends, value
+from churnlens.operators import alerts, cancellations, changes, churn, closing, comparisons, quality, retention, risk, trends, value
 
 ALL: dict[str, str] = {
     "overall_churn": churn.OVERALL_CHURN_SQL,
@@ -51,4 +51,7 @@ ALL: dict[str, str] = {
     "plan_change_churn_lift": retention.PLAN_CHANGE_CHURN_LIFT_SQL,
     "expansion_by_channel": retention.EXPANSION_BY_CHANNEL_SQL,
     "time_to_first_change": retention.TIME_TO_FIRST_CHANGE_SQL,
+    "annual_billing_effect": comparisons.ANNUAL_BILLING_EFFECT_SQL,
+    "reactivation_rate": cancellations.REACTIVATION_RATE_SQL,
+    "risk_status_backtest": cancellations.RISK_STATUS_BACKTEST_SQL,
 }
