@@ -12,8 +12,10 @@ Each run:
    still win by changed_at and re-applying a change is harmless; deleted
    customers stay in the stored table as tombstones, so an older change
    that arrives after a delete cannot bring the customer back;
-4. writes the new state as a new committed version, then records the
-   applied change_ids.
+4. writes the new state, then records the applied change_ids.
+
+The stored state is split into parts by a hash of customer_id.  A run reads and
+rewrites only the parts that hold customers with new changes.
 
 A run that finds nothing new writes nothing.  Because winners are decided
 by (changed_at, change_id) and never by arrival, applying the feed in two
@@ -30,27 +32,31 @@ from churnlens.sources import store
 
 STATE = "subscription_state"
 APPLIED = "applied_change_ids"
+#: Parts of the stored state.  A stored table keeps the number it was written with.
+PARTS = 64
 BAD_OPS = "quarantine_change_ops"
 BAD_BASE = "quarantine_conflicting_customers"
 
 
 def apply_feed(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: str) -> DataFrame:
-    state = store.read_latest(spark, root, STATE)
-    if state is None:
-        state = (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
-                 .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
+    part = F.pmod(F.hash("customer_id"), F.lit(PARTS))
+    first = (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
+             .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
+    stored = lambda parts=None: store.read_parts(spark, root, STATE, first.schema, parts)
+    is_new = stored([]) is None
+    if is_new:
         store.publish(changes.conflicting_base_ids(subs), root, BAD_BASE)
     applied = store.read_all(spark, root, APPLIED)
     pending = feed if applied is None else feed.join(applied, "change_id", "left_anti")
     pending = pending.persist()
     try:
         store.append_new(changes.invalid_op_rows(pending), root, BAD_OPS, key="change_id")
-        fresh_ids = pending.where(F.col("op").isin(*changes.VALID_OPS)).select("change_id").distinct()
-        if fresh_ids.isEmpty() and store.latest_version(spark, root, STATE) is not None:
-            return changes.current_rows(store.read_latest(spark, root, STATE))
-        merged = changes.merge_state(state, changes.latest_changes(pending), keep_meta=True)
-        written = store.publish(merged, root, STATE)
-        store.append_new(fresh_ids, root, APPLIED, key="change_id")
+        valid = pending.where(F.col("op").isin(*changes.VALID_OPS))
+        touched = [r["part"] for r in valid.select(part.alias("part")).distinct().collect()]  # at most PARTS rows
+        if is_new or touched:
+            merged = changes.merge_state(first if is_new else stored(touched), changes.latest_changes(pending), keep_meta=True)
+            store.publish_parts(merged.withColumn("part", part), root, STATE)
+            store.append_new(valid.select("change_id").distinct(), root, APPLIED, key="change_id")
     finally:
         pending.unpersist()
-    return changes.current_rows(written)
+    return changes.current_rows(stored())

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -106,3 +107,28 @@ def append_new(df: DataFrame, root: str, name: str, key: str) -> DataFrame:
     write_version(fresh, root, name, version)
     commit(spark, root, name, version)
     return read_all(spark, root, name)
+
+
+def publish_parts(df: DataFrame, root: str, name: str) -> None:
+    """Replace those parts of table `name` (its column `part`) that `df` has rows of; files of other parts stay as they are.
+
+    All parts written by one call become visible together.
+    """
+    version = new_version()
+    path = write_version(df.hint("rebalance", "part"), root, name, version, ["part"])
+    written = df.sparkSession.read.schema(df.schema).parquet(path).select("part").distinct()
+    written.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(_commits(root, name))
+
+
+def read_parts(spark: SparkSession, root: str, name: str, schema: StructType, parts: list[int] | None = None) -> DataFrame | None:
+    """The newest version of every part of table `name`, or of the given parts; None if the table was never written.
+
+    `schema` leaves out the column `part`.
+    """
+    try:
+        newest = spark.read.parquet(_commits(root, name)).groupBy("part").agg(F.max("version").alias("version")).collect()
+    except AnalysisException:
+        return None
+    paths = [os.path.join(version_path(root, name, r["version"]), f"part={r['part']}")
+             for r in newest if parts is None or r["part"] in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -9,6 +9,7 @@ import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
+import builders as B
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,20 @@ def test_merge_in_two_loads_equals_one(spark, small_dir):
     assert rows_of_spark(twice, cols) == rows_of_spark(once, cols) == rows_of_spark(again, cols)
 
 
+def test_a_load_rewrites_only_the_parts_it_touches(spark):
+    subs = B.subs(spark, [{"customer_id": f"c{i}"} for i in range(300)])
+    change = dict(customer_id="c7", plan="Pro", changed_at=dt.datetime(2026, 7, 2))
+    root = tempfile.mkdtemp(prefix="out-")
+    before = merge.apply_feed(spark, subs, B.changes(spark, []), root)
+    after = merge.apply_feed(spark, subs, B.changes(spark, [change]), root)
+    assert sorted((r.customer_id, r.plan) for r in after.collect()) == sorted((f"c{i}", "Pro" if i == 7 else "Starter") for i in range(300))
+    old, new = set(before.inputFiles()), set(after.inputFiles())
+    assert len(old) > 32 and len(old - new) == len(new - old) == 1
+    late = {**change, "plan": "Late", "change_id": 9, "changed_at": dt.datetime(2026, 7, 1)}
+    again = merge.apply_feed(spark, subs, B.changes(spark, [change, late, {**change, "op": "delete", "change_id": 10, "customer_id": "c8"}]), root)
+    assert {r.customer_id: r.plan for r in again.where("customer_id in ('c7', 'c8')").collect()} == {"c7": "Pro"}
+
+
 def _brute_parse(path):
     """Plain-Python reading of the customer export rules, for comparison."""
     ints, decs, dates = {"seats", "support_tickets_12mo", "nps_score"}, {"monthly_revenue", "feature_usage_pct"}, \
