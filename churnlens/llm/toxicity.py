@@ -1,10 +1,11 @@
 """Toxicity score of documents by compression distance.
 
-One zstandard dictionary is trained on ordinary text, another also on the words
-that only toxic text uses.  Short windows over the whole text are compressed
-with either.  A window that the second dictionary makes shorter by more than a
-threshold speaks for toxicity, and the sum of what a document's windows save is
-turned into a probability that was calibrated on examples of its own.
+One zstandard dictionary is trained on ordinary text, another also on toxic text
+from which the words that ordinary text uses as well are taken out.  Short windows
+over the whole text are compressed with either.  A window that the second
+dictionary makes shorter by more than a threshold speaks for toxicity, and the sum
+of what a document's windows save is turned into a probability.  That is calibrated
+on examples that the dictionaries in use had not seen.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from churnlens.llm.words import utf8
 from churnlens.sources.tables import table_path
 
 #: Bytes of a window, and from one window to the next.
-WINDOW, STEP = 64, 40
+WINDOW, STEP = 96, 64
 ORDINARY_BYTES, TOXIC_BYTES = 32_768, 4096
-#: Different words before it that a word needs in toxic examples, so that copies of one text don't make its words toxic.
-CONTEXTS = 8
+#: Different words before it that a word needs in toxic examples, so that copies of one text don't make its words toxic,
+#: and how many times as common it must be there as in ordinary examples.
+CONTEXTS, TIMES = 4, 10
+#: Bytes that a repeated piece must have to be compressed.  Shorter pieces of any word are found in either dictionary.
+PIECE = 6
 #: Bytes that a window must save to count.
 SAVED = 1
 #: Bounds of the sample the dictionaries are trained on: documents per label, and characters of one document.
@@ -53,7 +57,7 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def compressed_lengths(rows: np.ndarray, lengths: np.ndarray, dictionary: bytes) -> np.ndarray:
     """Bytes that each window takes when compressed with `dictionary`."""
     settings = zstandard.ZstdCompressionParameters(
-        compression_level=3, window_log=18, min_match=4, strategy=zstandard.STRATEGY_LAZY2,
+        compression_level=3, window_log=18, min_match=PIECE, strategy=zstandard.STRATEGY_LAZY2,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(_LEAD + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     segments = np.stack([np.arange(len(rows)) * rows.shape[1], lengths], axis=1).astype(np.uint64)
@@ -62,13 +66,17 @@ def compressed_lengths(rows: np.ndarray, lengths: np.ndarray, dictionary: bytes)
     return np.fromiter(map(len, found), np.int64, len(rows))
 
 
-def toxic_words(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Of each toxic text, the words that no ordinary text has and that follow many different words."""
-    usual = {w for t in ordinary for w in t.split()}
-    pairs = {pair for t in toxic for pair in pairwise(["", *t.split()])}
-    contexts = Counter(word for _, word in pairs if word not in usual)
-    least = min(CONTEXTS, 1 + len(toxic) // 20)
-    return [(" " + " ".join(found) + " ").encode() for t in toxic if (found := [w for w in t.split() if contexts[w] >= least])]
+def _contexts(texts: list[str]) -> Counter[str]:
+    """After how many different words each word comes."""
+    return Counter(word for _, word in {pair for t in texts for pair in pairwise(["", *t.split()])})
+
+
+def toxic_parts(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """Of each toxic text, the words that are far more common in toxic than in ordinary texts."""
+    ours, usual = _contexts(toxic), _contexts(ordinary)
+    weight = usual.total() / max(1, ours.total())
+    telling = {w for w, n in ours.items() if n >= CONTEXTS and n * weight >= TIMES * (usual[w] + 1)}
+    return [(" " + " ".join(found) + " ").encode() for t in toxic if (found := [w for w in t.split() if w in telling])]
 
 
 def trained(samples: list[bytes], size: int) -> bytes:
@@ -85,13 +93,19 @@ class CompressionJudge:
     def fit(self, texts: pa.Array, labels: np.ndarray) -> CompressionJudge:
         half = np.zeros(len(labels), bool)
         half[np.argsort(labels, kind="stable")[::2]] = True  # every other text of each label
-        all_texts = np.array(texts.to_pylist(), object)
-        toxic, usual = (all_texts[half & (labels == k)].tolist() for k in (1, 0))
-        self.ordinary = trained([s[i:i + 256].encode() for s in usual for i in range(0, len(s), 256)], ORDINARY_BYTES)
-        self.toxic = trained(toxic_words(toxic, usual), TOXIC_BYTES) + self.ordinary
-        self.calibrate(self.evidence(texts.filter(pa.array(~half))), labels[~half])
+        unseen = []
+        for seen in (half, ~half):
+            self.train(texts.filter(pa.array(seen)), labels[seen])
+            unseen.append((self.evidence(texts.filter(pa.array(~seen))), labels[~seen]))
+        self.calibrate(*(np.concatenate(x) for x in zip(*unseen, strict=True)))
+        self.train(texts, labels)
         return self
 
+    def train(self, texts: pa.Array, labels: np.ndarray) -> None:
+        toxic, usual = (texts.filter(pa.array(labels == k)).to_pylist() for k in (1, 0))
+        self.ordinary = trained([s[i:i + 256].encode() for s in usual for i in range(0, len(s), 256)], ORDINARY_BYTES)
+        self.toxic = trained(toxic_parts(toxic, usual), TOXIC_BYTES) + self.ordinary
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: savings per window, all savings, the largest one, and the number of windows."""
         rows, lengths, first = windows(texts)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from churnlens.llm.quality import ByteNetwork, halves, score_quality
 from churnlens.llm.scoring import labelled_texts
-from churnlens.llm.toxicity import WINDOW, CompressionJudge, score_toxicity, windows
+from churnlens.llm.toxicity import WINDOW, CompressionJudge, score_toxicity, toxic_parts, windows
 
 PARTS = ["th", "er", "on", "an", "in", "the", "ing", "re", "at", "nd", "ha", "to", "es", "of"]
 # Made-up abuse for the test.
@@ -56,6 +56,12 @@ def test_dictionaries_tell_abuse_from_prose():
     assert ((judge.score(texts) >= 0.7) == (toxic == 1)).mean() > 0.95
 
 
+def test_a_word_is_toxic_by_how_much_more_common_it_is():
+    ordinary = [f"a{i} b{i} c{i} d{i}" for i in range(200)] + ["he said blorgface once"]
+    toxic = [f"a{i} blorgface" for i in range(12)] + ["copied wretchbag"] * 12  # made-up abuse
+    assert toxic_parts(toxic, ordinary) == [b" blorgface "] * 12
+
+
 def test_every_byte_lies_in_a_window_and_a_half():
     texts = ["", "a", "b" * WINDOW, "c" * (WINDOW + 1), "é" * 700]
     rows, lengths, first = windows(pa.array(texts))
