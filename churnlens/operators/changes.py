@@ -55,7 +55,7 @@ def valid_changes(feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) ->
     """
     cols = ["customer_id", "op", "source", "changed_at", *attributes]
     return (feed.where(F.col("op").isin(*VALID_OPS))
-            .groupBy("change_id").agg(F.min(F.struct("loaded_at", *cols)).alias("_d"))
+            .groupBy("change_id").agg(F.min(F.struct(*dict.fromkeys(["loaded_at", *cols]))).alias("_d"))
             .select("change_id", *[F.col(f"_d.{c}").alias(c) for c in cols]))
 
 
@@ -174,7 +174,7 @@ MRR_FIELDS = ["churned", "monthly_revenue"]
 _BASE_ORDER_TS = "1900-01-01 00:00:00"
 
 
-def _sequence(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+def state_sequence(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Base rows and valid changes of each customer as one ordered sequence.
 
     Base rows come first (ordered at a fixed early time with change_id NULL
@@ -202,7 +202,7 @@ def with_previous_state(subs: DataFrame, feed: DataFrame, attributes: list[str]
 
     Both have `kind`, `op` and the given attributes.
     """
-    seq = _sequence(subs, feed, attributes)
+    seq = state_sequence(subs, feed, attributes)
     linked = with_neighbours(seq, "customer_id", ["changed_at", "change_id"], ["kind", "op", *attributes],
                              hour_bucket("changed_at"), next_name="_unused")
     return linked.drop("_unused").where(F.col("kind") == "change")
@@ -236,22 +236,24 @@ def plan_migration_matrix(subs: DataFrame, feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("moves")).orderBy(F.col("moves").desc(), "from_plan", "to_plan"))
 
 
-def customer_history(subs: DataFrame, feed: DataFrame, base_from: str = FEED_START) -> DataFrame:
-    """Every version of each customer record with its validity interval.
+def with_end(steps: DataFrame) -> DataFrame:
+    """A customer's steps (`state_sequence`) with `ends_at`, the time of the next one."""
+    linked = with_neighbours(steps, "customer_id", ["changed_at", "change_id"], [], hour_bucket("changed_at"), prev_name="_unused")
+    return linked.withColumn("ends_at", F.col("next.changed_at")).drop("_unused", "next")
+
+
+def versions(steps: DataFrame, base_from: str = FEED_START) -> DataFrame:
+    """Every version of each customer record with its validity interval, from steps with their ends.
 
     The extract row is a version from `base_from`; each upsert starts a
     version at its changed_at; a delete starts none.  A version ends where
     the next change begins; empty intervals are left out.
     """
-    seq = _sequence(subs, feed)
-    linked = with_neighbours(seq, "customer_id", ["changed_at", "change_id"], [],
-                             hour_bucket("changed_at"), prev_name="_unused")
-    versions = linked.where((F.col("kind") == "base") | (F.col("op") == "upsert")).select(
+    rows = steps.where((F.col("kind") == "base") | (F.col("op") == "upsert")).select(
         "customer_id", *ATTRIBUTE_COLUMNS,
         F.when(F.col("kind") == "base", at_utc(base_from)).otherwise(F.col("changed_at")).alias("valid_from"),
-        F.col("next.changed_at").alias("valid_to"),
-        F.col("change_id"))
-    return versions.where(F.col("valid_to").isNull() | (F.col("valid_from") != F.col("valid_to")))
+        F.col("ends_at").alias("valid_to"), "change_id")
+    return rows.where(F.col("valid_to").isNull() | (F.col("valid_from") != F.col("valid_to")))
 
 
 def change_sessions(feed: DataFrame, gap_minutes: int = 30) -> DataFrame:

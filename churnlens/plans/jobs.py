@@ -211,10 +211,9 @@ def plan_migration_matrix(spark, data_dir):
 
 
 def customer_history(spark, data_dir, output_dir=None):
-    """Full version history of every customer, stored as a table."""
-    from churnlens.operators import changes
-    df = changes.customer_history(_subs(spark, data_dir), _feed(spark, data_dir))
-    return store.publish(df, output_root(spark, output_dir, data_dir), "customer_history")
+    """Full version history of every customer, stored by appending what each load changes (see `plans.history`)."""
+    from churnlens.plans import history
+    return history.load_history(spark, _subs(spark, data_dir), _feed(spark, data_dir), output_root(spark, output_dir, data_dir))
 
 
 def change_sessions(spark, data_dir):

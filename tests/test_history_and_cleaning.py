@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from churnlens.functions.text import fold_key
 from churnlens.operators import changes, cleaning, closing, export_history
 from churnlens.operators.text import CATEGORY_COLUMNS
-from churnlens.plans import jobs
+from churnlens.plans import history, jobs, reference_sql
 from churnlens.schemas import ATTRIBUTE_COLUMNS, SUBSCRIPTION_COLUMNS
 from churnlens.sources import csv_lines, store, tables
 from churnlens.streaming import current
+from compare import assert_same, duck
 
 
 def at(day, hour=0):
@@ -106,3 +107,16 @@ def test_change_analyses_read_only_their_columns(spark):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         scans = [x for x in plan.split("ReadSchema: ")[1:] if x.startswith("struct<change_id")]
         assert scans and all("churn_reason" not in x.split("\n")[0] for x in scans), job
+
+
+def test_history_loads_append_and_rewrite_nothing(spark):
+    folder, root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tempfile.mkdtemp(prefix="out-")
+    subs, feed = tables.subscriptions(spark, folder), tables.subscription_changes(spark, folder)
+    early = feed.where(F.crc32(F.col("change_id").cast("string")) % 10 > 0)  # the rest arrives late, between known changes
+    history.load_history(spark, subs, early, root)
+    first = store.read_all(spark, root, history.STEPS).count()
+    got = history.load_history(spark, subs, feed, root)
+    assert_same(got, duck(folder), reference_sql.ALL["customer_history"])
+    assert 0 < store.read_all(spark, root, history.STEPS).count() - first < first / 3
+    history.load_history(spark, subs, feed, root)
+    assert len(store.committed_versions(spark, root, history.STEPS)) == 2
