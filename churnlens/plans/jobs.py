@@ -491,3 +491,35 @@ def reactivation_rate(spark, data_dir):
 def risk_status_backtest(spark, data_dir):
     from churnlens.operators import cancellations
     return cancellations.risk_status_backtest(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def customer_value_forecast(spark, data_dir):
+    from churnlens.operators import cohorts
+    return cohorts.customer_value_forecast(_subs(spark, data_dir))
+
+
+def mrr_restatement(spark, data_dir):
+    from churnlens.operators import restatement
+    return restatement.mrr_restatement(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def seat_movement_by_plan(spark, data_dir):
+    from churnlens.operators import restatement
+    return restatement.seat_movement_by_plan(_subs(spark, data_dir), _feed(spark, data_dir))
+
+
+def repair_customer_records(spark, data_dir, output_dir=None):
+    """Store current customers with bad values replaced from their earlier records, and a list of every repair."""
+    from pyspark.sql import functions as F
+    from churnlens.operators import repairs
+    root = output_root(spark, output_dir, data_dir)
+    repaired = store.publish(repairs.repair_customers(_subs(spark, data_dir), _feed(spark, data_dir)), root, "repaired_customers")
+    store.publish(repaired.select("customer_id", F.inline("repairs")), root, "customer_repairs")
+    return repaired.withColumn("repaired_columns", F.col("repairs.column_name")).drop("repairs")
+
+
+def erase_customers(spark, data_dir, output_dir=None):
+    """Write all customer tables and export lines without deleted customers; returns the receipt (see `plans.erasure`)."""
+    from churnlens.plans import erasure
+    return erasure.erase_customers(spark, _subs(spark, data_dir), _feed(spark, data_dir), tables.export_lines(spark, data_dir),
+                                   output_root(spark, output_dir, data_dir))

@@ -7,7 +7,10 @@ same name returns; tests run both and compare.  Jobs with no exact result
 
 from __future__ import annotations
 
-from churnlens.operators import alerts, cancellations, changes, churn, closing, comparisons, quality, retention, risk, trends, value
+from churnlens.operators import (
+    alerts, cancellations, changes, churn, closing, cohorts, comparisons, quality, repairs, restatement, retention, risk, trends, value,
+)
+from churnlens.plans import erasure
 
 ALL: dict[str, str] = {
     "overall_churn": churn.OVERALL_CHURN_SQL,
@@ -54,4 +57,11 @@ ALL: dict[str, str] = {
     "annual_billing_effect": comparisons.ANNUAL_BILLING_EFFECT_SQL,
     "reactivation_rate": cancellations.REACTIVATION_RATE_SQL,
     "risk_status_backtest": cancellations.RISK_STATUS_BACKTEST_SQL,
+    "cohort_retention": cohorts.COHORT_RETENTION_SQL,
+    "churn_survival_by_plan": cohorts.CHURN_SURVIVAL_BY_PLAN_SQL,
+    "customer_value_forecast": cohorts.CUSTOMER_VALUE_FORECAST_SQL,
+    "mrr_restatement": restatement.MRR_RESTATEMENT_SQL,
+    "seat_movement_by_plan": restatement.SEAT_MOVEMENT_BY_PLAN_SQL,
+    "repair_customer_records": repairs.REPAIR_CUSTOMER_RECORDS_SQL,
+    "erase_customers": erasure.ERASE_CUSTOMERS_SQL,
 }
