@@ -24,7 +24,7 @@ batches gives the same state as applying it at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import changes
@@ -38,25 +38,50 @@ BAD_OPS = "quarantine_change_ops"
 BAD_BASE = "quarantine_conflicting_customers"
 
 
+def part_of_customer() -> Column:
+    return F.pmod(F.hash("customer_id"), F.lit(PARTS))
+
+
+def starting_state(subs: DataFrame) -> DataFrame:
+    """The usable extract rows as a state that no change has touched."""
+    return (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
+            .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
+
+
+def merge_into_parts(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: str, name: str) -> list[int]:
+    """Apply `feed` to the stored state `name`, rewriting only parts that its customers are in; return those parts.
+
+    The first call starts from the extract and writes all parts.  Applying the
+    same rows again changes nothing.
+    """
+    first = starting_state(subs)
+    is_new = store.read_parts(spark, root, name, first.schema, []) is None
+    valid = feed.where(F.col("op").isin(*changes.VALID_OPS))
+    touched = [r["part"] for r in valid.select(part_of_customer().alias("part")).distinct().collect()]  # at most PARTS rows
+    if is_new or touched:
+        state = first if is_new else store.read_parts(spark, root, name, first.schema, touched)
+        merged = changes.merge_state(state, changes.latest_changes(feed), keep_meta=True)
+        store.publish_parts(merged.withColumn("part", part_of_customer()), root, name)
+    return list(range(PARTS)) if is_new else touched
+
+
+def stored_state(spark: SparkSession, subs: DataFrame, root: str, name: str, parts: list[int] | None = None) -> DataFrame:
+    """The stored state, or some of its parts, tombstones included; the extract's state if nothing was stored yet."""
+    first = starting_state(subs)
+    state = store.read_parts(spark, root, name, first.schema, parts)
+    return first if state is None else state
+
+
 def apply_feed(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: str) -> DataFrame:
-    part = F.pmod(F.hash("customer_id"), F.lit(PARTS))
-    first = (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
-             .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
-    stored = lambda parts=None: store.read_parts(spark, root, STATE, first.schema, parts)
-    is_new = stored([]) is None
-    if is_new:
-        store.publish(changes.conflicting_base_ids(subs), root, BAD_BASE)
     applied = store.read_all(spark, root, APPLIED)
+    if applied is None:
+        store.publish(changes.conflicting_base_ids(subs), root, BAD_BASE)
     pending = feed if applied is None else feed.join(applied, "change_id", "left_anti")
     pending = pending.persist()
     try:
         store.append_new(changes.invalid_op_rows(pending), root, BAD_OPS, key="change_id")
-        valid = pending.where(F.col("op").isin(*changes.VALID_OPS))
-        touched = [r["part"] for r in valid.select(part.alias("part")).distinct().collect()]  # at most PARTS rows
-        if is_new or touched:
-            merged = changes.merge_state(first if is_new else stored(touched), changes.latest_changes(pending), keep_meta=True)
-            store.publish_parts(merged.withColumn("part", part), root, STATE)
-            store.append_new(valid.select("change_id").distinct(), root, APPLIED, key="change_id")
+        if merge_into_parts(spark, subs, pending, root, STATE):
+            store.append_new(pending.where(F.col("op").isin(*changes.VALID_OPS)).select("change_id").distinct(), root, APPLIED, key="change_id")
     finally:
         pending.unpersist()
-    return changes.current_rows(stored())
+    return changes.current_rows(stored_state(spark, subs, root, STATE))

@@ -6,13 +6,13 @@ commits each micro-batch once (`BatchLog`), so stopping and restarting a
 stream gives the same final rows as an uninterrupted run.
 
 * `stream_subscription_state` upserts each batch's winning changes into
-  the current-state table; a late change still wins if its changed_at is
+  the current-state table, of which it rewrites only the parts that hold
+  their customers; a late change still wins if its changed_at is
   newer than the change that set the stored row, and deletes leave
   tombstones so an older change arriving later cannot revive a customer.
-* `live_mrr_by_plan` does the same and updates per-plan totals by
-  retracting each touched customer's old contribution and adding its new
-  one.  State and totals of a batch become visible together, by the one
-  entry in the batch log.
+* `live_mrr_by_plan` does the same and then sums up the rewritten parts anew.
+  A batch that was cut off is simply applied again: neither step adds to
+  what an earlier attempt left.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.flags import is_active
 from churnlens.operators import changes
+from churnlens.plans import merge
 from churnlens.schemas import SUBSCRIPTION_CHANGES
 from churnlens.sources import store
 from churnlens.streaming.runner import BatchLog, read_stream, run_until_done
@@ -38,17 +40,6 @@ def _feed_stream(spark: SparkSession, feed_path: str) -> DataFrame:
     return read_stream(spark, feed_path, SUBSCRIPTION_CHANGES)
 
 
-def _merge_batch(spark, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new state with change metadata, winners of this batch)."""
-    winners = changes.latest_changes(batch)
-    return changes.merge_state(state, winners, keep_meta=True), winners
-
-
-def _initial_state(subs: DataFrame) -> DataFrame:
-    return (changes.base_rows(subs).withColumn("_changed_at", F.lit(None).cast("timestamp"))
-            .withColumn("_change_id", F.lit(None).cast("bigint")).withColumn("_deleted", F.lit(False)))
-
-
 def stream_subscription_state(spark: SparkSession, subs: DataFrame, feed_path: str, root: str,
                               name: str = STATE) -> DataFrame:
     """Keep a current-state table of customers while the feed streams in; return the final state."""
@@ -57,64 +48,47 @@ def stream_subscription_state(spark: SparkSession, subs: DataFrame, feed_path: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        quarantine = changes.invalid_op_rows(batch)
         v = log.version(batch_id)
-        store.write_version(quarantine, root, f"{name}_quarantine", v)
-        state = store.read_latest(spark, root, name)
-        state = _initial_state(subs) if state is None else state
-        merged, _ = _merge_batch(spark, batch.where(F.col("op").isin(*changes.VALID_OPS)), state)
-        store.publish(merged, root, name, v)
+        store.write_version(changes.invalid_op_rows(batch), root, f"{name}_quarantine", v)
+        merge.merge_into_parts(spark, subs, batch, root, name)
         log.commit(v)
 
     run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
-    final = store.read_latest(spark, root, name)
-    return changes.current_rows(final if final is not None else _initial_state(subs))
+    return changes.current_rows(merge.stored_state(spark, subs, root, name))
 
 
-def _contribution(state: DataFrame, sign: int) -> DataFrame:
-    active = changes.current_rows(state).where(F.col("churned") == "No")
-    return active.select("plan", F.lit(sign).alias("n"),
-                         (F.coalesce(F.col("monthly_revenue"), F.lit(0)) * F.lit(sign)).alias("mrr"))
+def _plan_totals(state: DataFrame) -> DataFrame:
+    """Active customers and MRR for each part of the state and plan.
+
+    Plans without active customers are kept, so that every part has rows that replace its older ones.
+    """
+    active = is_active() & ~F.col("_deleted")
+    return state.groupBy(merge.part_of_customer().alias("part"), "plan").agg(
+        F.count(F.when(active, 1)).alias("active_customers"),
+        F.sum(F.when(active, F.coalesce("monthly_revenue", F.lit(0))).otherwise(0)).cast("decimal(38,2)").alias("total_mrr"))
 
 
 def live_mrr_by_plan(spark: SparkSession, subs: DataFrame, feed_path: str, root: str,
                      name: str = "live_mrr_by_plan") -> DataFrame:
     """Active customers and MRR per plan, kept current as the feed streams in."""
     log = BatchLog(spark, root, name)
-    state_name, totals_name = f"{name}_state", name
+    state_name = f"{name}_state"
+    start = _plan_totals(merge.starting_state(subs))
 
-    def last(table: str) -> DataFrame | None:
-        """`table` as the last finished batch left it."""
-        return store.read_versions(spark, root, table, log.versions()[-1:])
+    def stored(parts: list[int] | None = None) -> DataFrame | None:
+        return store.read_parts(spark, root, name, start.drop("part").schema, parts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        v = log.version(batch_id)
-        state, totals = last(state_name), last(totals_name)
-        if state is None:
-            state = _initial_state(subs)
-            totals = changes.live_mrr_by_plan(state).select("plan", "active_customers", "total_mrr")
-        merged, winners = _merge_batch(spark, batch.where(F.col("op").isin(*changes.VALID_OPS)), state)
-        merged = spark.read.parquet(store.write_version(merged, root, state_name, v))
-        touched = winners.select("customer_id")
-        before = state.join(touched, "customer_id", "left_semi")
-        after = merged.join(touched, "customer_id", "left_semi")
-        delta = (_contribution(before, -1).unionByName(_contribution(after, 1))
-                 .groupBy("plan").agg(F.sum("n").alias("dn"), F.sum("mrr").alias("dm")))
-        t, d = totals.alias("t"), delta.alias("d")
-        new_totals = (t.join(d, F.col("t.plan").eqNullSafe(F.col("d.plan")), "full_outer").select(
-            F.coalesce(F.col("t.plan"), F.col("d.plan")).alias("plan"),
-            (F.coalesce(F.col("t.active_customers"), F.lit(0)) + F.coalesce(F.col("d.dn"), F.lit(0)))
-            .cast("bigint").alias("active_customers"),
-            (F.coalesce(F.col("t.total_mrr"), F.lit(0)) + F.coalesce(F.col("d.dm"), F.lit(0)))
-            .cast("decimal(38,2)").alias("total_mrr"))
-            .where(F.col("active_customers") != 0))
-        store.write_version(new_totals, root, totals_name, v)
-        log.commit(v)
+        touched = merge.merge_into_parts(spark, subs, batch, root, state_name)
+        if stored([]) is None:  # a first batch that was cut off may have left a state without totals
+            touched = None
+        if touched != []:
+            store.publish_parts(_plan_totals(merge.stored_state(spark, subs, root, state_name, touched)), root, name)
+        log.commit(log.version(batch_id))
 
     run_until_done(_feed_stream(spark, feed_path), handle, _checkpoint(root, name), name)
-    final = last(totals_name)
-    if final is None:
-        return changes.live_mrr_by_plan(_initial_state(subs))
-    return final
+    totals = stored()
+    return (start if totals is None else totals).groupBy("plan").agg(
+        F.sum("active_customers").alias("active_customers"), F.sum("total_mrr").cast("decimal(38,2)").alias("total_mrr")).where("active_customers > 0")

@@ -68,6 +68,15 @@ def test_live_mrr_stream_retracts_old_contributions(spark, small_dir):
     assert_same(result, duck(small_dir), reference_sql.ALL["live_mrr_by_plan"])
 
 
+def test_live_mrr_stream_goes_on_after_a_first_batch_that_was_cut_off(spark, small_dir):
+    root, subs = tempfile.mkdtemp(prefix="out-"), tables.subscriptions(spark, small_dir)
+    changed = tables.subscription_changes(spark, small_dir)
+    merge.merge_into_parts(spark, subs, changed, root, "live_mrr_by_plan_state")
+    work = tempfile.mkdtemp(prefix="feed-")
+    changed.limit(3).coalesce(1).write.mode("append").parquet(work)
+    assert_same(feed.live_mrr_by_plan(spark, subs, work, root), duck(small_dir), reference_sql.ALL["live_mrr_by_plan"])
+
+
 def test_window_streams_count_redeliveries_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="feed-")
     _split_by(tables.table_path(small_dir, "subscription_changes"), work, "loaded_at, change_id", 3)
