@@ -234,13 +234,13 @@ def time_to_first_change(subs: DataFrame, feed: DataFrame, feed_start: str = FEE
     rows = start.join(first, "customer_id", "left").select("starting_plan", micros.alias("_us"))
     g = rows.groupBy("starting_plan").agg(
         F.count(F.lit(1)).alias("customers"), F.count("_us").alias("changed_customers"),
-        F.sum("_us").alias("_sum_us"),
+        F.sum(whole(F.col("_us"))).alias("_sum_us"),  # microseconds of some million customers exceed a long
         F.count(F.when(F.col("_us") < within_days * 86_400_000_000, 1)).alias("changed_within_days"))
     hour_us = F.lit(3_600_000_000).cast(WHOLE)
     return g.select(
         "starting_plan", "customers", "changed_customers",
         percent(F.col("changed_customers"), F.col("customers")).alias("changed_pct"),
-        rounded_ratio(whole(F.col("_sum_us")), whole(F.col("changed_customers")) * hour_us)
+        rounded_ratio(F.col("_sum_us"), whole(F.col("changed_customers")) * hour_us)
         .alias("avg_hours_to_first_change"),
         "changed_within_days").orderBy(F.col("customers").desc(), "starting_plan")
 

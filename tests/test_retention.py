@@ -120,3 +120,12 @@ def test_time_to_first_change(spark):
         {"customer_id": ids[3], "changed_at": at(1, 2)}])                   # not paying at the start
     got = [tuple(r) for r in retention.time_to_first_change(subs, feed).collect()]
     assert got == [("Pro", 3, 2, D("66.67"), D("111.00"), 1)]
+
+
+def test_hours_to_first_change_of_many_customers(spark):
+    # In microseconds, the waiting times add up to more than a long can hold.
+    subs = B.subs(spark, _paying(60, plan="Pro"))
+    feed = B.changes(spark, [{"customer_id": f"CUS{i:012d}", "changed_at": dt.datetime(9000, 1, 1)} for i in range(60)])
+    got = retention.time_to_first_change(subs, feed).first()
+    hours = (dt.datetime(9000, 1, 1) - dt.datetime(2026, 7, 1)).days * 24
+    assert (got.customers, got.changed_customers, got.avg_hours_to_first_change) == (60, 60, D(hours))
