@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import stored
+from churnlens.llm.storage import stored, written
 from churnlens.llm.tokens import WordTable
 from churnlens.llm.words import slices, utf8
 from churnlens.sources.tables import table_path
@@ -125,15 +125,20 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096 tokens."""
-    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer)
+    """Where each piece of each document lies in training sequences of 4096 tokens, with a checksum of its ids."""
+    return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer).drop("ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize and pack documents; each piece is described by a checksum of its ids.
+    """Tokenize and pack documents: the token ids of each piece, their checksum, and the place of the piece.
 
-    A null text counts as empty: it is one piece that holds only the end mark.
+    `ids` holds little-endian 32-bit numbers.  The ids of a sequence's pieces,
+    joined by offset, are the sequence.  A null text counts as empty: it is one
+    piece that holds only the end mark.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces)
+    # Numbered before they are written, so that the numbers last.  Packing only needs lengths, not ids.
+    pieces = written(tokenized_pieces(docs, path).select(
+        F.monotonically_increasing_id().alias("number"), "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"))
+    places = pack(pieces.select("number", "length")).drop("length")
+    return pieces.join(places, "number").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

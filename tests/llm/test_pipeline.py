@@ -2,11 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from churnlens.llm import cuckoo, near_copies
-from corpus_pipeline import STAGES, good_quality, one_of_each_text, one_of_near_copies, run
+from corpus_pipeline import STAGES, good_quality, one_of_each_text, one_of_near_copies, packed, run
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,20 @@ def test_own_columns_keep_their_names(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).selectExpr("doc_id", "text", "1 as score", "2 as own_score")
     got = good_quality(spark, docs, small_dir)
     assert got.columns == docs.columns and {(r.score, r.own_score) for r in got.collect()} == {(1, 2)}
+
+
+def test_the_last_stage_gives_whole_training_sequences(spark, small_dir):
+    texts = ["one two three", None, "word " * 6000, "four five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sequences, starts = {}, {}
+    for r in packed(spark, docs, small_dir).collect():  # rows come in the order of their sequence
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(sequences.setdefault(r.sequence_id, [])) == r.offset and len(ids) == r.length
+        sequences[r.sequence_id] += ids
+        starts[r.doc_id, r.start] = r.sequence_id, r.offset, r.length
+    found = {d: [] for d in range(len(texts))}
+    for (d, _), (sequence, offset, length) in sorted(starts.items()):
+        found[d] += sequences[sequence][offset:offset + length]
+    assert found == {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t in enumerate(texts)}
+    assert sorted(map(len, sequences.values())) == [sum(map(len, found.values())) - 4096, 4096]
