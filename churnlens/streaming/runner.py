@@ -22,13 +22,19 @@ from pyspark.sql.utils import AnalysisException
 from churnlens.sources import store
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table `path`: a folder of files, or one file.
 
+    A batch takes all files that have arrived, or at most `files_per_batch`.
+    Jobs correct stored results in every batch, so catching up in many small
+    ones would read and write those results again for each.
+
     A single file is streamed from its folder through a file-name filter,
     since the file source watches folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

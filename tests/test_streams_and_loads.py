@@ -17,6 +17,7 @@ from churnlens.operators import changes
 from churnlens.plans import ingest, merge, reference_sql
 from churnlens.sources import csv_export, csv_lines, tables
 from churnlens.streaming import current, exports, feed
+from churnlens.streaming.runner import BatchLog
 from compare import assert_same, duck, rows_of_spark
 
 
@@ -86,6 +87,13 @@ def test_window_streams_count_redeliveries_once(spark, small_dir):
     assert_same(current.daily_cancellations(spark, work, root), con, reference_sql.ALL["daily_cancellations"])
 
 
+def test_a_stream_catches_up_in_one_batch(spark, small_dir):
+    work, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="out-")
+    _split_by(tables.table_path(small_dir, "subscription_changes"), work, "loaded_at, change_id", 5)
+    assert_same(current.daily_cancellations(spark, work, root), duck(small_dir), reference_sql.ALL["daily_cancellations"])
+    assert len(BatchLog(spark, root, "daily_cancellations").versions()) == 1
+
+
 def test_merge_in_two_loads_equals_one(spark, small_dir):
     subs = tables.subscriptions(spark, small_dir)
     fd = tables.subscription_changes(spark, small_dir)
