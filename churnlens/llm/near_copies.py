@@ -9,8 +9,9 @@ than the bound (per band of sizes), the first in an order that holds for all
 sets, two similar sets agree in at least one of them.  An equi-join on cells
 therefore misses no pair.  Cells with rare shingles come first in that order, so
 documents that share only a common passage hardly ever meet.
-A second sketch keeps only the parity of each of its 1024 cells.  Its Hamming
-distance rules out most wrong candidates, and the real sets decide on the rest.
+A second sketch keeps only the parity of each of its cells, at least two for
+each shingle.  Its Hamming distance rules out nearly all wrong candidates, and
+the real sets decide on the rest.
 
 Large groups need no list of all pairs.  Each document is compared with one hub
 per cell, which joins most of a group.  Where many documents of a cell are still
@@ -42,7 +43,7 @@ CELLS = 3
 #: Up to so many sets that share a cell are joined pair by pair.  Larger crowds are compared in blocks of so many sets.
 CROWD = 50
 BLOCK = 4000
-#: Bits of the sketch that candidates are compared by.
+#: Least bits of the sketch that candidates are compared by.  Sketches of larger sets are 2, 4, 8... times as long.
 SKETCH_BITS = 1024
 #: Ids of eight bytes that may be sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -151,15 +152,33 @@ def _set_rows(size: int, whole: bool):
             if whole:
                 yield pa.RecordBatch.from_arrays([b.column("row"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))], ["row", "shingles"])
                 continue
-            place = np.repeat(np.arange(b.num_rows), np.diff(first)) * SKETCH_BITS + (mix(shingles, 7) % np.uint64(SKETCH_BITS)).astype(np.int64)
-            odd = (np.bincount(place, minlength=b.num_rows * SKETCH_BITS) & 1).astype(bool)
-            sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
+            sketch = _sketches(shingles, first)
             sums = [np.r_[np.uint64(0), np.cumsum(mix(shingles, salt))] for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("row"), pa.array(np.diff(first)), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums), sketch],
                                              ["doc_id", "row", "n_shingles", "set_a", "set_b", "sketch"])
     return rows
 
 
+def _sketches(shingles: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """The parity sketch of each set, with a power of two of bits: a longer one can be folded to the length of a shorter one."""
+    sizes = np.diff(first)
+    bits = SKETCH_BITS << np.ceil(np.log2(np.maximum(1, 2 * sizes / SKETCH_BITS))).astype(np.int64)
+    at = np.r_[0, np.cumsum(bits // 64)]
+    place = mix(shingles, 7) & np.repeat(bits - 1, sizes).astype(np.uint64)
+    words = np.zeros(at[-1], np.uint64)
+    np.bitwise_xor.at(words, np.repeat(at[:-1], sizes) + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(words.view(np.int64)))
+
+
+def _folded(words: np.ndarray, at: np.ndarray, which: np.ndarray, length: int) -> np.ndarray:
+    """The sketches `which`, folded to `length` words each; sketch i has words at[i] to at[i + 1]."""
+    out, own = np.empty((len(which), length), np.uint64), (at[1:] - at[:-1])[which]
+    for n in np.unique(own):
+        some = np.flatnonzero(own == n)
+        out[some] = np.bitwise_xor.reduce(words[at[which[some]][:, None] + np.arange(n)].reshape(len(some), -1, length), axis=1)
+    return out
+
+
 def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by cell and row: the distinct rows of cells that several rows have."""
     held, shared = None, False
@@ -258,17 +277,26 @@ def _near_in_crowds(members: DataFrame, same: DataFrame, percent: int) -> DataFr
 
     def near(table: pa.Table) -> pa.Table:
         node, size, root, first = (table.column(c).to_numpy() for c in ("node", "n_shingles", "root", "first"))
-        sketch = table.column("sketch").combine_chunks().values.to_numpy().view(np.uint64).reshape(len(node), -1)
+        lists = table.column("sketch").combine_chunks()
+        words, at = lists.flatten().to_numpy().view(np.uint64), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        length, sketch = np.diff(at), _folded(words, at, np.arange(len(node)), SKETCH_BITS // 64)
+        near_enough = lambda bits, total: bits * (100 + percent) <= total * (100 - percent)
         left = np.arange(len(node)) if table.column("alone")[0].as_py() else np.flatnonzero(first)
         right = left if table.column("alone")[0].as_py() else np.flatnonzero(~first)
         found, step = [np.zeros((0, 2), np.int64)], max(1, 2_000_000 // (SKETCH_BITS // 64 * max(1, len(right))))
         for i in range(0, len(left), step):
             some = left[i:i + step]
             bits = np.bitwise_count(sketch[some][:, None] ^ sketch[right][None]).sum(axis=2, dtype=np.int64)
-            total = size[some][:, None] + size[right][None]
-            a, b = np.nonzero((bits * (100 + percent) <= total * (100 - percent)) & (root[some][:, None] != root[right][None]))
-            pair = np.sort(np.c_[node[some[a]], node[right[b]]], axis=1)
-            found.append(np.unique(pair, axis=0))
+            n, m = size[some][:, None], size[right][None]
+            a, b = np.nonzero(near_enough(bits, n + m) & (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent) & (root[some][:, None] != root[right][None]))
+            a, b = some[a], right[b]
+            shorter = np.minimum(length[a], length[b])
+            for n in np.unique(shorter[shorter > SKETCH_BITS // 64]):
+                pairs = np.flatnonzero(shorter == n)
+                for of in np.array_split(pairs, len(pairs) * n // 2_000_000 + 1):
+                    bits = np.bitwise_count(_folded(words, at, a[of], n) ^ _folded(words, at, b[of], n)).sum(axis=1, dtype=np.int64)
+                    shorter[of[~near_enough(bits, size[a[of]] + size[b[of]])]] = 0
+            found.append(np.unique(np.sort(np.c_[node[a], node[b]][shorter > 0], axis=1), axis=0))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
@@ -276,9 +304,14 @@ def _near_in_crowds(members: DataFrame, same: DataFrame, percent: int) -> DataFr
 
 
 def _near_sketches(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose sketches differ in no more bits than similar sets may differ in shingles."""
+    """Those pairs whose sketches differ in no more bits than similar sets may differ in shingles.
+
+    One set of a pair is less than twice as large as the other, so its sketch is at most twice as long.
+    """
     of = lambda x: nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"{x}_sketch"), F.col("n_shingles").alias(f"{x}_size"))
-    bits = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    xor = lambda x, y: F.zip_with(x, y, lambda v, w: v.bitwiseXOR(w))
+    half = lambda x, y: F.when(F.size(x) > F.size(y), xor(F.slice(x, 1, F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)))).otherwise(F.col(x))
+    bits = F.aggregate(F.zip_with(half("a_sketch", "b_sketch"), half("b_sketch", "a_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     return written(pairs.join(of("a"), "a").join(of("b"), "b")
                   .where(bits * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b"))
 

@@ -6,10 +6,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.llm.cuckoo import CuckooIndex, find_exact_copies
 from churnlens.llm import near_copies
-from churnlens.llm.near_copies import _cells, find_near_copies
+from churnlens.llm.near_copies import _cells, _sketches, find_near_copies
 from churnlens.llm.words import BUCKET_BITS
 
 
@@ -121,6 +122,20 @@ def test_a_crowd_of_dissimilar_texts_is_not_paired(spark, monkeypatch):
     assert sum(x.count() for x in made) < 40 * len(rows)
 
 
+def test_sketches_tell_long_texts_apart(spark):
+    rng = np.random.default_rng(6)
+    new = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    long, shorter = new(5000), new(1060)
+    sets = [long, np.r_[long[200:], new(200)], np.r_[long[2000:], new(2000)], long[1000:], shorter, shorter[:1000], np.r_[shorter[600:], new(600)]]
+    sketches = _sketches(np.concatenate(sets), np.r_[0, np.cumsum([len(x) for x in sets])]).to_pylist()
+    same = spark.createDataFrame([(i, k, len(x)) for i, (k, x) in enumerate(zip(sketches, sets, strict=True))], "node long, sketch array<long>, n_shingles long")
+    sizes = same.select("node", "n_shingles")
+    pairs = sizes.alias("a").join(sizes.alias("b"), F.expr("a.node < b.node and " + near_copies._sizes_fit("a.n_shingles", "b.n_shingles", 75))).selectExpr("a.node a", "b.node b")
+    members = sizes.selectExpr("0L hub", "node", "n_shingles", "node root")
+    for found in (near_copies._near_sketches(pairs, same, 85), near_copies._near_in_crowds(members, same, 85)):
+        assert sorted(map(tuple, found.collect())) == [(0, 1), (4, 5)]
+
+
 def test_too_low_a_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="from 60"):
         find_near_copies(spark.createDataFrame([(1, "a")], "doc_id long, text string"), percent=50)
