@@ -171,7 +171,7 @@ def change_feed_quality(feed: DataFrame) -> DataFrame:
 # Ordered sequences per customer ----------------------------------------------
 
 MRR_FIELDS = ["churned", "monthly_revenue"]
-_BASE_ORDER_TS = "1900-01-01 00:00:00"
+BASE_ORDER_TS = "1900-01-01 00:00:00"
 
 
 def state_sequence(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
@@ -182,7 +182,7 @@ def state_sequence(subs: DataFrame, feed: DataFrame, attributes: list[str] = ATT
     """
     ch = valid_changes(feed, attributes).select("customer_id", "changed_at", "change_id", F.lit("change").alias("kind"),
                                     "op", *attributes)
-    base = base_rows(subs).select("customer_id", at_utc(_BASE_ORDER_TS).alias("changed_at"),
+    base = base_rows(subs).select("customer_id", at_utc(BASE_ORDER_TS).alias("changed_at"),
                                   F.lit(None).cast("bigint").alias("change_id"), F.lit("base").alias("kind"),
                                   F.lit(None).cast("string").alias("op"), *attributes)
     return ch.unionByName(base)

@@ -35,23 +35,36 @@ def load_history(spark: SparkSession, subs: DataFrame, feed: DataFrame, root: st
     again later is ignored.
     """
     stored = store.read_all(spark, root, STEPS)
-    unseen = [F.lit(None).cast("timestamp").alias("ends_at"), F.lit(True).alias("new")]
     if stored is None:
-        steps = changes.state_sequence(subs, feed).select("*", *unseen)
-        store.publish(_ended(steps), root, STEPS)
+        first = store.publish(_first_steps(subs, feed), root, STEPS)
+        return changes.versions(first)  # one load has one row for each step
     else:
         late = feed.join(stored.select("change_id"), "change_id", "left_anti")
         fresh = changes.valid_changes(late).drop("source").withColumn("kind", F.lit("change")).persist()
         try:
             if not fresh.isEmpty():
                 known = _current(stored.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi"))
-                steps = fresh.select("*", *unseen).unionByName(known.withColumn("new", F.lit(False)))
+                steps = fresh.select("*", F.lit(None).cast("timestamp").alias("ends_at"), F.lit(True).alias("new")).unionByName(known.withColumn("new", F.lit(False)))
                 store.publish(_ended(steps), root, STEPS)
         finally:
             fresh.unpersist()
     return changes.versions(_current(store.read_all(spark, root, STEPS)))
 
 
+def _first_steps(subs: DataFrame, feed: DataFrame) -> DataFrame:
+    """All steps with their ends.
+
+    Ends are found from ids and times alone.  Then they are joined to the records
+    where those are already, by change and by customer, so records move only once.
+    """
+    ends = changes.with_end(changes.state_sequence(subs, feed, []))
+    changed = changes.valid_changes(feed).drop("source").withColumn("kind", F.lit("change"))
+    base = (changes.base_rows(subs).withColumn("changed_at", changes.at_utc(changes.BASE_ORDER_TS)).withColumn("change_id", F.lit(None).cast("bigint"))
+            .withColumn("op", F.lit(None).cast("string")).withColumn("kind", F.lit("base")))
+    return (changed.join(ends.where("kind = 'change'").select("change_id", "ends_at"), "change_id")
+            .unionByName(base.join(ends.where("kind = 'base'").select("customer_id", "ends_at"), "customer_id")))
+
+
 def _ended(steps: DataFrame) -> DataFrame:
     """The steps that are new or end sooner than before."""
     linked = changes.with_end(steps.withColumnRenamed("ends_at", "ended_at"))

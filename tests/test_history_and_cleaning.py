@@ -120,3 +120,12 @@ def test_history_loads_append_and_rewrite_nothing(spark):
     assert 0 < store.read_all(spark, root, history.STEPS).count() - first < first / 3
     history.load_history(spark, subs, feed, root)
     assert len(store.committed_versions(spark, root, history.STEPS)) == 2
+
+
+def test_first_load_moves_each_record_once(spark):
+    subs, feed = builders.subs(spark, [{"customer_id": "a"}]), builders.changes(spark, [{"customer_id": "a", "changed_at": dt.datetime(2026, 7, 2)}])
+    steps = history._first_steps(subs, feed)
+    assert steps.count() == 2
+    plan = steps._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line or line.startswith("Window [")]
+    assert windows and not any("feature_usage_pct" in line for line in windows)
