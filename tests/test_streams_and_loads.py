@@ -87,6 +87,21 @@ def test_window_streams_count_redeliveries_once(spark, small_dir):
     assert_same(current.daily_cancellations(spark, work, root), con, reference_sql.ALL["daily_cancellations"])
 
 
+def test_later_batches_correct_windows_and_bring_headers(spark, small_dir):
+    feed_dir, lines_dir, staged, root = (tempfile.mkdtemp(prefix=f"{p}-") for p in ("feed", "lines", "staged", "out"))
+    for table, order, work in (("subscription_changes", "loaded_at, change_id", feed_dir), ("subscription_export_lines", "line_no = 1, line_id DESC", lines_dir)):
+        for i, f in enumerate(_split_by(tables.table_path(small_dir, table), staged, order, 3)):
+            shutil.copy(f, os.path.join(work, f"{i}.parquet"))
+            if work == feed_dir:
+                hourly, daily = current.hourly_change_counts(spark, work, root), current.daily_cancellations(spark, work, root)
+            else:
+                streamed = exports.stream_export_ingest(spark, work, root)
+    assert_same(hourly, duck(small_dir), reference_sql.ALL["hourly_change_counts"])
+    assert_same(daily, duck(small_dir), reference_sql.ALL["daily_cancellations"])
+    batch, _ = csv_lines.parse_subscription_exports(tables.export_lines(spark, small_dir))
+    assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
 def test_a_stream_catches_up_in_one_batch(spark, small_dir):
     work, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="out-")
     _split_by(tables.table_path(small_dir, "subscription_changes"), work, "loaded_at, change_id", 5)
