@@ -31,14 +31,14 @@ def states_on_days(subs: DataFrame, feed: DataFrame, wanted: DataFrame) -> DataF
 
     Customers who are unknown or deleted by then have no row.
     """
-    values = F.struct(*ATTRIBUTE_COLUMNS)
-    daily = (valid_changes(feed).groupBy("customer_id", utc_day("changed_at").alias("day"))
+    values, customers = F.struct(*ATTRIBUTE_COLUMNS), wanted.select("customer_id").distinct()
+    daily = (valid_changes(feed).join(customers, "customer_id", "left_semi").groupBy("customer_id", utc_day("changed_at").alias("day"))
              .agg(F.max(F.struct("changed_at", "change_id", "op", values.alias("state"))).alias("last"))
              .select("customer_id", "day", F.struct("last.op", "last.state").alias("last"), F.lit(False).alias("asked")))
     asked = wanted.select("customer_id", "day").distinct().withColumn("asked", F.lit(True))
     carried = F.last("last", ignorenulls=True).over(Window.partitionBy("customer_id").orderBy("day", "asked"))
     found = daily.unionByName(asked, allowMissingColumns=True).withColumn("last", carried).where("asked")
-    base = base_rows(subs).select("customer_id", values.alias("base"))
+    base = base_rows(subs.join(customers, "customer_id", "left_semi")).select("customer_id", values.alias("base"))
     state = F.when(F.col("last").isNull(), F.col("base")).when(F.col("last.op") == "upsert", F.col("last.state"))
     return found.join(base, "customer_id", "left").select("customer_id", "day", state.alias("state")).where("state is not null")
 
