@@ -5,7 +5,7 @@ a data line can arrive before its file's header.  Each batch:
 
 1. adds the headers it carries (line 1 of a file) to the headers table;
 2. joins its data lines, plus lines still waiting from earlier batches, to
-   the known headers and parses them exactly as the batch loader does;
+   the known headers and parses them exactly as the batch loader does, each once;
 3. appends good records and quarantined lines, and keeps the lines whose
    header has not arrived yet as the new waiting set.
 
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.schemas import EXPORT_LINES
+from churnlens.schemas import EXPORT_LINES, SUBSCRIPTIONS
 from churnlens.sources import csv_lines, store
 from churnlens.streaming.runner import BatchLog, read_stream, run_until_done
 
@@ -54,10 +55,14 @@ def stream_export_ingest(spark: SparkSession, lines_path: str, root: str,
         body = lines.where(F.col("line_no") > 1)
         if waiting is not None:
             body = body.unionByName(waiting)
-        good, bad = csv_lines.parse_export_lines(body, csv_lines.SUBSCRIPTIONS, heads)
         still = body.join(heads.select("file_name"), "file_name", "left_anti")
-        store.write_version(good, root, records, v)
-        store.write_version(bad, root, quarantine, v)
+        checked = csv_lines.check_export_lines(body, SUBSCRIPTIONS, heads).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = csv_lines.split_checked(checked, SUBSCRIPTIONS)
+            store.write_version(good, root, records, v)
+            store.write_version(bad, root, quarantine, v)
+        finally:
+            checked.unpersist()
         store.write_version(still, root, waiting_t, v)
         log.commit(v)
 

@@ -216,6 +216,13 @@ def test_export_ingest_stream_waits_for_headers(spark):
     assert rows_of_spark(streamed, cols) == rows_of_spark(batch, cols)
 
 
+def test_export_ingest_stream_parses_each_line_once(spark, small_dir, monkeypatch):
+    kept, split = [], csv_lines.split_checked
+    monkeypatch.setattr(csv_lines, "split_checked", lambda checked, schema: kept.append(checked.is_cached) or split(checked, schema))
+    exports.stream_export_ingest(spark, tables.table_path(small_dir, "subscription_export_lines"), tempfile.mkdtemp(prefix="out-"))
+    assert kept == [True]
+
+
 def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
