@@ -9,51 +9,60 @@ every packer leaves at most a few sequences part-filled.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from churnlens.llm.storage import stored, written
 from churnlens.llm.tokens import WordTable
-from churnlens.llm.words import slices, utf8
+from churnlens.llm.words import slices
 from churnlens.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Pieces that one packer takes.
 PACKER_PIECES = 200_000
-
-_tables: dict[str, WordTable] = {}
+#: Texts are tokenized in slices of about this many bytes, each distinct word of a slice once.
+SLICE_BYTES = 8 << 20
+#: Words that a task remembers; only speed depends on it.
+TABLE_WORDS = 500_000
 
 
 def tokenized_pieces(docs: DataFrame, path: str, most: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Documents as token ids with an end mark, cut into pieces of at most `most` tokens.
 
-    Returns doc_id, piece, start, length and ids (little-endian 32-bit).
+    Returns doc_id, piece, start, length, ids_crc32 and ids: little-endian 32-bit
+    numbers, compressed until `unpacked` since they are larger than their text.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _tables:
-            _tables[path] = WordTable(path)
-        table = _tables[path]
-        end = end_id.to_bytes(4, "little")
-        for b in slices(batches):
-            data, at = utf8(b.column("text"))
-            whole = data.tobytes()
-            codes = table.encode([whole[s:e].split() for s, e in zip(at[:-1], at[1:], strict=True)])
+        table = WordTable(path, most=TABLE_WORDS)  # goes with the task, so that later ones have its memory
+        end, codec = end_id.to_bytes(4, "little"), pa.Codec("zstd", 1)
+        for b in slices(batches, most_bytes=SLICE_BYTES):
+            codes = table.encode_texts(b.column("text"))
             out = [(i, k, (ids := code + end)[k * most * 4:(k + 1) * most * 4])
                    for i, code in enumerate(codes) for k in range(len(code) // 4 // most + 1)]
             doc, piece, ids = zip(*out, strict=True)
             piece = np.array(piece, np.int32)
             yield pa.RecordBatch.from_arrays([
                 b.column("doc_id").take(pa.array(doc)), pa.array(piece), pa.array(piece.astype(np.int64) * most),
-                pa.array(np.array([len(x) // 4 for x in ids])), pa.array(ids, pa.binary()),
-            ], ["doc_id", "piece", "start", "length", "ids"])
+                pa.array(np.array([len(x) // 4 for x in ids])), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                pa.array([codec.compress(x, asbytes=True) for x in ids], pa.binary()),
+            ], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, piece int, start long, length long, ids binary")
+        rows, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+
+
+@F.arrow_udf(BinaryType())
+def unpacked(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Token ids as they were before `tokenized_pieces` compressed them."""
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(x, n * 4, asbytes=True) for x, n in zip(ids.to_pylist(), length.to_pylist(), strict=True)], pa.binary())
 
 
 def best_two_fit(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,16 +138,20 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return pack_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer).drop("ids")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, together: bool = False) -> DataFrame:
     """Tokenize and pack documents: the token ids of each piece, their checksum, and the place of the piece.
 
     `ids` holds little-endian 32-bit numbers.  The ids of a sequence's pieces,
     joined by offset, are the sequence.  A null text counts as empty: it is one
-    piece that holds only the end mark.
+    piece that holds only the end mark.  With `together`, the pieces of one
+    sequence stand together and in order.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Numbered before they are written, so that the numbers last.  Packing only needs lengths, not ids.
     pieces = written(tokenized_pieces(docs, path).select(
-        F.monotonically_increasing_id().alias("number"), "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"))
+        F.monotonically_increasing_id().alias("number"), "doc_id", "piece", "start", "length", "ids_crc32", "ids"))
     places = pack(pieces.select("number", "length")).drop("length")
-    return pieces.join(places, "number").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    placed = pieces.join(places, "number")
+    if together:
+        placed = placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", unpacked("ids", "length").alias("ids"))

@@ -60,7 +60,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of token ids, as the pieces of documents that they hold; those of one sequence stand together and in order."""
-    return packing.pack_documents(docs).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return packing.pack_documents(docs, together=True)
 
 
 STAGES = [

@@ -6,10 +6,12 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from churnlens.llm.encoding import encode_documents
 from churnlens.llm.packing import best_two_fit, pack_documents
+from churnlens.llm.tokens import WordTable
 
 
 def tokenizer_file(name):
@@ -57,6 +59,25 @@ def test_pieces_and_places(spark):
         assert at <= 4096
 
 
+def test_words_are_encoded_many_at_a_time():
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    rng, path = random.Random(5), tokenizer_file("word_bpe_49k.json")
+    words = ["".join(rng.choices("aeioubdgklmnrstéß", k=8)) for _ in range(20_000)]
+    odd = ["İstanbul", "क़लम", "ΟΔΟΣ", "Å", "don't", "x</w>y", "한국어"]
+    texts = [None, "", " \x0b", *(" ".join(words[i:i + 500]) + "." for i in range(0, len(words), 500)), *odd, " ".join(odd)]
+    tokenizer, table = Tokenizer.from_file(path), WordTable(path)
+    table.tokenizer = Counting()
+    for text, ids in zip(texts, table.encode_texts(pa.array(texts)), strict=True):
+        assert array("I", ids).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    assert table.tokenizer.texts < 1000
+
+
 def test_two_pieces_replace_the_smallest():
     sequence, _ = best_two_fit(np.array([60, 30, 20, 19]), 100)
     assert sequence.tolist() == [0, 1, 0, 0]
