@@ -45,6 +45,8 @@ CROWD = 50
 BLOCK = 4000
 #: Least bits of the sketch that candidates are compared by.  Sketches of larger sets are 2, 4, 8... times as long.
 SKETCH_BITS = 1024
+#: Sets are made of about this many bytes of text at a time, since arrays for them take some hundred bytes for each.
+SLICE_BYTES = 1 << 19
 #: Ids of eight bytes that may be sent to every executor.
 BROADCAST_ROWS = 500_000
 
@@ -134,7 +136,7 @@ def _cells(shingles: np.ndarray, first: np.ndarray, percent: int, common: np.nda
 
 def _cell_rows(size: int, percent: int, common: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
+        for b in slices(batches, most_bytes=SLICE_BYTES):
             text, value = _cells(*shingle_sets(b.column("text"), size), percent, common)
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), b.column("row").take(pa.array(text))], ["cell", "row"])
     return rows
@@ -144,7 +146,7 @@ def _set_rows(size: int, whole: bool):
     """Per document its number of shingles and a digest of the set, or the set itself."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for b in slices(batches):
+        for b in slices(batches, most_bytes=SLICE_BYTES):
             if whole:  # an exactly repeated row is sent once
                 new = [not (r in seen or seen.add(r)) for r in b.column("row").to_pylist()]
                 b = b.filter(pa.array(new, pa.bool_()))
@@ -220,7 +222,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     nodes = written(sets.join(same, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "row", "n_shingles", "node"))
     node_of = nodes.where("node is not null").select("row", "node", "n_shingles").distinct()
 
-    common = commonness(docs, lambda texts: shingles_of(texts, shingle_words)[0])
+    common = commonness(docs, lambda texts: shingles_of(texts, shingle_words)[0], SLICE_BYTES)
     cells = (docs.mapInArrow(_cell_rows(shingle_words, percent, common), "cell long, row long").repartition("cell").sortWithinPartitions("cell", "row")
              .mapInArrow(_shared_cells, "cell long, row long").join(node_of, "row").select("cell", "node", "n_shingles").distinct())
     groups = _link(written(cells), same, docs, shingle_words, percent)

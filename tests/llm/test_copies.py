@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,15 @@ def test_too_low_a_threshold_is_refused(spark):
 
 def test_no_documents(spark):
     assert find_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sets_of_many_texts_take_little_memory():
+    rng = random.Random(2)
+    texts = [" ".join(f"word{rng.randrange(3000)}" for _ in range(100)) for _ in range(6000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6000)), pa.array(range(6000)), pa.array(texts)], ["doc_id", "row", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in near_copies._set_rows(5, False)(iter([batch]))) == 6000
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
