@@ -32,16 +32,19 @@ class CurrentRows:
     def write(self, version: str, batch_id: int, touched: DataFrame, rows: DataFrame) -> None:
         """Store what the keys in `touched` have now; it is visible once the batch is logged."""
         columns = [c for c in rows.columns if c != self.key]
-        packed = rows.groupBy(self.key).agg(F.collect_list(F.struct(*columns)).alias("rows"))
-        now = touched.select(self.key).distinct().join(packed, self.key, "left").withColumn("batch", F.lit(batch_id))
-        store.write_version(now, self.root, self.name, version)
+        now = rows.groupBy(self.key).agg(F.collect_list(F.struct(*columns)).alias("rows"))
+        if self.log.versions():  # else there are no older rows that an empty list would have to replace
+            now = touched.select(self.key).distinct().join(now, self.key, "left")
+        store.write_version(now.withColumn("batch", F.lit(batch_id)), self.root, self.name, version)
 
     def read(self) -> DataFrame | None:
-        stored = store.read_versions(self.spark, self.root, self.name, self.log.versions())
+        versions = self.log.versions()
+        stored = store.read_versions(self.spark, self.root, self.name, versions)
         if stored is None:
             return None
-        last = stored.groupBy(self.key).agg(F.max("batch").alias("batch"))
-        return stored.join(last, [self.key, "batch"]).select(self.key, F.explode("rows").alias("one")).select(self.key, "one.*")
+        if len(versions) > 1:
+            stored = stored.join(stored.groupBy(self.key).agg(F.max("batch").alias("batch")), [self.key, "batch"])
+        return stored.select(self.key, F.explode("rows").alias("one")).select(self.key, "one.*")
 
 
 def _run(spark: SparkSession, feed_path: str, root: str, current: CurrentRows, keep: Callable[[DataFrame], DataFrame],
@@ -56,7 +59,9 @@ def _run(spark: SparkSession, feed_path: str, root: str, current: CurrentRows, k
         new = spark.read.parquet(store.write_version(keep(batch), root, facts_name, version))
         before = store.read_versions(spark, root, facts_name, log.versions())
         touched = new.select(current.key).distinct()
-        facts = (new if before is None else before.unionByName(new)).join(touched, current.key, "left_semi")
+        facts = new.where(F.col(current.key).isNotNull())
+        if before is not None:
+            facts = facts.unionByName(before.join(touched, current.key, "left_semi"))
         current.write(version, batch_id, touched, result(facts, touched))
         log.commit(version)
 

@@ -37,6 +37,8 @@ def test_a_late_change_withdraws_an_alert(spark, tmp_path):
         return sorted((r.change_id, r.previous_nps) for r in current.live_risk_alerts(spark, subs, feed, root).collect())
 
     assert arrive("1", [dict(customer_id="A", changed_at=at(5), change_id=10, **critical), dict(customer_id="B", changed_at=at(5), change_id=11)]) == [(10, 8)]
+    first = store.read_versions(spark, root, "live_risk_alerts", store.committed_versions(spark, root, "live_risk_alerts_batches"))
+    assert [r.customer_id for r in first.collect()] == ["A"]  # B has no older alert to withdraw
     # An earlier change arrives late: the customer was critical before change 10.
     assert arrive("2", [dict(customer_id="A", changed_at=at(4), change_id=12, **critical)]) == [(12, 8)]
     assert arrive("3", [dict(customer_id="A", changed_at=at(3), change_id=13, op="delete"), dict(customer_id="B", changed_at=at(6), change_id=14, **critical)]) == [(12, None), (14, 8)]
