@@ -28,7 +28,7 @@ END_OF_DOCUMENT = 1
 #: Pieces that one packer takes.
 PACKER_PIECES = 200_000
 #: Texts are tokenized in slices of about this many bytes, each distinct word of a slice once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words that a task remembers; only speed depends on it.
 TABLE_WORDS = 500_000
 
